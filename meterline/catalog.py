@@ -83,3 +83,69 @@ def warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
 
 def fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse(spark, tables_dir).fact
+
+
+def _not_nan_sql(c: str) -> str:
+    # DuckDB's isnan() misses some stored NaN bit patterns; isfinite() does not.
+    return f"(isfinite({c}) OR {c} IN ('Infinity'::DOUBLE, '-Infinity'::DOUBLE))"
+
+
+def _v2_whole(c: str) -> str:
+    return f"CASE WHEN isfinite({c}) AND {c} = trunc({c}) AND abs({c}) < 9.2e18 THEN CAST({c} AS BIGINT) END"
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names)
+# for the warehouse: raw rows of both feeds, clean rows, the de-duplicated fact
+# without its key, zones with borough labels. Queries append a SELECT to it.
+WAREHOUSE_SQL = f"""
+WITH raw AS (
+  SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance,
+         RatecodeID, store_and_fwd_flag, PULocationID, DOLocationID, payment_type, fare_amount, extra,
+         mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount, congestion_surcharge,
+         Airport_fee, source_file
+  FROM trip_records
+  UNION ALL
+  SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, {_v2_whole("passenger_count")}, trip_distance,
+         {_v2_whole("RatecodeID")}, store_and_fwd_flag, PULocationID, DOLocationID, payment_type, fare_amount,
+         extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount, congestion_surcharge,
+         airport_fee, source_file
+  FROM trip_records_v2
+), clean AS (
+  SELECT * FROM raw
+  WHERE tpep_dropoff_datetime > tpep_pickup_datetime AND passenger_count > 0
+    AND trip_distance > 0 AND {_not_nan_sql("trip_distance")}
+    AND fare_amount > 0 AND {_not_nan_sql("fare_amount")}
+    AND total_amount > 0 AND {_not_nan_sql("total_amount")}
+    AND PULocationID BETWEEN 1 AND 265 AND DOLocationID BETWEEN 1 AND 265
+    AND VendorID IN (1, 2, 6, 7) AND RatecodeID IN (1, 2, 3, 4, 5, 6, 99) AND payment_type BETWEEN 0 AND 6
+), fact AS (
+  SELECT DISTINCT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime,
+         CAST(passenger_count AS INTEGER) AS passenger_count, trip_distance,
+         CAST(RatecodeID AS INTEGER) AS RatecodeID, store_and_fwd_flag, PULocationID, DOLocationID,
+         CAST(payment_type AS INTEGER) AS payment_type, fare_amount, extra, mta_tax, tip_amount,
+         tolls_amount, improvement_surcharge, total_amount, congestion_surcharge, Airport_fee
+  FROM clean
+), dim_borough(borough_id, borough_name) AS (
+  VALUES (1, 'Bronx'), (2, 'Brooklyn'), (3, 'EWR'), (4, 'Manhattan'), (5, 'Queens'),
+         (6, 'Staten Island'), (7, 'Unknown')
+), dim_payment(payment_id, payment_type) AS (
+  VALUES (0, 'Flex Fare trip'), (1, 'Credit card'), (2, 'Cash'), (3, 'No charge'), (4, 'Dispute'),
+         (5, 'Unknown'), (6, 'Voided trip')
+), dim_ratecode(RatecodeID, description) AS (
+  VALUES (1, 'Standard rate'), (2, 'JFK'), (3, 'Newark'), (4, 'Nassau or Westchester'),
+         (5, 'Negotiated fare'), (6, 'Group ride'), (99, 'Null/unknown')
+), vendor(vendorID, vendor_name) AS (
+  VALUES (1, 'Creative Mobile Technologies, LLC'), (2, 'Curb Mobility, LLC'), (6, 'Myle Technologies Inc'),
+         (7, 'Helix')
+), dim_location AS (
+  SELECT CAST(l.LocationID AS INTEGER) AS location_id,
+         CASE WHEN trim(l.Zone) = 'N/A' THEN 'Unknown' ELSE trim(l.Zone) END AS zone_name,
+         CASE WHEN trim(l.service_zone) = 'N/A' THEN 'Unknown' ELSE trim(l.service_zone) END AS service_zone,
+         CAST(CASE WHEN l.LocationID IN (264, 265) OR trim(l.Borough) IN ('Unknown', 'N/A') THEN 7
+                   ELSE b.borough_id END AS INTEGER) AS borough_id
+  FROM zone_lookup l LEFT JOIN dim_borough b ON trim(l.Borough) = b.borough_name
+), zones AS (
+  SELECT l.location_id, l.zone_name, l.borough_id, b.borough_name
+  FROM dim_location l JOIN dim_borough b ON l.borough_id = b.borough_id
+)
+"""

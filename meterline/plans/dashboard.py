@@ -144,3 +144,198 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
         job(spark, tables_dir).write.mode("overwrite").parquet(path)
         rows.append((name, path, spark.read.parquet(path).count()))
     return spark.createDataFrame(rows, "result string, path string, rows bigint").orderBy(F.col("result"))
+
+
+# Reference SQL for the reports above (DuckDB dialect over the input tables).
+_SQL = catalog.WAREHOUSE_SQL
+
+KPI_SUMMARY_SQL = _SQL + """
+SELECT count(*) AS total_trips, avg(total_amount) AS avg_fare, avg(trip_distance) AS avg_distance FROM fact
+"""
+
+TRIPS_BY_HOUR_SQL = _SQL + """
+SELECT CAST(hour(tpep_pickup_datetime) AS INTEGER) AS hour, count(*) AS nb_trips
+FROM fact GROUP BY 1 ORDER BY 1
+"""
+
+REVENUE_BY_HOUR_SQL = _SQL + """
+SELECT CAST(hour(tpep_pickup_datetime) AS INTEGER) AS hour, sum(total_amount) AS revenue
+FROM fact GROUP BY 1 ORDER BY 1
+"""
+
+REVENUE_PER_MINUTE_BY_HOUR_SQL = _SQL + """
+SELECT CAST(hour(tpep_pickup_datetime) AS INTEGER) AS hour,
+       avg(total_amount / (epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime)) * 60e6) AS renta
+FROM fact WHERE total_amount > 0 AND tpep_dropoff_datetime > tpep_pickup_datetime
+GROUP BY 1 ORDER BY 1
+"""
+
+REVENUE_BY_WEEKDAY_SQL = _SQL + """
+SELECT dayname(tpep_pickup_datetime) AS day_name, avg(total_amount) AS total_revenue FROM fact GROUP BY 1
+"""
+
+_ROLE_ROWS = """
+, by_role AS (
+  SELECT 'pickup' AS role, PULocationID AS location_id, total_amount, tip_amount FROM fact
+  UNION ALL
+  SELECT 'dropoff', DOLocationID, total_amount, tip_amount FROM fact
+)
+"""
+
+BOROUGH_METRICS_SQL = _SQL + _ROLE_ROWS + """
+SELECT r.role, z.borough_name, count(*) AS volume, count(r.total_amount) AS count_total,
+       sum(r.total_amount) AS sum_total, avg(r.total_amount) AS avg_total,
+       sum(r.tip_amount) AS sum_tip, avg(r.tip_amount) AS avg_tip
+FROM by_role r JOIN zones z ON r.location_id = z.location_id
+GROUP BY 1, 2 ORDER BY 1, 3 DESC
+"""
+
+ZONE_METRICS_SQL = _SQL + _ROLE_ROWS + """
+SELECT r.role, z.location_id, z.zone_name, z.borough_name, z.borough_id, count(*) AS nb_trajets,
+       sum(r.total_amount) AS rev_total, avg(r.tip_amount) AS tip_avg, count(r.total_amount) AS count_total,
+       sum(r.total_amount) AS sum_total, avg(r.total_amount) AS avg_total,
+       sum(r.tip_amount) AS sum_tip, avg(r.tip_amount) AS avg_tip
+FROM by_role r JOIN zones z ON r.location_id = z.location_id
+GROUP BY 1, 2, 3, 4, 5
+"""
+
+ZONE_MAP_VALUES_SQL = ZONE_METRICS_SQL.replace(
+    "SELECT r.role, z.location_id", ", zm AS (SELECT r.role, z.location_id", 1
+).rstrip() + """
+), cells AS (
+  SELECT role, location_id, borough_name, 'count_total' AS metric, CAST(count_total AS DOUBLE) AS value FROM zm
+  UNION ALL SELECT role, location_id, borough_name, 'sum_total', sum_total FROM zm
+  UNION ALL SELECT role, location_id, borough_name, 'avg_total', avg_total FROM zm
+  UNION ALL SELECT role, location_id, borough_name, 'sum_tip', sum_tip FROM zm
+  UNION ALL SELECT role, location_id, borough_name, 'avg_tip', avg_tip FROM zm
+), summed AS (
+  SELECT *, sum(value) OVER (PARTITION BY role, borough_name, metric) AS borough_value FROM cells
+)
+SELECT role, location_id, metric, borough_name, value, borough_value,
+       CASE WHEN value + 1 > 0 THEN log10(value + 1) END AS color_scale,
+       CASE WHEN borough_value + 1 > 0 THEN log10(borough_value + 1) END AS borough_color_scale
+FROM summed
+"""
+
+
+def _member_sql(members: str, key: str, label: str, fact_col: str) -> str:
+    return _SQL + f"""
+SELECT m.{key} AS {key}, m.{label} AS {label}, count(f.{fact_col}) AS trips,
+       count(f.total_amount) AS count_total, COALESCE(sum(f.total_amount), 0) AS sum_total,
+       COALESCE(avg(f.total_amount), 0) AS avg_total, COALESCE(sum(f.tip_amount), 0) AS sum_tip,
+       COALESCE(avg(f.tip_amount), 0) AS avg_tip
+FROM {members} m LEFT JOIN fact f ON f.{fact_col} = m.{key}
+GROUP BY 1, 2 ORDER BY 3 DESC, 1
+"""
+
+
+METRIC_BY_RATE_CODE_SQL = _member_sql("dim_ratecode", "RatecodeID", "description", "RatecodeID")
+METRIC_BY_VENDOR_SQL = _member_sql("vendor", "vendorID", "vendor_name", "VendorID")
+METRIC_BY_PAYMENT_SQL = _member_sql("dim_payment", "payment_id", "payment_type", "payment_type")
+
+
+def _correlation_sql(source: str, measures: list[str]) -> str:
+    cells = []
+    for x in measures:
+        for y in measures:
+            r = (
+                f"CASE WHEN regr_count({y}, {x}) >= 2 AND regr_sxx({y}, {x}) > 0 AND regr_syy({y}, {x}) > 0 "
+                f"THEN {'1.0' if x == y else f'regr_sxy({y}, {x}) / sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x}))'} END"
+            )
+            cells.append(f"SELECT '{x}' AS x, '{y}' AS y, (SELECT {r} FROM {source}) AS r")
+    return "\nUNION ALL ".join(cells)
+
+
+MEASURE_CORRELATION_SQL = _SQL + ", m AS (SELECT " + ", ".join(
+    f"CAST({c} AS DOUBLE) AS {c}" for c in reports.TRIP_MEASURES
+) + " FROM fact)\n" + _correlation_sql("m", reports.TRIP_MEASURES)
+
+NET_REVENUE_SQL = _SQL + """
+, agg AS (
+  SELECT avg(total_amount) AS tot,
+         avg(total_amount - (mta_tax + improvement_surcharge + congestion_surcharge + Airport_fee)) AS benefice_moyen
+  FROM fact
+)
+SELECT tot, benefice_moyen, CASE WHEN tot <> 0 THEN 100 * benefice_moyen / tot END AS taux_marge,
+       100 - CASE WHEN tot <> 0 THEN 100 * benefice_moyen / tot END AS fee_share
+FROM agg
+"""
+
+_AMOUNTS = """
+, vals AS (SELECT total_amount AS x FROM fact WHERE total_amount IS NOT NULL AND total_amount = total_amount
+                                             AND total_amount < 1000)
+, b AS (SELECT min(x) AS lo, (max(x) - min(x)) / 50.0 AS width, max(x) AS hi, count(*) AS n,
+               stddev_samp(x) AS s FROM vals)
+"""
+
+AMOUNT_HISTOGRAM_SQL = _SQL + _AMOUNTS + """
+, binned AS (
+  SELECT CAST(CASE WHEN width = 0 THEN 1 ELSE least(floor((x - lo) / width) + 1, 50) END AS INTEGER) AS bin,
+         lo, width
+  FROM vals, b
+)
+SELECT bin, lo + (bin - 1) * width AS bin_start, lo + (bin - 1) * width + width AS bin_end, count(*) AS trips
+FROM binned GROUP BY bin, lo, width ORDER BY bin
+"""
+
+AMOUNT_DENSITY_SQL = _SQL + _AMOUNTS + """
+, h AS (SELECT n, lo, hi, s * pow(n, -0.2) AS h FROM b WHERE n >= 2 AND s * pow(n, -0.2) > 0)
+, grid AS (
+  SELECT CAST(i AS INTEGER) AS point, lo - 3 * h + i * (hi - lo + 6 * h) / 199.0 AS amount, n, h
+  FROM h, range(200) t(i)
+)
+SELECT point, amount, sum(exp(-pow(amount - x, 2) / (2 * h * h))) / (n * h * sqrt(2 * pi())) AS density
+FROM grid, vals GROUP BY point, amount, n, h ORDER BY point
+"""
+
+TOP_ZONES_BY_REVENUE_SQL = _SQL + """
+, named AS (
+  SELECT l.zone_name, sum(f.total_amount) AS total_revenue
+  FROM fact f JOIN dim_location l ON f.PULocationID = l.location_id GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY total_revenue DESC NULLS LAST, zone_name) AS INTEGER) AS rank,
+       zone_name, total_revenue
+FROM named ORDER BY rank LIMIT 20
+"""
+
+AVG_REVENUE_BY_BOROUGH_SQL = _SQL + """
+SELECT z.borough_name, avg(f.total_amount) AS total_revenue
+FROM fact f JOIN zones z ON f.PULocationID = z.location_id GROUP BY 1 ORDER BY 2 DESC
+"""
+
+AVG_TIP_BY_BOROUGH_SQL = _SQL + """
+SELECT z.borough_name, avg(f.tip_amount) AS tips
+FROM fact f JOIN zones z ON f.PULocationID = z.location_id GROUP BY 1 ORDER BY 2 DESC
+"""
+
+TRIPS_BY_PAYMENT_SQL = _SQL + """
+SELECT p.payment_type, count(*) AS total_trips
+FROM fact f JOIN dim_payment p ON f.payment_type = p.payment_id GROUP BY 1 ORDER BY 2 DESC
+"""
+
+AVG_TIP_BY_PAYMENT_SQL = _SQL + """
+SELECT p.payment_type, avg(f.tip_amount) AS tips
+FROM fact f JOIN dim_payment p ON f.payment_type = p.payment_id GROUP BY 1 ORDER BY 2 DESC
+"""
+
+BOROUGH_FLOWS_SQL = _SQL + """
+SELECT o.borough_name AS origin, d.borough_name AS destination, count(*) AS trip_count
+FROM fact f JOIN zones o ON f.PULocationID = o.location_id JOIN zones d ON f.DOLocationID = d.location_id
+GROUP BY 1, 2
+"""
+
+TRIPS_BY_RATE_CODE_SQL = _SQL + """
+SELECT CAST(r.RatecodeID AS INTEGER) AS ratecodeid, count(*) AS tot
+FROM fact f JOIN dim_ratecode r ON f.RatecodeID = r.RatecodeID GROUP BY 1 ORDER BY 2 DESC
+"""
+
+FEATURE_CORRELATION_SQL = _SQL + """
+, m AS (
+  SELECT CAST(trip_distance AS DOUBLE) AS trip_distance,
+         (epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime)) / 60e6 AS duration,
+         CAST(CASE WHEN RatecodeID = 6 THEN 99 ELSE RatecodeID END AS DOUBLE) AS RatecodeID,
+         CAST(passenger_count AS DOUBLE) AS passenger_count,
+         CAST(hour(tpep_pickup_datetime) AS DOUBLE) AS hour
+  FROM clean
+)
+""" + _correlation_sql("m", explore.FEATURE_MEASURES)
