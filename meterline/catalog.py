@@ -85,7 +85,7 @@ def fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse(spark, tables_dir).fact
 
 
-def _not_nan_sql(c: str) -> str:
+def not_nan_sql(c: str) -> str:
     # DuckDB's isnan() misses some stored NaN bit patterns; isfinite() does not.
     return f"(isfinite({c}) OR {c} IN ('Infinity'::DOUBLE, '-Infinity'::DOUBLE))"
 
@@ -113,9 +113,9 @@ WITH raw AS (
 ), clean AS (
   SELECT * FROM raw
   WHERE tpep_dropoff_datetime > tpep_pickup_datetime AND passenger_count > 0
-    AND trip_distance > 0 AND {_not_nan_sql("trip_distance")}
-    AND fare_amount > 0 AND {_not_nan_sql("fare_amount")}
-    AND total_amount > 0 AND {_not_nan_sql("total_amount")}
+    AND trip_distance > 0 AND {not_nan_sql("trip_distance")}
+    AND fare_amount > 0 AND {not_nan_sql("fare_amount")}
+    AND total_amount > 0 AND {not_nan_sql("total_amount")}
     AND PULocationID BETWEEN 1 AND 265 AND DOLocationID BETWEEN 1 AND 265
     AND VendorID IN (1, 2, 6, 7) AND RatecodeID IN (1, 2, 3, 4, 5, 6, 99) AND payment_type BETWEEN 0 AND 6
 ), fact AS (

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from meterline.functions.stats import correlation_matrix
 from meterline.functions.timecols import hour_of, minutes_between, weekday_name
+from meterline.operators.joins import broadcast_if_small
 from meterline.operators.warehouse import dim_payment, dim_ratecode, dim_vendor
 
 # The five selectable dashboard metrics, in menu order.
@@ -240,3 +241,67 @@ def net_revenue(fact: DataFrame) -> DataFrame:
     return row.select("tot", "benefice_moyen", margin.alias("taux_marge")).withColumn(
         "fee_share", F.lit(100.0) - F.col("taux_marge")
     )
+
+
+def trips_by_month(fact: DataFrame) -> DataFrame:
+    """Trips, revenue and mean distance per calendar month of pickup.
+
+    The calendar dimension holds exactly the fact's instants with parts
+    computed by the same functions, so its join on the pickup instant is
+    replaced by computing year, quarter and month from the pickup itself:
+    the answer is identical and the fact is never shuffled to meet it.
+    """
+    ts = F.col("tpep_pickup_datetime")
+    return (
+        fact.groupBy(
+            F.year(ts).cast("int").alias("year"),
+            F.quarter(ts).cast("int").alias("quarter"),
+            F.month(ts).cast("int").alias("month"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.sum("total_amount").alias("revenue"),
+            F.avg("trip_distance").alias("avg_distance"),
+        )
+        .orderBy("year", "month")
+    )
+
+
+def _pickup_borough(fact: DataFrame, zones: DataFrame) -> DataFrame:
+    labels = zones.select(F.col("location_id").alias("PULocationID"), "borough_name")
+    return fact.join(broadcast_if_small(labels), "PULocationID", "inner")
+
+
+QUANTILE_ACCURACY = 10_000
+
+
+def approx_fare_quantiles(fact: DataFrame, zones: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Approximate 50/90/99th percentiles of fare and total per pickup borough.
+
+    ``percentile_approx`` keeps a mergeable sketch per group (rank error at
+    most n / accuracy), so a borough holding most trips is summarised in
+    parallel and never gathered in one task. The zone list is broadcast to
+    the fact after a check of its size.
+    """
+    qs = [0.5, 0.9, 0.99]
+    joined = _pickup_borough(fact, zones)
+    agg = joined.groupBy("borough_name").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.percentile_approx("fare_amount", qs, accuracy).alias("f"),
+        F.percentile_approx("total_amount", qs, accuracy).alias("t"),
+    )
+    return agg.select(
+        "borough_name",
+        "trips",
+        *[F.col("f")[i].alias(f"fare_p{int(q * 100)}") for i, q in enumerate(qs)],
+        *[F.col("t")[i].alias(f"total_p{int(q * 100)}") for i, q in enumerate(qs)],
+    )
+
+
+def approx_distinct_routes(fact: DataFrame, zones: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimates of distinct zone pairs and pickup days per pickup borough."""
+    joined = _pickup_borough(fact, zones)
+    return joined.groupBy("borough_name").agg(
+        F.approx_count_distinct(F.struct("PULocationID", "DOLocationID"), rsd).alias("zone_pairs"),
+        F.approx_count_distinct(F.to_date("tpep_pickup_datetime"), rsd).alias("pickup_days"),
+    )
