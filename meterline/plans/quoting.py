@@ -108,3 +108,86 @@ def quote_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quote_requests(
         _requests(spark, tables_dir), locate_zones(spark, tables_dir), estimate_routes(spark, tables_dir), fitted
     )
+
+
+# Reference SQL for the jobs above (DuckDB dialect over the input tables).
+_SQL = catalog.WAREHOUSE_SQL
+
+
+def _finite_sql(c: str) -> str:
+    return f"({c} IS NOT NULL AND isfinite({c}))"
+
+
+def _manual_ok_sql(c: str) -> str:
+    return f"(NOT coalesce(manual_mode, false) OR ({c} >= 0 AND {catalog.not_nan_sql(c)}))"
+
+
+_REQUEST_CHECKS_SQL = [
+    ("hour_range", "hour BETWEEN 0 AND 23"),
+    ("day_range", "day BETWEEN 0 AND 6"),
+    ("passengers_range", "passenger_count BETWEEN 1 AND 7"),
+    ("vendor_allowed", "VendorID IN (1, 2)"),
+    ("ratecode_allowed", "RatecodeID IN (1, 2, 3, 4, 5, 99)"),
+    ("pickup_point", f"{_finite_sql('pickup_lon')} AND {_finite_sql('pickup_lat')}"),
+    ("dropoff_point", f"{_finite_sql('dropoff_lon')} AND {_finite_sql('dropoff_lat')}"),
+    ("distance_nonnegative", _manual_ok_sql("manual_distance")),
+    ("duration_nonnegative", _manual_ok_sql("manual_duration")),
+]
+
+VALIDATE_FARE_REQUESTS_SQL = """
+WITH r AS (
+  SELECT *, CAST(hour(pickup_time) AS INTEGER) AS hour, CAST(isodow(pickup_time) - 1 AS INTEGER) AS day
+  FROM fare_requests
+), checked AS (
+  SELECT request_id, hour, day, list_filter([""" + ", ".join(
+    f"CASE WHEN NOT coalesce({t}, false) THEN '{n}' END" for n, t in _REQUEST_CHECKS_SQL
+) + """], lambda x: x IS NOT NULL) AS errors
+  FROM r
+)
+SELECT request_id, hour, day, errors, len(errors) = 0 AS is_valid FROM checked
+"""
+
+ROUTE_FEATURES_SQL = """
+WITH j AS (
+  SELECT request_id, fetched_at, http_status, CASE WHEN json_valid(body) THEN body END AS jb FROM route_responses
+), r AS (
+  SELECT request_id, fetched_at, jb, json_extract_string(jb, '$.code') AS code,
+         coalesce(http_status = 200 AND json_extract_string(jb, '$.code') = 'Ok'
+                  AND json_array_length(jb, '$.routes') > 0, false) AS usable
+  FROM j
+), v AS (
+  SELECT request_id, fetched_at, code,
+         CASE WHEN usable THEN CAST(json_extract(jb, '$.routes[0].distance') AS DOUBLE) / 1609.34 END AS miles,
+         CASE WHEN usable THEN CAST(json_extract(jb, '$.routes[0].duration') AS DOUBLE) / 60 END AS minutes
+  FROM r
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY request_id
+                               ORDER BY fetched_at DESC, (miles IS NOT NULL AND minutes IS NOT NULL) DESC) AS rn
+  FROM v
+)
+SELECT request_id, code, miles, minutes FROM ranked WHERE rn = 1
+"""
+
+ZONE_PAIR_HISTORY_SQL = _SQL + """
+SELECT PULocationID, DOLocationID, count(*) AS trips, median(trip_distance) AS median_distance,
+       median((epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime)) / 60e6) AS median_minutes
+FROM fact GROUP BY 1, 2
+"""
+
+ZONE_POLYGONS_SQL = """
+WITH f AS (
+  SELECT feature_index, CAST(trunc(TRY_CAST(trim(locationid) AS DOUBLE)) AS INTEGER) AS location_id,
+         geometry_type, coordinates
+  FROM zone_shapes
+  WHERE geometry_type IN ('Polygon', 'MultiPolygon') AND coordinates IS NOT NULL AND json_valid(coordinates)
+), parts AS (
+  SELECT feature_index, location_id, 0 AS part, CAST(coordinates AS JSON) AS p FROM f WHERE geometry_type = 'Polygon'
+  UNION ALL
+  SELECT feature_index, location_id, CAST(e.key AS INTEGER), e.value
+  FROM f, json_each(f.coordinates) e WHERE geometry_type = 'MultiPolygon'
+)
+SELECT CAST(feature_index AS INTEGER) AS feature_index, location_id, CAST(part AS INTEGER) AS part,
+       CAST(r.key AS INTEGER) AS ring, CAST(r.key AS INTEGER) > 0 AS is_hole,
+       CAST(json_array_length(r.value) AS INTEGER) AS n_points
+FROM parts, json_each(parts.p) r
+"""
