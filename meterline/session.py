@@ -20,7 +20,9 @@ def build_session(master: str = "local[*]", app_name: str = "meterline", **conf:
 
     AQE re-plans joins and coalesces shuffle partitions at run time; the
     session time zone is pinned to UTC although every timestamp is
-    TIMESTAMP_NTZ, so no value ever shifts.
+    TIMESTAMP_NTZ, so no value ever shifts. Streaming state lives in RocksDB,
+    so de-duplication state larger than memory spills to local disk and is
+    snapshotted to the checkpoint.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -32,6 +34,10 @@ def build_session(master: str = "local[*]", app_name: str = "meterline", **conf:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
