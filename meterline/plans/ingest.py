@@ -220,3 +220,16 @@ SELECT *, CAST(year(tpep_pickup_datetime) AS INTEGER) AS pickup_year,
        CAST(month(tpep_pickup_datetime) AS INTEGER) AS pickup_month
 FROM clean
 """
+
+
+def land_month_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy the trip feed files of ``tables_dir`` into the raw landing area, one outcome per file."""
+    from meterline.sources.landing import land_files, local_uri
+
+    target = work_dir(spark, "landing", _version(spark, tables_dir))
+    rows = [
+        (f"{name}.parquet", local_uri(catalog.table_path(tables_dir, name)), local_uri(f"{target}/{name}.parquet"))
+        for name in catalog.TRIP_TABLES
+    ]
+    manifest = spark.createDataFrame(rows, "file string, source string, target string")
+    return land_files(manifest)
