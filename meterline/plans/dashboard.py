@@ -339,3 +339,12 @@ FEATURE_CORRELATION_SQL = _SQL + """
   FROM clean
 )
 """ + _correlation_sql("m", explore.FEATURE_MEASURES)
+
+
+def borough_flow_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Origin x destination trip counts as a matrix, one column per borough, gaps 0."""
+    from meterline.operators.warehouse import BOROUGH_MEMBERS
+
+    return explore.borough_flow_matrix(
+        borough_flows(spark, tables_dir), [name for _, name in BOROUGH_MEMBERS]
+    ).orderBy("origin")
