@@ -4,7 +4,8 @@ State lives in one folder:
 
 - ``loaded_files``: one row per loaded monthly file with the batch that
   loaded it. Appending these rows is the commit point of a batch.
-- ``fact_trips/batch_id=<n>`` and ``dim_time/batch_id=<n>``: rows a batch added.
+- ``fact_trips/batch_id=<n>/pickup_month=<YYYY-MM>`` and
+  ``dim_time/batch_id=<n>``: rows a batch added.
 
 A run picks the files absent from the log, cleans and types their rows,
 removes trips already committed (by content key, so a trip re-sent in a later
@@ -13,6 +14,12 @@ the files. Readers only see batches named in the log, so a run stopped before
 its commit leaves nothing visible, and the rerun rewrites that same batch
 folder. After all files are loaded, in any order and over any number of
 runs, the fact holds the same rows and keys as a full load.
+
+The check against committed trips joins on (pickup month, key). A trip's
+pickup month is part of its content, so a re-sent trip always meets its
+earlier copy there; the committed side is pruned to the partitions of the
+months the new rows fall in (a few month names, listed first), so a run
+reads those months instead of the whole history.
 """
 
 from __future__ import annotations
@@ -32,6 +39,10 @@ from meterline.sources.trips import read_trip_months
 log = logging.getLogger("meterline")
 
 
+def _pickup_month():
+    return F.date_format("tpep_pickup_datetime", "yyyy-MM")
+
+
 def _log_path(state: str) -> str:
     return f"{state}/loaded_files"
 
@@ -51,7 +62,8 @@ def _committed(spark: SparkSession, state: str, table: str, columns: list[str])
     batches = committed_batches(spark, state)
     if not batches or not path_exists(spark, f"{state}/{table}"):
         return None
-    return spark.read.parquet(f"{state}/{table}").where(F.col("batch_id").isin(batches)).select(*columns)
+    stored = spark.read.option("basePath", f"{state}/{table}").parquet(f"{state}/{table}")
+    return stored.where(F.col("batch_id").isin(batches)).select(*columns)
 
 
 def committed_fact(spark: SparkSession, state: str) -> DataFrame | None:
@@ -73,13 +85,16 @@ def load_batch(spark: SparkSession, raw: DataFrame, files: list[str], state: str
     """Load ``files`` as one batch; returns the number of new trips."""
     batches = committed_batches(spark, state)
     batch_id = (max(batches) + 1) if batches else 0
-    new = build_fact(clean_trips(raw.where(F.col(SOURCE_FILE).isin(files))))
-    existing = committed_fact(spark, state)
+    clean = clean_trips(raw.where(F.col(SOURCE_FILE).isin(files)))
+    new = build_fact(clean).withColumn("pickup_month", _pickup_month())
+    existing = _committed(spark, state, "fact_trips", ["pickup_month", "id"])
     if existing is not None:
-        new = new.join(existing.select("id"), "id", "left_anti")
+        months = [r[0] for r in clean.select(_pickup_month()).distinct().collect()]
+        existing = existing.where(F.col("pickup_month").isin(months))
+        new = new.join(existing, ["pickup_month", "id"], "left_anti")
     fact_dir = f"{state}/fact_trips/batch_id={batch_id}"
-    new.write.mode("overwrite").parquet(fact_dir)
-    added = spark.read.parquet(fact_dir)
+    new.write.mode("overwrite").partitionBy("pickup_month").parquet(fact_dir)
+    added = spark.read.parquet(fact_dir).select(*FACT_COLUMNS)
     instants = build_dim_time(added)
     known = committed_dim_time(spark, state)
     if known is not None:

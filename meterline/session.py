@@ -13,6 +13,9 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+_WORKSPACE_KEY = "spark.meterline.workspace"
+# Private folders of local sessions that name no checkpoint folder, by application.
+_LOCAL_ROOTS: dict[str, str] = {}
 
 
 def build_session(master: str = "local[*]", app_name: str = "meterline", **conf: str) -> SparkSession:
@@ -56,24 +59,30 @@ def checkpoint_root(spark: SparkSession) -> str:
     without one is an error, since a machine-local folder would not be seen
     by the executors.
     """
-    root = spark.conf.get(_CHECKPOINT_KEY, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(_CHECKPOINT_KEY, None) or sc.getConf().get(_CHECKPOINT_KEY, None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = sc.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a shared folder (for example on HDFS or object storage)"
             )
-        root = tempfile.mkdtemp(prefix="meterline-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        root = _LOCAL_ROOTS.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="meterline-"))
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A path below the shared folder, e.g. ``work_dir(spark, "models", key)``."""
-    return "/".join([checkpoint_root(spark), "meterline", *parts])
+    """A path below the shared folder, e.g. ``work_dir(spark, "models", key)``.
+
+    ``spark.meterline.workspace`` (default ``default``) names a sub-folder, so
+    separate environments or runs can share one checkpoint folder without
+    reusing each other's tables.
+    """
+    workspace = spark.conf.get(_WORKSPACE_KEY, "default")
+    return "/".join([checkpoint_root(spark), "meterline", workspace, *parts])
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
