@@ -46,3 +46,56 @@ def test_load_warehouse_rows_and_keys(spark, sf001):
 
 def test_primary_key_audit_is_empty_on_built_warehouse(spark, sf001):
     assert warehouse.audit_primary_keys(spark, sf001).count() == 0
+
+
+def test_partitioned_rewrite_replaces_only_the_months_it_carries(spark, sf0001, tmp_dir):
+    from pyspark.sql import functions as F
+
+    from meterline import catalog
+
+    clean = catalog.clean_trip_rows(spark, sf0001)
+    path = f"{tmp_dir}/by_month"
+    ingest.write_clean_by_month(clean, path)
+    before = spark.read.parquet(path)
+    full = {(r.pickup_year, r.pickup_month): r.n for r in before.groupBy("pickup_year", "pickup_month").agg(F.count("*").alias("n")).collect()}
+    assert sum(full.values()) == clean.count()
+    subset = clean.where(F.col("source_file") == "taxi_trips_2025-08.parquet")
+    touched = {(r.y, r.m) for r in subset.select(F.year("tpep_pickup_datetime").alias("y"), F.month("tpep_pickup_datetime").alias("m")).distinct().collect()}
+    ingest.write_clean_by_month(subset, path)
+    after = {(r.pickup_year, r.pickup_month): r.n for r in spark.read.parquet(path).groupBy("pickup_year", "pickup_month").agg(F.count("*").alias("n")).collect()}
+    sub = {(r.pickup_year, r.pickup_month): r.n for r in ingest.with_pickup_month(subset).groupBy("pickup_year", "pickup_month").agg(F.count("*").alias("n")).collect()}
+    for key in full:
+        assert after.get(key) == (sub[key] if key in touched else full[key])
+    ingest.write_clean_by_month(subset, path)
+    again = {(r.pickup_year, r.pickup_month): r.n for r in spark.read.parquet(path).groupBy("pickup_year", "pickup_month").agg(F.count("*").alias("n")).collect()}
+    assert again == after
+
+
+def test_approximate_quantiles_and_distinct_counts_are_within_tolerance(spark, sf001):
+    import math
+
+    from pyspark.sql import functions as F
+
+    from meterline import catalog
+
+    fact = catalog.fact(spark, sf001)
+    zones = catalog.zones_with_borough(spark, sf001).select(F.col("location_id").alias("PULocationID"), "borough_name")
+    joined = fact.join(zones, "PULocationID").select("borough_name", "fare_amount", "total_amount", "DOLocationID", "PULocationID", "tpep_pickup_datetime").toPandas()
+    approx = {r.borough_name: r for r in warehouse.approx_fare_quantiles(spark, sf001).collect()}
+    for borough, group in joined.groupby("borough_name"):
+        row = approx[borough]
+        assert row.trips == len(group)
+        for col, prefix in (("fare_amount", "fare"), ("total_amount", "total")):
+            values = sorted(group[col].dropna())
+            n = len(values)
+            for q in (50, 90, 99):
+                v = getattr(row, f"{prefix}_p{q}")
+                exact_rank = math.ceil(q / 100 * n)
+                ranks = [i + 1 for i, x in enumerate(values) if x == v]
+                assert ranks and min(abs(r - exact_rank) for r in ranks) <= max(1, 0.01 * n)
+    distinct = {r.borough_name: r for r in warehouse.approx_distinct_routes(spark, sf001).collect()}
+    for borough, group in joined.groupby("borough_name"):
+        pairs = len(group[["PULocationID", "DOLocationID"]].drop_duplicates())
+        days = group["tpep_pickup_datetime"].dt.date.nunique()
+        for est, exact in ((distinct[borough].zone_pairs, pairs), (distinct[borough].pickup_days, days)):
+            assert abs(est - exact) <= (1 if exact < 20 else 0.05 * exact)
