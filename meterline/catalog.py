@@ -85,6 +85,29 @@ def fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse(spark, tables_dir).fact
 
 
+def register_warehouse_views(spark: SparkSession, tables_dir: str) -> list[str]:
+    """Register the seven warehouse tables as temporary views for ``spark.sql``.
+
+    Names: fact_trips, dim_time, dim_location, dim_borough, dim_payment,
+    dim_ratecode, vendor. Column names resolve case-insensitively.
+    """
+    from meterline.operators.warehouse import dim_borough, dim_payment, dim_ratecode, dim_vendor
+
+    wh = warehouse(spark, tables_dir)
+    views = {
+        "fact_trips": wh.fact,
+        "dim_time": wh.dim_time,
+        "dim_location": dim_location(spark, tables_dir),
+        "dim_borough": dim_borough(spark),
+        "dim_payment": dim_payment(spark),
+        "dim_ratecode": dim_ratecode(spark),
+        "vendor": dim_vendor(spark),
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(name)
+    return list(views)
+
+
 def not_nan_sql(c: str) -> str:
     # DuckDB's isnan() misses some stored NaN bit patterns; isfinite() does not.
     return f"(isfinite({c}) OR {c} IN ('Infinity'::DOUBLE, '-Infinity'::DOUBLE))"

@@ -167,8 +167,13 @@ def filter_outliers(clean: DataFrame, **bounds) -> DataFrame:
     return clean.where(all_pass(outlier_rules(**bounds)))
 
 
-def column_profile(raw: DataFrame) -> DataFrame:
-    """Non-null, null and NaN counts of every column, in one aggregation pass."""
+def column_profile(raw: DataFrame, where=None) -> DataFrame:
+    """Non-null, null and NaN counts of every column, in one aggregation pass.
+
+    ``where`` (a boolean Column) restricts the profile to matching rows.
+    """
+    if where is not None:
+        raw = raw.where(where)
     fields = raw.schema.fields
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, f in enumerate(fields):
