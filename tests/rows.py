@@ -1,4 +1,4 @@
-"""Builders for small hand-made trip rows used by the operator tests."""
+"""Builders for small trip rows made up for the operator tests (not real trips)."""
 
 from datetime import datetime, timedelta
 

@@ -12,6 +12,7 @@ def _square(x0, y0, x1, y1):
 
 
 def _shapes(spark):
+    # Made-up zone outlines for the test.
     with_hole = [_square(0.0, 0.0, 1.0, 1.0), _square(0.4, 0.4, 0.6, 0.6)]
     multi = [[_square(2.0, 0.0, 3.0, 1.0)], [_square(5.0, 5.0, 6.0, 6.0)]]
     overlap_early = [_square(0.9, 0.0, 1.9, 1.0)]
@@ -66,6 +67,7 @@ def test_point_location_cases(spark):
 
 
 def test_route_reply_parsing(spark):
+    # Made-up router replies for the test.
     ok = json.dumps({"code": "Ok", "routes": [{"distance": 1609.34, "duration": 120.0}], "waypoints": []})
     rows = [
         (1, datetime(2026, 1, 1, 10, 0), 200, ok),

@@ -172,6 +172,7 @@ def test_request_checks(spark):
         "dropoff_lat double, passenger_count int, RatecodeID int, VendorID int, manual_mode boolean, "
         "manual_distance double, manual_duration double"
     )
+    # Made-up quote requests for the test.
     ok = (1, datetime(2026, 1, 5, 3, 0), -73.9, 40.7, -73.8, 40.6, 1, 1, 1, False, None, None)
     rows = [
         ok,

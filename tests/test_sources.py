@@ -9,7 +9,7 @@ from meterline.sources.zones import read_zone_geojson, read_zone_lookup
 
 
 def test_zone_lookup_csv_keeps_literal_na(spark, tmp_dir):
-    path = os.path.join(tmp_dir, "lookup.csv")
+    path = os.path.join(tmp_dir, "lookup.csv")  # made-up zones for the test
     with open(path, "w") as f:
         f.write('"LocationID","Borough","Zone","service_zone"\n1,"EWR","Airfield","EWR"\n264,"Unknown","N/A","N/A"\n')
     rows = read_zone_lookup(spark, path).collect()
@@ -17,6 +17,7 @@ def test_zone_lookup_csv_keeps_literal_na(spark, tmp_dir):
 
 
 def test_geojson_features_feed_zone_location(spark, tmp_dir):
+    # A made-up feature collection for the test, not a real zone file.
     square = [[[0.0, 0.0], [1.0, 0.0], [1.0, 1.0], [0.0, 1.0], [0.0, 0.0]]]
     doc = {
         "type": "FeatureCollection",
