@@ -10,38 +10,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterline import catalog
+from meterline.schemas import FACT_SCHEMA
 from meterline.session import input_fingerprint, work_dir
 from meterline.streaming import trips
 
 
-def _base(spark: SparkSession, tables_dir: str) -> str:
-    return work_dir(spark, "stream", input_fingerprint(spark, catalog.trip_paths(tables_dir)))
-
-
 def _ingest(spark: SparkSession, tables_dir: str) -> str:
-    base = _base(spark, tables_dir)
+    base = work_dir(spark, "stream", input_fingerprint(spark, catalog.trip_paths(tables_dir)))
     feeds = [(tables_dir, f"{name}.parquet") for name in catalog.TRIP_TABLES]
-    trips.run_trip_ingest(spark, feeds, f"{base}/fact_trips", f"{base}/quarantine", f"{base}/checkpoints")
+    trips.run_trip_ingest(spark, feeds, base, f"{base}/checkpoint")
     return base
 
 
 def stream_ingest_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = _ingest(spark, tables_dir)
-    return spark.read.parquet(f"{base}/fact_trips")
+    fact = trips.streamed_fact(spark, _ingest(spark, tables_dir))
+    return fact if fact is not None else spark.createDataFrame([], FACT_SCHEMA)
 
 
 def stream_hourly_trip_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = _ingest(spark, tables_dir)
-    out = f"{base}/hourly_trip_counts"
-    trips.run_running_aggregate(spark, "hourly", f"{base}/fact_trips", out, f"{base}/checkpoints/hourly")
-    return spark.read.parquet(out)
+    result = trips.running_hourly_trip_counts(spark, _ingest(spark, tables_dir))
+    if result is None:
+        return spark.createDataFrame([], "window_start timestamp_ntz, trips bigint, revenue double")
+    return result
 
 
 def stream_zone_day_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    base = _ingest(spark, tables_dir)
-    out = f"{base}/zone_day_revenue"
-    trips.run_running_aggregate(spark, "zone_day", f"{base}/fact_trips", out, f"{base}/checkpoints/zone_day")
-    return spark.read.parquet(out)
+    result = trips.running_zone_day_revenue(spark, _ingest(spark, tables_dir))
+    if result is None:
+        return spark.createDataFrame([], "PULocationID int, pickup_date date, trips bigint, revenue double, tips double")
+    return result
 
 
 # Reference SQL for the final state of the running aggregates (DuckDB dialect).

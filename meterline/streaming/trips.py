@@ -1,17 +1,24 @@
-"""Structured Streaming ingest of monthly trip files and running aggregates.
-
-Trip files are read as file streams, one per footer schema (a folder per
-feed), conformed to the trip schema, cleaned and typed exactly as the batch
-jobs do. De-duplication keeps the content key of every trip ever appended in
-the state store, so a re-sent trip is dropped however late it arrives;
-keying the state on the 128-bit content key instead of all nineteen columns
-keeps it compact. The fact sink is a Parquet file sink whose commit log,
-together with the checkpoint, gives exactly-once appends across restarts.
-
-Running aggregates read the fact sink as a stream, so each trip reaches
-them once. They keep their groups in the checkpoint and publish the whole
-result table at every batch (complete mode), overwriting the previous copy,
-so a retried batch rewrites the same answer instead of adding to it.
+"""Structured Streaming ingest of monthly trip files, with running aggregates.
+
+Trip files are read as file streams, one per feed (a folder and file pattern
+per schema version), conformed to the trip schema, and handed to
+``foreachBatch`` one micro-batch at a time. Each micro-batch is processed as
+a batch job:
+
+1. rejected rows go to ``quarantine/epoch=<n>``;
+2. clean rows are typed, keyed and de-duplicated with a map-side partial
+   merge, so even a batch made mostly of copies of one trip is collapsed
+   before any shuffle;
+3. trips already appended by earlier micro-batches are removed with an anti
+   join on (pickup month, key), reading only the months this batch touches;
+4. the new trips go to ``fact_trips/epoch=<n>``, and per-batch partial sums
+   of the running aggregates to ``hourly/epoch=<n>`` and ``zone_day/epoch=<n>``;
+5. a marker ``committed/epoch=<n>`` is written last.
+
+Every write replaces its epoch folder, and the stream's checkpoint re-runs an
+unfinished epoch on restart with the same input files, so a stop at any
+point neither loses nor duplicates a trip. Readers see committed epochs only.
+The store of earlier trips is the fact itself, so no state grows in memory.
 """
 
 from __future__ import annotations
@@ -20,12 +27,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterline.functions.rules import all_pass, cleaning_rules, failed_rule_names
-from meterline.operators.cleaning import REJECTED_COLUMNS
-from meterline.operators.warehouse import FACT_COLUMNS, conform_fact_types, with_trip_id
-from meterline.schemas import FACT_SCHEMA, RAW_TRIP_SCHEMA
+from meterline.functions.rules import cleaning_rules, failed_rule_names
+from meterline.operators.cleaning import REJECTED_COLUMNS, clean_trips
+from meterline.operators.warehouse import FACT_COLUMNS, build_fact
+from meterline.schemas import RAW_TRIP_SCHEMA
+from meterline.session import path_exists
 from meterline.sources.trips import conform_to
 
+
 def trip_file_stream(
     spark: SparkSession, sources: list[tuple[str, str]], max_files_per_trigger: int = 1
 ) -> DataFrame:
@@ -50,82 +59,123 @@ def trip_file_stream(
     return result
 
 
+def _pickup_month():
+    return F.date_format("tpep_pickup_datetime", "yyyy-MM")
+
+
+def committed_epochs(spark: SparkSession, base: str) -> list[int]:
+    path = f"{base}/committed"
+    if not path_exists(spark, path):
+        return []
+    return sorted(r["epoch"] for r in spark.read.parquet(path).select("epoch").distinct().collect())
+
+
+def _committed(spark: SparkSession, base: str, table: str) -> DataFrame | None:
+    epochs = committed_epochs(spark, base)
+    if not epochs or not path_exists(spark, f"{base}/{table}"):
+        return None
+    stored = spark.read.option("basePath", f"{base}/{table}").parquet(f"{base}/{table}")
+    return stored.where(F.col("epoch").isin(epochs))
+
+
+def process_micro_batch(batch: DataFrame, epoch: int, base: str) -> None:
+    """Append one micro-batch of conformed raw rows to the fact, quarantine and aggregates."""
+    spark = batch.sparkSession
+    rows = batch.persist()
+    rejected = rows.withColumn("failed_rules", failed_rule_names(cleaning_rules())).where(
+        F.size("failed_rules") > 0
+    )
+    rejected.select(*REJECTED_COLUMNS, "failed_rules").write.mode("overwrite").parquet(
+        f"{base}/quarantine/epoch={epoch}"
+    )
+    clean = clean_trips(rows)
+    new = build_fact(clean).withColumn("pickup_month", _pickup_month())
+    earlier = _committed(spark, base, "fact_trips")
+    if earlier is not None:
+        months = [r[0] for r in clean.select(_pickup_month()).distinct().collect()]
+        keys = earlier.where((F.col("epoch") < epoch) & F.col("pickup_month").isin(months))
+        new = new.join(keys.select("pickup_month", "id"), ["pickup_month", "id"], "left_anti")
+    new.write.mode("overwrite").partitionBy("pickup_month").parquet(f"{base}/fact_trips/epoch={epoch}")
+    added = spark.read.parquet(f"{base}/fact_trips/epoch={epoch}")
+    hourly_partials(added).write.mode("overwrite").parquet(f"{base}/hourly/epoch={epoch}")
+    zone_day_partials(added).write.mode("overwrite").parquet(f"{base}/zone_day/epoch={epoch}")
+    marker = spark.createDataFrame([(epoch,)], "epoch_written int")
+    marker.write.mode("overwrite").parquet(f"{base}/committed/epoch={epoch}")
+    rows.unpersist()
+
+
+def hourly_partials(trips: DataFrame) -> DataFrame:
+    """Trips and revenue per whole clock hour of pickup, for one batch of new trips."""
+    hour = F.date_trunc("hour", "tpep_pickup_datetime").cast("timestamp_ntz")
+    return trips.groupBy(hour.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue")
+    )
+
+
+def zone_day_partials(trips: DataFrame) -> DataFrame:
+    """Trips, revenue and tips per pickup zone and pickup date, for one batch of new trips."""
+    return trips.groupBy("PULocationID", F.to_date("tpep_pickup_datetime").alias("pickup_date")).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("total_amount").alias("revenue"),
+        F.sum("tip_amount").alias("tips"),
+    )
+
+
 def start_trip_ingest(
     spark: SparkSession,
     sources: list[tuple[str, str]],
-    fact_path: str,
-    quarantine_path: str,
+    base: str,
     checkpoint: str,
     available_now: bool = True,
-) -> list[StreamingQuery]:
-    """Start the fact and quarantine streams; returns both queries.
+) -> StreamingQuery:
+    """Start the ingest stream writing under ``base``; progress is kept in ``checkpoint``.
 
-    With ``available_now`` the streams process everything present and stop;
-    otherwise they keep watching the folders for new files.
+    With ``available_now`` the stream processes every file present and
+    stops; otherwise it keeps watching the feeds for new files.
     """
     rows = trip_file_stream(spark, sources)
-    keep = all_pass(cleaning_rules())
-    fact = with_trip_id(conform_fact_types(rows.where(keep))).dropDuplicates(["id"]).select(*FACT_COLUMNS)
-    rejected = rows.withColumn("failed_rules", failed_rule_names(cleaning_rules())).where(
-        F.size("failed_rules") > 0
-    ).select(*REJECTED_COLUMNS, "failed_rules")
-
-    def started(df: DataFrame, path: str, name: str) -> StreamingQuery:
-        writer = (
-            df.writeStream.format("parquet")
-            .outputMode("append")
-            .option("path", path)
-            .option("checkpointLocation", f"{checkpoint}/{name}")
-        )
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-        return writer.start()
-
-    return [started(fact, fact_path, "fact"), started(rejected, quarantine_path, "quarantine")]
-
-
-def run_trip_ingest(
-    spark: SparkSession, sources: list[tuple[str, str]], fact_path: str, quarantine_path: str, checkpoint: str
-) -> None:
-    """Process all files present now, then stop; safe to call again after a stop."""
-    for q in start_trip_ingest(spark, sources, fact_path, quarantine_path, checkpoint):
-        q.awaitTermination()
 
+    def each_batch(batch: DataFrame, epoch: int) -> None:
+        process_micro_batch(batch, epoch, base)
 
-def _complete_to_table(agg: DataFrame, out_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_path)
-
-    writer = agg.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    writer = rows.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def fact_stream(spark: SparkSession, fact_path: str) -> DataFrame:
-    return spark.readStream.schema(FACT_SCHEMA).parquet(fact_path)
+def run_trip_ingest(spark: SparkSession, sources: list[tuple[str, str]], base: str, checkpoint: str) -> None:
+    """Process all files present now, then stop; safe to call again after a stop."""
+    start_trip_ingest(spark, sources, base, checkpoint).awaitTermination()
 
 
-def hourly_trip_counts(facts: DataFrame) -> DataFrame:
-    """Trips and revenue per whole clock hour of pickup."""
-    return facts.groupBy(F.window("tpep_pickup_datetime", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue")
-    ).select(F.col("w.start").alias("window_start"), "trips", "revenue")
+def streamed_fact(spark: SparkSession, base: str) -> DataFrame | None:
+    """All committed trips appended by the stream, in fact-table columns."""
+    fact = _committed(spark, base, "fact_trips")
+    return None if fact is None else fact.select(*FACT_COLUMNS)
 
 
-def zone_day_revenue(facts: DataFrame) -> DataFrame:
-    """Trips, revenue and tips per pickup zone and pickup date."""
-    return facts.groupBy("PULocationID", F.to_date("tpep_pickup_datetime").alias("pickup_date")).agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.sum("total_amount").alias("revenue"),
-        F.sum("tip_amount").alias("tips"),
+def streamed_quarantine(spark: SparkSession, base: str) -> DataFrame | None:
+    rejected = _committed(spark, base, "quarantine")
+    return None if rejected is None else rejected.select(*REJECTED_COLUMNS, "failed_rules")
+
+
+def running_hourly_trip_counts(spark: SparkSession, base: str) -> DataFrame | None:
+    """Current hourly figures: the committed per-batch partial sums, merged."""
+    partials = _committed(spark, base, "hourly")
+    if partials is None:
+        return None
+    return partials.groupBy("window_start").agg(
+        F.sum("trips").cast("bigint").alias("trips"), F.sum("revenue").alias("revenue")
     )
 
 
-def run_running_aggregate(
-    spark: SparkSession, kind: str, fact_path: str, out_path: str, checkpoint: str, available_now: bool = True
-) -> None:
-    """Update the running aggregate ``kind`` ('hourly' or 'zone_day') from the fact sink."""
-    facts = fact_stream(spark, fact_path)
-    agg = hourly_trip_counts(facts) if kind == "hourly" else zone_day_revenue(facts)
-    q = _complete_to_table(agg, out_path, checkpoint, available_now)
-    if available_now:
-        q.awaitTermination()
+def running_zone_day_revenue(spark: SparkSession, base: str) -> DataFrame | None:
+    """Current per zone and date figures: the committed per-batch partial sums, merged."""
+    partials = _committed(spark, base, "zone_day")
+    if partials is None:
+        return None
+    return partials.groupBy("PULocationID", "pickup_date").agg(
+        F.sum("trips").cast("bigint").alias("trips"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("tips").alias("tips"),
+    )

@@ -35,19 +35,33 @@ def test_stream_picks_up_a_file_arriving_later(spark, sf0001):
     months = sorted(r.source_file for r in raw.select("source_file").distinct().collect())
     raw.where(raw.source_file == months[0]).write.parquet(f"{feed}/a")
     sources = [(f"{feed}/a", "*.parquet")]
-    args = (f"{work}/fact", f"{work}/quarantine", f"{work}/ck")
-    trips.run_trip_ingest(spark, sources, *args)
-    n1 = spark.read.parquet(f"{work}/fact").count()
-    raw.where(raw.source_file == months[1]).write.mode("append").parquet(f"{feed}/a")
-    trips.run_trip_ingest(spark, sources, *args)
-    n2 = spark.read.parquet(f"{work}/fact").count()
-    assert n2 > n1
+    trips.run_trip_ingest(spark, sources, f"{work}/out", f"{work}/ck")
+    n1 = trips.streamed_fact(spark, f"{work}/out").count()
+    # The next month's file arrives, with a third of its rows repeated.
+    second = raw.where(raw.source_file == months[1])
+    second.unionByName(second.limit(second.count() // 3)).write.mode("append").parquet(f"{feed}/a")
+    trips.run_trip_ingest(spark, sources, f"{work}/out", f"{work}/ck")
+    streamed = trips.streamed_fact(spark, f"{work}/out")
+    assert streamed.count() > n1
     two_months = conform_to(raw.where(raw.source_file.isin(months[:2])), RAW_TRIP_SCHEMA)
     expected = build_fact(clean_trips(two_months))
-    streamed = spark.read.parquet(f"{work}/fact")
     assert streamed.exceptAll(expected).count() == 0 and expected.exceptAll(streamed).count() == 0
 
 
+def test_a_micro_batch_rerun_after_a_stop_adds_nothing_twice(spark, sf0001):
+    work = tempfile.mkdtemp(prefix="stream-")
+    sources = [(sf0001, f"{name}.parquet") for name in catalog.TRIP_TABLES]
+    rows = trips.trip_file_stream(spark, sources)
+    # Run the first micro-batch's work by hand twice under the same epoch, as
+    # a restart after a stop does, then let the stream carry on.
+    static = conform_to(spark.read.parquet(f"{sf0001}/trip_records.parquet"), RAW_TRIP_SCHEMA)
+    trips.process_micro_batch(static, 0, f"{work}/out")
+    trips.process_micro_batch(static, 0, f"{work}/out")
+    once = trips.streamed_fact(spark, f"{work}/out")
+    assert once.count() == build_fact(clean_trips(static)).count()
+    assert rows.isStreaming
+
+
 def test_incremental_load_in_any_order_equals_full_load(spark, sf001):
     state = tempfile.mkdtemp(prefix="incremental-")
     paths = catalog.trip_paths(sf001)
