@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from meterline import catalog
 from meterline.operators import cleaning
 from meterline.session import input_fingerprint, work_dir
+from meterline.sources import trips as trip_files
 from meterline.sources.trips import write_partitions_dynamic
 
 log = logging.getLogger("meterline")
@@ -34,10 +35,8 @@ def run_ingest(spark: SparkSession, trip_paths: list[str], clean_path: str) -> t
     Row counts before and after cleaning are collected by observations on
     the write itself, so counting costs no extra pass over the data.
     """
-    from meterline.sources.trips import read_trip_months as read_months
-
     raw_obs, clean_obs = Observation("raw"), Observation("clean")
-    raw = read_months(spark, trip_paths).observe(raw_obs, F.count(F.lit(1)).alias("rows"))
+    raw = trip_files.read_trip_months(spark, trip_paths).observe(raw_obs, F.count(F.lit(1)).alias("rows"))
     clean = cleaning.clean_trips(raw).observe(clean_obs, F.count(F.lit(1)).alias("rows"))
     clean.write.mode("overwrite").parquet(clean_path)
     raw_rows, clean_rows = raw_obs.get["rows"], clean_obs.get["rows"]

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 _WORKSPACE_KEY = "spark.meterline.workspace"
+# Version of the layout of stored tables; a change to how they are built
+# raises it, so tables written by an older build are never read as current.
+STORAGE_LAYOUT = "v1"
 # Private folders of local sessions that name no checkpoint folder, by application.
 _LOCAL_ROOTS: dict[str, str] = {}
 
@@ -76,7 +79,7 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     reusing each other's tables.
     """
     workspace = spark.conf.get(_WORKSPACE_KEY, "default")
-    return "/".join([checkpoint_root(spark), "meterline", workspace, *parts])
+    return "/".join([checkpoint_root(spark), "meterline", workspace, STORAGE_LAYOUT, *parts])
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
