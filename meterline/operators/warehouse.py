@@ -102,7 +102,7 @@ def dim_location_rows(zone_lookup: DataFrame) -> DataFrame:
     borough_id = (
         F.when(F.col("LocationID").isin(*UNKNOWN_ZONE_IDS), F.lit(UNKNOWN_BOROUGH_ID))
         .when(borough.isin("Unknown", "N/A"), F.lit(UNKNOWN_BOROUGH_ID))
-        .otherwise(label_to_id[borough])
+        .otherwise(F.try_element_at(label_to_id, borough))
     )
     return zone_lookup.select(
         F.col("LocationID").cast("int").alias("location_id"),
@@ -192,7 +192,9 @@ def _orphans(child: DataFrame, child_col: str, parent: DataFrame, parent_col: st
         .groupBy(F.col(child_col).alias("v"))
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    parents = parent.select(F.col(parent_col).alias("v")).distinct()
+    # An anti join does not need unique parents, so no distinct (and no extra
+    # shuffle) is spent on a large parent such as the calendar.
+    parents = parent.select(F.col(parent_col).alias("v"))
     return values.join(parents, "v", "left_anti").select(
         F.lit(name).alias("reference"), F.col("v").cast("string").alias("child_value"), "rows"
     )

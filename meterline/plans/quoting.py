@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from meterline import catalog
 from meterline.operators import features, geo, model, routing
 from meterline.plans.modeling import load_fare_model, trained_model_dir
+from meterline.session import is_complete_table, work_dir
 
 log = logging.getLogger("meterline")
 
@@ -43,7 +44,16 @@ def route_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zone_pair_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return routing.zone_pair_history(catalog.fact(spark, tables_dir))
+    """Median trip distance and minutes per zone pair, stored once per warehouse version.
+
+    Quoting reads the stored table, so a batch of quotes never re-sorts the
+    whole fact.
+    """
+    wh = catalog.warehouse(spark, tables_dir)
+    target = work_dir(spark, "zone_pair_history", wh.location.rsplit("/", 1)[-1])
+    if not is_complete_table(spark, target):
+        routing.zone_pair_history(wh.fact).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 def estimate_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
