@@ -62,3 +62,20 @@ def test_quotes_are_given_exactly_for_valid_requests(spark, sf001):
         assert ("no_route" in q.errors) == (q.trip_distance is None or q.duration is None)
         if q.is_valid:
             assert math.isfinite(q.predicted_fare)
+
+
+def test_grid_search_mechanics_on_a_small_grid(spark, sf0001):
+    # A deliberately small grid that exercises the search quickly; the job's
+    # default grids are the full ones.
+    one = {"rounds": [2, 4], "learning_rate": [0.1, 0.3], "max_depth": [2], "folds": 2}
+    two = {"learning_rate": [0.1], "max_depth": [2, 3], "folds": 2, "first_budget": 4, "patience": 2, "max_rounds": 8}
+    rows = modeling.tune_fare_model(spark, sf0001, one, two, parallelism=2).collect()
+    assert len(rows) == 4 + 2
+    for grid in (1, 2):
+        mine = [r for r in rows if r.grid == grid]
+        best = [r for r in mine if r.is_best]
+        assert len(best) == 1 and best[0].cv_rmse == min(r.cv_rmse for r in mine)
+        assert best[0].test_rmse is not None and math.isfinite(best[0].test_rmse)
+        assert all(r.test_rmse is None for r in mine if not r.is_best)
+    g1 = sorted((r.rounds, r.learning_rate, r.max_depth, r.folds) for r in rows if r.grid == 1)
+    assert g1 == [(2, 0.1, 2, 2), (2, 0.3, 2, 2), (4, 0.1, 2, 2), (4, 0.3, 2, 2)]
