@@ -106,7 +106,8 @@ def process_micro_batch(batch: DataFrame, epoch: int, base: str) -> None:
 
 def hourly_partials(trips: DataFrame) -> DataFrame:
     """Trips and revenue per whole clock hour of pickup, for one batch of new trips."""
-    hour = F.date_trunc("hour", "tpep_pickup_datetime").cast("timestamp_ntz")
+    # window() keeps TIMESTAMP_NTZ wall-clock hours; no session time zone applies.
+    hour = F.window("tpep_pickup_datetime", "1 hour").start
     return trips.groupBy(hour.alias("window_start")).agg(
         F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue")
     )
