@@ -311,3 +311,34 @@ def approx_distinct_routes(fact: DataFrame, zones: DataFrame, rsd: float = 0.01)
         F.approx_count_distinct(F.struct("PULocationID", "DOLocationID"), rsd).alias("zone_pairs"),
         F.approx_count_distinct(F.to_date("tpep_pickup_datetime"), rsd).alias("pickup_days"),
     )
+
+
+def _with_zone(fact: DataFrame, zones: DataFrame, role: str) -> DataFrame:
+    key = ROLES[role]
+    labels = zones.select(F.col("location_id").alias(key), "location_id", "zone_name", "borough_name", "borough_id")
+    return fact.join(broadcast_if_small(labels), key, "inner")
+
+
+def borough_metric(fact: DataFrame, zones: DataFrame, role: str = "pickup", selected: str | Column = "count_total") -> DataFrame:
+    """Trip volume and one selected metric per borough of the pickup or dropoff zone.
+
+    ``selected`` is a metric name or any aggregate Column. The zone list is
+    broadcast to the fact after a size check, so the fact is not shuffled for
+    the join; the grouping has a partial step per borough.
+    """
+    return (
+        _with_zone(fact, zones, role)
+        .groupBy("borough_name")
+        .agg(F.count(F.lit(1)).alias("volume"), metric(selected).alias("selected_metric"))
+        .orderBy(F.desc("volume"), "borough_name")
+    )
+
+
+def zone_metric(fact: DataFrame, zones: DataFrame, role: str = "pickup", selected: str | Column = "count_total") -> DataFrame:
+    """Map figures per zone with one selected metric as the colouring value."""
+    return _with_zone(fact, zones, role).groupBy("location_id", "zone_name", "borough_name", "borough_id").agg(
+        F.count(F.lit(1)).alias("nb_trajets"),
+        F.sum("total_amount").alias("rev_total"),
+        F.avg("tip_amount").alias("tip_avg"),
+        metric(selected).alias("metric_couleur"),
+    )

@@ -206,3 +206,19 @@ def test_drifted_months_conform_to_one_schema(spark, tmp_dir):
     assert [r.passenger_count for r in rows] == [1, 2]
     assert rows[1].RatecodeID is None and rows[1].Airport_fee == 0.0
     assert dict(got.dtypes)["passenger_count"] == "bigint"
+
+
+def test_selected_metric_views_agree_with_the_full_tables(spark, sf001):
+    from meterline import catalog
+
+    fact = catalog.fact(spark, sf001)
+    zones = catalog.zones_with_borough(spark, sf001)
+    full = {(r.role, r.borough_name): r for r in reports.borough_metrics(fact, zones).collect()}
+    for name in reports.METRIC_NAMES:
+        for role in ("pickup", "dropoff"):
+            for r in reports.borough_metric(fact, zones, role, name).collect():
+                expected = full[(role, r.borough_name)]
+                assert r.volume == expected.volume
+                assert math.isclose(r.selected_metric, getattr(expected, name), rel_tol=1e-9)
+    custom = reports.zone_metric(fact, zones, "dropoff", F.max("fare_amount")).collect()
+    assert len(custom) == len([z for z in reports.zone_metrics(fact, zones).collect() if z.role == "dropoff"])
