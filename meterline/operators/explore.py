@@ -218,3 +218,45 @@ def weekday_labels() -> list[str]:
 
 def distinct_values(df: DataFrame, column: str) -> DataFrame:
     return df.select(column).distinct()
+
+
+def zone_hour_demand(fact: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips, revenue and mean total per pickup zone and hour of day, with each hour's share.
+
+    The fact is grouped by (zone, hour) first, at most 265 x 24 groups; the
+    share window then runs over that small table, never over trips.
+    """
+    per_cell = fact.groupBy(
+        F.col("PULocationID").alias("location_id"), F.hour("tpep_pickup_datetime").cast("int").alias("hour")
+    ).agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("total_amount").alias("revenue"),
+        F.avg("total_amount").alias("avg_total"),
+    )
+    labelled = per_cell.join(zones.select("location_id", "zone_name", "borough_name"), "location_id", "inner")
+    zone_total = F.sum("trips").over(Window.partitionBy("location_id"))
+    return labelled.select(
+        F.col("location_id").cast("int"),
+        "zone_name",
+        "borough_name",
+        "hour",
+        "trips",
+        "revenue",
+        "avg_total",
+        (F.col("trips") / zone_total).alias("share"),
+    )
+
+
+# Average speed above which a trip's distance and times cannot both be right.
+MAX_PLAUSIBLE_MPH = 80.0
+
+
+def speed_outliers(fact: DataFrame, max_mph: float = MAX_PLAUSIBLE_MPH) -> DataFrame:
+    """Warehouse trips whose implied average speed is above ``max_mph`` (a map-only filter)."""
+    minutes = F.timestamp_diff("MICROSECOND", F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")) / F.lit(
+        60_000_000.0
+    )
+    mph = F.col("trip_distance") / (minutes / F.lit(60.0))
+    return fact.select(
+        "id", "PULocationID", "DOLocationID", "trip_distance", minutes.alias("minutes"), mph.alias("mph")
+    ).where(F.col("mph") > max_mph)

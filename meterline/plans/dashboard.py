@@ -348,3 +348,33 @@ def borough_flow_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return explore.borough_flow_matrix(
         borough_flows(spark, tables_dir), [name for _, name in BOROUGH_MEMBERS]
     ).orderBy("origin")
+
+
+def zone_hour_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return explore.zone_hour_demand(catalog.fact(spark, tables_dir), catalog.zones_with_borough(spark, tables_dir))
+
+
+def speed_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return explore.speed_outliers(catalog.fact(spark, tables_dir))
+
+
+ZONE_HOUR_DEMAND_SQL = _SQL + """
+, cells AS (
+  SELECT PULocationID AS location_id, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS hour, count(*) AS trips,
+         sum(total_amount) AS revenue, avg(total_amount) AS avg_total
+  FROM fact GROUP BY 1, 2
+)
+SELECT c.location_id, z.zone_name, z.borough_name, c.hour, c.trips, c.revenue, c.avg_total,
+       c.trips / sum(c.trips) OVER (PARTITION BY c.location_id) AS share
+FROM cells c JOIN zones z ON c.location_id = z.location_id
+"""
+
+SPEED_OUTLIERS_SQL = _SQL + """
+, timed AS (
+  SELECT PULocationID, DOLocationID, trip_distance,
+         (epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime)) / 60e6 AS minutes
+  FROM fact
+)
+SELECT PULocationID, DOLocationID, trip_distance, minutes, trip_distance / (minutes / 60) AS mph
+FROM timed WHERE trip_distance / (minutes / 60) > 80
+"""

@@ -27,9 +27,15 @@ REPORTS = [
     "borough_flows",
     "trips_by_rate_code",
     "feature_correlation",
+    "zone_hour_demand",
 ]
 
 
+def test_speed_outliers_match_reference_sql(spark, sf001):
+    df = dashboard.speed_outliers(spark, sf001).drop("id")
+    assert_same_rows(df, dashboard.SPEED_OUTLIERS_SQL, sf001)
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_report_matches_reference_sql(spark, sf001, name):
     df = getattr(dashboard, name)(spark, sf001)
