@@ -378,3 +378,19 @@ SPEED_OUTLIERS_SQL = _SQL + """
 SELECT PULocationID, DOLocationID, trip_distance, minutes, trip_distance / (minutes / 60) AS mph
 FROM timed WHERE trip_distance / (minutes / 60) > 80
 """
+
+
+def _borough_flow_matrix_sql() -> str:
+    from meterline.operators.warehouse import BOROUGH_MEMBERS
+
+    cells = ", ".join(
+        f"CAST(coalesce(sum(CASE WHEN destination = '{name}' THEN trip_count END), 0) AS BIGINT) AS \"{name}\""
+        for _, name in BOROUGH_MEMBERS
+    )
+    return BOROUGH_FLOWS_SQL.replace("SELECT o.borough_name AS origin", ", flows AS (SELECT o.borough_name AS origin", 1).rstrip() + f"""
+)
+SELECT origin, {cells} FROM flows GROUP BY origin
+"""
+
+
+BOROUGH_FLOW_MATRIX_SQL = _borough_flow_matrix_sql()

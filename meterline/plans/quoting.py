@@ -201,3 +201,13 @@ SELECT CAST(feature_index AS INTEGER) AS feature_index, location_id, CAST(part A
        CAST(json_array_length(r.value) AS INTEGER) AS n_points
 FROM parts, json_each(parts.p) r
 """
+
+ZONE_SHAPE_PROBLEMS_SQL = """
+SELECT feature_index, locationid, zone,
+       CASE WHEN geometry_type IS NULL OR coordinates IS NULL THEN 'missing geometry'
+            WHEN geometry_type NOT IN ('Polygon', 'MultiPolygon') THEN 'unsupported geometry type'
+            WHEN NOT json_valid(coordinates) THEN 'malformed coordinates' END AS problem
+FROM zone_shapes
+WHERE geometry_type IS NULL OR coordinates IS NULL OR geometry_type NOT IN ('Polygon', 'MultiPolygon')
+   OR NOT json_valid(coordinates)
+"""

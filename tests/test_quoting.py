@@ -10,6 +10,7 @@ SQL_JOBS = [
     (quoting, "route_features"),
     (quoting, "zone_pair_history"),
     (quoting, "zone_polygons"),
+    (quoting, "zone_shape_problems"),
     (modeling, "fare_features"),
 ]
 

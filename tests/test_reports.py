@@ -28,6 +28,7 @@ REPORTS = [
     "trips_by_rate_code",
     "feature_correlation",
     "zone_hour_demand",
+    "borough_flow_matrix",
 ]
 
 
