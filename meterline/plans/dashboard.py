@@ -7,7 +7,7 @@ first time it is needed and read from the shared work folder afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meterline import catalog
@@ -141,8 +141,9 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = []
     for name, job in results.items():
         path = f"{target}/{name}"
-        job(spark, tables_dir).write.mode("overwrite").parquet(path)
-        rows.append((name, path, spark.read.parquet(path).count()))
+        written = Observation(name)
+        job(spark, tables_dir).observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        rows.append((name, path, written.get["rows"]))
     return spark.createDataFrame(rows, "result string, path string, rows bigint").orderBy(F.col("result"))
 
 

@@ -120,10 +120,12 @@ def load_new_months(
 
 
 def incremental_month_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the monthly files one per run until none is pending; return the fact."""
+    """One scheduled run: load every monthly file not loaded before; return the fact.
+
+    Rerunning adds nothing; files arriving later are picked up by the next run.
+    """
     state = work_dir(spark, "incremental", input_fingerprint(spark, catalog.trip_paths(tables_dir)))
-    while load_new_months(spark, catalog.trip_paths(tables_dir), state, files_per_run=1):
-        pass
+    load_new_months(spark, catalog.trip_paths(tables_dir), state)
     fact = committed_fact(spark, state)
     if fact is None:
         return spark.createDataFrame([], FACT_SCHEMA)
