@@ -113,6 +113,45 @@ def zone_cells(part_table: DataFrame, cell: float = DEFAULT_CELL_DEGREES) -> Dat
     ).select("feature_index", "part", "cell_x", F.explode("ys").alias("cell_y"))
 
 
+def _candidates(points: DataFrame, lon: str, lat: str, zone_shapes: DataFrame, cell: float) -> DataFrame:
+    """Every point with each zone part whose grid cell it shares, and whether it is strictly inside.
+
+    Both joins are left joins to broadcast tables that depend only on the
+    zone file (size-checked), so the point table is never shuffled here and
+    points outside every cell, or with a NULL or NaN coordinate, are kept.
+    """
+    parts = zone_part_table(zone_shapes)
+    cells = broadcast_if_small(zone_cells(parts, cell))
+    shapes = broadcast_if_small(parts.drop("min_lon", "max_lon", "min_lat", "max_lat"))
+    x, y = F.col(lon), F.col(lat)
+    usable = x.isNotNull() & y.isNotNull() & ~F.isnan(x) & ~F.isnan(y)
+    framed = points.select(
+        "*",
+        F.when(usable, F.floor(x / cell).cast("long")).alias("cell_x"),
+        F.when(usable, F.floor(y / cell).cast("long")).alias("cell_y"),
+    )
+    joined = framed.join(cells, ["cell_x", "cell_y"], "left").join(shapes, ["feature_index", "part"], "left")
+    inside = F.col("feature_index").isNotNull() & strictly_inside(
+        F.col("outer"), F.col("holes"), F.col("feature_rings"), x, y
+    )
+    return joined.withColumn("inside", F.coalesce(inside, F.lit(False)))
+
+
+def _first_containing(condition=None):
+    """The containing zone with the lowest feature index (NULL when none), as an aggregate."""
+    hit = F.col("inside") if condition is None else F.col("inside") & condition
+    return F.min_by(F.struct("location_id", "zone", "borough"), F.when(hit, F.col("feature_index")))
+
+
+def _zone_or_unknown(z: str, prefix: str) -> list:
+    uid, uzone, uborough = UNKNOWN_ZONE
+    return [
+        F.coalesce(F.col(f"{z}.location_id"), F.lit(uid)).cast("int").alias(f"{prefix}location_id"),
+        F.coalesce(F.col(f"{z}.zone"), F.lit(uzone)).alias(f"{prefix}zone"),
+        F.coalesce(F.col(f"{z}.borough"), F.lit(uborough)).alias(f"{prefix}borough"),
+    ]
+
+
 def locate_points(
     points: DataFrame,
     keys: list[str],
@@ -123,58 +162,29 @@ def locate_points(
 ) -> DataFrame:
     """Zone of each point: the lowest-numbered feature strictly containing it, else 264 'Unknown'.
 
-    ``points`` must be unique on ``keys``. Cells and shapes depend only on the
-    zone file, so both are broadcast (after a size check) and the point table
-    is never shuffled for the match; the final per-point choice is a grouped
-    min over at most a handful of candidates per point.
+    Points with equal ``keys`` must be copies of one point. Cells and shapes
+    depend only on the zone file, so both are broadcast (after a size check);
+    the one shuffle is the grouped choice among a point's few candidates,
+    which merges partial results.
     """
-    parts = zone_part_table(zone_shapes)
-    cells = broadcast_if_small(zone_cells(parts, cell))
-    shapes = broadcast_if_small(parts.drop("min_lon", "max_lon", "min_lat", "max_lat"))
-    x, y = F.col(lon), F.col(lat)
-    usable = x.isNotNull() & y.isNotNull() & ~F.isnan(x) & ~F.isnan(y)
-    located = points.where(usable).select(
-        *keys,
-        x.alias("__x"),
-        y.alias("__y"),
-        F.floor(x / cell).cast("long").alias("cell_x"),
-        F.floor(y / cell).cast("long").alias("cell_y"),
-    )
-    candidates = located.join(cells, ["cell_x", "cell_y"]).join(shapes, ["feature_index", "part"])
-    hits = candidates.where(
-        strictly_inside(F.col("outer"), F.col("holes"), F.col("feature_rings"), F.col("__x"), F.col("__y"))
-    )
-    best = hits.groupBy(*keys).agg(
-        F.min_by(F.struct("location_id", "zone", "borough"), F.col("feature_index")).alias("z")
-    )
-    uid, uzone, uborough = UNKNOWN_ZONE
-    return points.select(*keys).join(best, keys, "left").select(
-        *keys,
-        F.coalesce(F.col("z.location_id"), F.lit(uid)).cast("int").alias("location_id"),
-        F.coalesce(F.col("z.zone"), F.lit(uzone)).alias("zone"),
-        F.coalesce(F.col("z.borough"), F.lit(uborough)).alias("borough"),
-    )
+    best = _candidates(points, lon, lat, zone_shapes, cell).groupBy(*keys).agg(_first_containing().alias("z"))
+    return best.select(*keys, *_zone_or_unknown("z", ""))
 
 
 def locate_zones(requests: DataFrame, zone_shapes: DataFrame, cell: float = DEFAULT_CELL_DEGREES) -> DataFrame:
-    """Pickup and dropoff zones of each distinct request."""
-    distinct = requests.dropDuplicates(["request_id"])
+    """Pickup and dropoff zones of each distinct request, in a single grouped pass.
+
+    Copies of a request are identical, so grouping by request id both removes
+    them and picks each role's zone; no separate de-duplication or pivot
+    shuffle is needed.
+    """
     roles = F.array(
         F.struct(F.lit("pu").alias("role"), F.col("pickup_lon").alias("lon"), F.col("pickup_lat").alias("lat")),
         F.struct(F.lit("do").alias("role"), F.col("dropoff_lon").alias("lon"), F.col("dropoff_lat").alias("lat")),
     )
-    points = distinct.select("request_id", F.inline(roles))
-    zones = locate_points(points, ["request_id", "role"], "lon", "lat", zone_shapes, cell)
-    z = F.struct("location_id", "zone", "borough")
-    wide = zones.groupBy("request_id").agg(
-        F.max(F.when(F.col("role") == "pu", z)).alias("pu"), F.max(F.when(F.col("role") == "do", z)).alias("do")
-    )
-    return wide.select(
-        "request_id",
-        F.col("pu.location_id").alias("pu_location_id"),
-        F.col("pu.zone").alias("pu_zone"),
-        F.col("pu.borough").alias("pu_borough"),
-        F.col("do.location_id").alias("do_location_id"),
-        F.col("do.zone").alias("do_zone"),
-        F.col("do.borough").alias("do_borough"),
+    points = requests.select("request_id", F.inline(roles))
+    best = _candidates(points, "lon", "lat", zone_shapes, cell).groupBy("request_id").agg(
+        _first_containing(F.col("role") == "pu").alias("pu"),
+        _first_containing(F.col("role") == "do").alias("do"),
     )
+    return best.select("request_id", *_zone_or_unknown("pu", "pu_"), *_zone_or_unknown("do", "do_"))
