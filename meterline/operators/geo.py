@@ -172,12 +172,14 @@ def locate_points(
 
 
 def locate_zones(requests: DataFrame, zone_shapes: DataFrame, cell: float = DEFAULT_CELL_DEGREES) -> DataFrame:
-    """Pickup and dropoff zones of each distinct request, in a single grouped pass.
+    """Pickup and dropoff zones of each distinct request (one copy per id, see ``distinct_requests``).
 
-    Copies of a request are identical, so grouping by request id both removes
-    them and picks each role's zone; no separate de-duplication or pivot
-    shuffle is needed.
+    After the copy is chosen, one grouped pass per request picks both roles'
+    zones, so no join back or pivot shuffle is needed.
     """
+    from meterline.operators.features import distinct_requests
+
+    requests = distinct_requests(requests)
     roles = F.array(
         F.struct(F.lit("pu").alias("role"), F.col("pickup_lon").alias("lon"), F.col("pickup_lat").alias("lat")),
         F.struct(F.lit("do").alias("role"), F.col("dropoff_lon").alias("lon"), F.col("dropoff_lat").alias("lat")),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterline.functions.timecols import minutes_between
+from meterline.operators.features import distinct_requests
 from meterline.operators.quantiles import exact_group_medians
 
 METRES_PER_MILE = 1609.34
@@ -72,7 +73,7 @@ def estimate_routes(requests: DataFrame, routes: DataFrame, zones: DataFrame, hi
 
     ``zones`` is the output of ``locate_zones``; ``history`` of ``zone_pair_history``.
     """
-    distinct = requests.dropDuplicates(["request_id"]).select(
+    distinct = distinct_requests(requests).select(
         "request_id", "manual_mode", "manual_distance", "manual_duration"
     )
     pairs = history.select(

@@ -77,7 +77,7 @@ def quote_requests(
     ``zones`` comes from ``locate_zones`` and ``routes`` from ``estimate_routes``.
     Every request is validated; only valid ones keep a prediction.
     """
-    distinct = requests.dropDuplicates(["request_id"])
+    distinct = features.distinct_requests(requests)
     checked = features.validate_fare_requests(distinct).select("request_id", "hour", "day", "errors")
     frame = (
         distinct.select("request_id", "passenger_count", "RatecodeID", "VendorID")

@@ -3,6 +3,7 @@ import math
 import pytest
 
 from compare import assert_same_rows
+from meterline.operators.features import distinct_requests
 from meterline.plans import modeling, quoting
 
 SQL_JOBS = [
@@ -70,7 +71,7 @@ def test_locate_zones_matches_brute_force(spark, sf001):
         parts = [coords] if s.geometry_type == "Polygon" else coords
         features.append((s.feature_index, int(float(s.locationid)), s.zone, s.borough, parts))
     got = {r.request_id: r for r in quoting.locate_zones(spark, sf001).collect()}
-    requests = spark.read.parquet(f"{sf001}/fare_requests.parquet").dropDuplicates(["request_id"]).collect()
+    requests = distinct_requests(spark.read.parquet(f"{sf001}/fare_requests.parquet")).collect()
     assert len(got) == len(requests)
     for q in requests:
         r = got[q.request_id]
