@@ -21,8 +21,8 @@ def route_features(responses: DataFrame) -> DataFrame:
     """Per request: the latest reply's code, and miles and minutes of its first route.
 
     A body counts only when it is valid JSON (a truncated body is rejected as
-    a whole, not read in part). The latest reply per request is chosen with
-    ``max_by`` in a grouped aggregate, which merges partial results, so a
+    a whole, not read in part). The latest reply per request is chosen with a
+    grouped ``max`` over a struct, which merges partial results, so a
     request with many retries never needs one task to hold all of them.
     """
     body = F.try_parse_json(F.col("body"))
@@ -38,8 +38,11 @@ def route_features(responses: DataFrame) -> DataFrame:
         F.when(usable, distance / F.lit(METRES_PER_MILE)).alias("miles"),
         F.when(usable, duration / F.lit(60.0)).alias("minutes"),
     ).withColumn("has_values", (F.col("miles").isNotNull() & F.col("minutes").isNotNull()).cast("int"))
+    # The whole reply is the ordering key after (fetched_at, has_values), so
+    # even two replies with the same arrival time resolve the same way on
+    # every run.
     latest = replies.groupBy("request_id").agg(
-        F.max_by(F.struct("code", "miles", "minutes"), F.struct("fetched_at", "has_values")).alias("r")
+        F.max(F.struct("fetched_at", "has_values", "code", "miles", "minutes")).alias("r")
     )
     return latest.select("request_id", "r.code", "r.miles", "r.minutes")
 
