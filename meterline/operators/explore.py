@@ -247,16 +247,33 @@ def zone_hour_demand(fact: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-# Average speed above which a trip's distance and times cannot both be right.
+# Bounds beyond which a taxi trip's distance or meter times cannot be right.
 MAX_PLAUSIBLE_MPH = 80.0
+MAX_PLAUSIBLE_MINUTES = 24 * 60.0
+MAX_PLAUSIBLE_MILES = 500.0
 
 
-def speed_outliers(fact: DataFrame, max_mph: float = MAX_PLAUSIBLE_MPH) -> DataFrame:
-    """Warehouse trips whose implied average speed is above ``max_mph`` (a map-only filter)."""
+def implausible_trips(
+    fact: DataFrame,
+    max_mph: float = MAX_PLAUSIBLE_MPH,
+    max_minutes: float = MAX_PLAUSIBLE_MINUTES,
+    max_miles: float = MAX_PLAUSIBLE_MILES,
+) -> DataFrame:
+    """Warehouse trips with an implausible speed, duration or distance, naming each reason.
+
+    A map-only filter over the fact: no shuffle, whatever its size.
+    """
     minutes = F.timestamp_diff("MICROSECOND", F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")) / F.lit(
         60_000_000.0
     )
     mph = F.col("trip_distance") / (minutes / F.lit(60.0))
-    return fact.select(
+    framed = fact.select(
         "id", "PULocationID", "DOLocationID", "trip_distance", minutes.alias("minutes"), mph.alias("mph")
-    ).where(F.col("mph") > max_mph)
+    )
+    checks = [
+        ("speed_over_limit", F.col("mph") > max_mph),
+        ("longer_than_a_day", F.col("minutes") > max_minutes),
+        ("distance_over_limit", F.col("trip_distance") > max_miles),
+    ]
+    reasons = F.filter(F.array(*[F.when(c, F.lit(n)) for n, c in checks]), lambda x: x.isNotNull())
+    return framed.withColumn("reasons", reasons).where(F.size("reasons") > 0)

@@ -355,8 +355,8 @@ def zone_hour_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     return explore.zone_hour_demand(catalog.fact(spark, tables_dir), catalog.zones_with_borough(spark, tables_dir))
 
 
-def speed_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return explore.speed_outliers(catalog.fact(spark, tables_dir))
+def implausible_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return explore.implausible_trips(catalog.fact(spark, tables_dir))
 
 
 ZONE_HOUR_DEMAND_SQL = _SQL + """
@@ -370,14 +370,19 @@ SELECT c.location_id, z.zone_name, z.borough_name, c.hour, c.trips, c.revenue, c
 FROM cells c JOIN zones z ON c.location_id = z.location_id
 """
 
-SPEED_OUTLIERS_SQL = _SQL + """
+IMPLAUSIBLE_TRIPS_SQL = _SQL + """
 , timed AS (
   SELECT PULocationID, DOLocationID, trip_distance,
          (epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime)) / 60e6 AS minutes
   FROM fact
+), flagged AS (
+  SELECT *, trip_distance / (minutes / 60) AS mph,
+         list_filter([CASE WHEN trip_distance / (minutes / 60) > 80 THEN 'speed_over_limit' END,
+                      CASE WHEN minutes > 1440 THEN 'longer_than_a_day' END,
+                      CASE WHEN trip_distance > 500 THEN 'distance_over_limit' END], lambda x: x IS NOT NULL) AS reasons
+  FROM timed
 )
-SELECT PULocationID, DOLocationID, trip_distance, minutes, trip_distance / (minutes / 60) AS mph
-FROM timed WHERE trip_distance / (minutes / 60) > 80
+SELECT PULocationID, DOLocationID, trip_distance, minutes, mph, reasons FROM flagged WHERE len(reasons) > 0
 """
 
 

@@ -1,7 +1,10 @@
+import os
+
 import pytest
 
 from meterline.plans import dashboard
 from compare import assert_same_rows
+from conftest import data_root
 
 REPORTS = [
     "kpi_summary",
@@ -32,9 +35,10 @@ REPORTS = [
 ]
 
 
-def test_speed_outliers_match_reference_sql(spark, sf001):
-    df = dashboard.speed_outliers(spark, sf001).drop("id")
-    assert_same_rows(df, dashboard.SPEED_OUTLIERS_SQL, sf001)
+def test_implausible_trips_match_reference_sql(spark, sf001):
+    for tables in (sf001, os.path.join(data_root(), "sf0.1")):
+        df = dashboard.implausible_trips(spark, tables).drop("id")
+        assert_same_rows(df, dashboard.IMPLAUSIBLE_TRIPS_SQL, tables)
 
 
 @pytest.mark.parametrize("name", REPORTS)
