@@ -108,8 +108,16 @@ def revenue_by_weekday(fact: DataFrame) -> DataFrame:
     )
 
 
+def zone_partials(fact: DataFrame) -> DataFrame:
+    """(role, location_id) partial sums, both roles from one scan of the fact.
+
+    At most two roles x zones rows; borough figures, zone figures and map
+    values all derive from it, so a refresh can scan the fact once for all.
+    """
+    return _by_zone_and_role(fact)
+
+
 def _by_zone_and_role(fact: DataFrame) -> DataFrame:
-    """(role, location_id) partial sums, both roles from one scan of the fact."""
     roles = F.array(
         *[F.struct(F.lit(r).alias("role"), F.col(c).alias("location_id")) for r, c in ROLES.items()]
     )
@@ -122,7 +130,10 @@ def _by_zone_and_role(fact: DataFrame) -> DataFrame:
 
 def borough_metrics(fact: DataFrame, zones: DataFrame) -> DataFrame:
     """Volume and the five metrics per (role, borough); ``zones`` from location_with_borough."""
-    per_zone = _by_zone_and_role(fact)
+    return borough_metrics_from_partials(_by_zone_and_role(fact), zones)
+
+
+def borough_metrics_from_partials(per_zone: DataFrame, zones: DataFrame) -> DataFrame:
     joined = per_zone.join(zones.select("location_id", "borough_name"), "location_id", "inner")
     merged = joined.groupBy("role", "borough_name").agg(*_merge_partials())
     return merged.select(
@@ -132,7 +143,10 @@ def borough_metrics(fact: DataFrame, zones: DataFrame) -> DataFrame:
 
 def zone_metrics(fact: DataFrame, zones: DataFrame) -> DataFrame:
     """Per (role, zone): trips, revenue, mean tip and the five metrics, with zone labels."""
-    per_zone = _by_zone_and_role(fact)
+    return zone_metrics_from_partials(_by_zone_and_role(fact), zones)
+
+
+def zone_metrics_from_partials(per_zone: DataFrame, zones: DataFrame) -> DataFrame:
     labels = zones.select("location_id", "zone_name", "borough_name", "borough_id")
     joined = per_zone.join(labels, "location_id", "inner")
     five = _five_metrics()

@@ -119,30 +119,37 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Each result is written as its own Parquet table under
     ``<work>/dashboard/<warehouse version>/<name>``, replacing any earlier
-    copy. Returns one row per stored result with its row count.
+    copy. The per-(role, zone) partial sums are computed once and stored
+    first; borough figures, zone figures and map values are derived from
+    that small table instead of scanning the fact three more times. Returns
+    one row per stored result with its row count.
     """
     wh = catalog.warehouse(spark, tables_dir)
     target = work_dir(spark, "dashboard", wh.location.rsplit("/", 1)[-1])
+    zones = catalog.zones_with_borough(spark, tables_dir)
+    reports.zone_partials(wh.fact).write.mode("overwrite").parquet(f"{target}/_zone_partials")
+    per_zone = spark.read.parquet(f"{target}/_zone_partials")
+    zone_figures = reports.zone_metrics_from_partials(per_zone, zones)
     results = {
-        "kpi_summary": kpi_summary,
-        "trips_by_hour": trips_by_hour,
-        "revenue_by_hour": revenue_by_hour,
-        "revenue_per_minute_by_hour": revenue_per_minute_by_hour,
-        "revenue_by_weekday": revenue_by_weekday,
-        "borough_metrics": borough_metrics,
-        "zone_metrics": zone_metrics,
-        "zone_map_values": zone_map_values,
-        "metric_by_rate_code": metric_by_rate_code,
-        "metric_by_vendor": metric_by_vendor,
-        "metric_by_payment": metric_by_payment,
-        "measure_correlation": measure_correlation,
-        "net_revenue": net_revenue,
+        "kpi_summary": reports.kpi_summary(wh.fact),
+        "trips_by_hour": reports.trips_by_hour(wh.fact),
+        "revenue_by_hour": reports.revenue_by_hour(wh.fact),
+        "revenue_per_minute_by_hour": reports.revenue_per_minute_by_hour(wh.fact),
+        "revenue_by_weekday": reports.revenue_by_weekday(wh.fact),
+        "borough_metrics": reports.borough_metrics_from_partials(per_zone, zones),
+        "zone_metrics": zone_figures,
+        "zone_map_values": reports.zone_map_values(zone_figures),
+        "metric_by_rate_code": reports.metric_by_rate_code(wh.fact),
+        "metric_by_vendor": reports.metric_by_vendor(wh.fact),
+        "metric_by_payment": reports.metric_by_payment(wh.fact),
+        "measure_correlation": reports.measure_correlation(wh.fact),
+        "net_revenue": reports.net_revenue(wh.fact),
     }
     rows = []
-    for name, job in results.items():
+    for name, df in results.items():
         path = f"{target}/{name}"
         written = Observation(name)
-        job(spark, tables_dir).observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+        df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
         rows.append((name, path, written.get["rows"]))
     return spark.createDataFrame(rows, "result string, path string, rows bigint").orderBy(F.col("result"))
 

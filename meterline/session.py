@@ -16,7 +16,7 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 _WORKSPACE_KEY = "spark.meterline.workspace"
 # Version of the layout of stored tables; a change to how they are built
 # raises it, so tables written by an older build are never read as current.
-STORAGE_LAYOUT = "v1"
+STORAGE_LAYOUT = "v2"
 # Private folders of local sessions that name no checkpoint folder, by application.
 _LOCAL_ROOTS: dict[str, str] = {}
 

@@ -45,3 +45,11 @@ def test_implausible_trips_match_reference_sql(spark, sf001):
 def test_report_matches_reference_sql(spark, sf001, name):
     df = getattr(dashboard, name)(spark, sf001)
     assert_same_rows(df, getattr(dashboard, f"{name.upper()}_SQL"), sf001)
+
+
+def test_refresh_stores_the_same_results_as_the_reports(spark, sf001):
+    stored = {r.result: r for r in dashboard.dashboard_refresh(spark, sf001).collect()}
+    assert len(stored) == 13
+    for name in ("borough_metrics", "zone_metrics", "zone_map_values", "kpi_summary"):
+        assert_same_rows(spark.read.parquet(stored[name].path), getattr(dashboard, f"{name.upper()}_SQL"), sf001)
+        assert stored[name].rows == spark.read.parquet(stored[name].path).count()
