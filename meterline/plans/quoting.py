@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,9 +70,7 @@ def validate_fare_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.validate_fare_requests(_requests(spark, tables_dir))
 
 
-def quote_requests(
-    requests: DataFrame, zones: DataFrame, routes: DataFrame, fitted_model
-) -> DataFrame:
+def quote_requests(requests: DataFrame, zones: DataFrame, routes: DataFrame, fitted_model: PipelineModel) -> DataFrame:
     """Validated features and a predicted fare for each distinct request.
 
     ``zones`` comes from ``locate_zones`` and ``routes`` from ``estimate_routes``.
@@ -100,7 +99,7 @@ def quote_requests(
         F.col("trip_distance").cast("double"),
         errors.cast("array<string>").alias("errors"),
     ).withColumn("is_valid", F.size("errors") == 0)
-    scored = model.predict(fitted_model, rows, [c for c in rows.columns])
+    scored = model.predict(fitted_model, rows, rows.columns)
     return scored.select(
         "request_id",
         "PULocationID",
