@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.stats import correlation_matrix
-from meterline.functions.timecols import WEEKDAY_NAMES, weekday_name
+from meterline.functions.timecols import weekday_name
 from meterline.operators.warehouse import (
     PAYMENT_MEMBERS,
     RATECODE_MEMBERS,
@@ -212,10 +212,6 @@ def decoded_trips(fact: DataFrame) -> DataFrame:
     )
 
 
-def weekday_labels() -> list[str]:
-    return list(WEEKDAY_NAMES)
-
-
 def distinct_values(df: DataFrame, column: str) -> DataFrame:
     return df.select(column).distinct()
 

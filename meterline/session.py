@@ -26,7 +26,9 @@ def build_session(master: str = "local[*]", app_name: str = "meterline", **conf:
 
     AQE re-plans joins and coalesces shuffle partitions at run time; the
     session time zone is pinned to UTC although every timestamp is
-    TIMESTAMP_NTZ, so no value ever shifts.
+    TIMESTAMP_NTZ, so no value ever shifts. Further settings are keyword
+    arguments with each dot written as a double underscore, for example
+    ``spark__sql__shuffle__partitions="400"``.
     """
     builder = (
         SparkSession.builder.master(master)
