@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterline.functions.stats import correlation_matrix
-from meterline.functions.timecols import hour_of, minutes_between, weekday_name
+from meterline.functions.timecols import WEEKDAY_NAMES, hour_of, minutes_between, weekday_name
 from meterline.operators.joins import broadcast_if_small
 from meterline.operators.warehouse import dim_payment, dim_ratecode, dim_vendor
 
@@ -103,8 +103,12 @@ def revenue_per_minute_by_hour(fact: DataFrame) -> DataFrame:
 
 
 def revenue_by_weekday(fact: DataFrame) -> DataFrame:
-    return fact.groupBy(weekday_name("tpep_pickup_datetime").alias("day_name")).agg(
-        F.avg("total_amount").alias("total_revenue")
+    """Mean total per pickup weekday, Monday first."""
+    order = F.array_position(F.array(*[F.lit(d) for d in WEEKDAY_NAMES]), F.col("day_name"))
+    return (
+        fact.groupBy(weekday_name("tpep_pickup_datetime").alias("day_name"))
+        .agg(F.avg("total_amount").alias("total_revenue"))
+        .orderBy(order)
     )
 
 
