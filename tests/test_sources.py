@@ -64,3 +64,22 @@ def test_join_helpers(spark, sf001):
     assert flows.agg(F.sum("count")).first()[0] == both.count()
     timed = joins.with_time(fact, catalog.warehouse(spark, sf001).dim_time)
     assert timed.count() == fact.count()
+
+
+def test_code_and_member_joins(spark, sf001):
+    from meterline.operators.warehouse import dim_payment, dim_vendor
+
+    fact = catalog.fact(spark, sf001)
+    labelled = joins.with_code_dimension(fact, dim_payment(spark), "payment_type", "payment_id")
+    assert labelled.count() == fact.where(F.col("payment_type").between(0, 6)).count()
+    per_vendor = fact.groupBy(F.col("VendorID").alias("vendorID")).agg(F.count("*").alias("trips"))
+    members = joins.with_all_members(dim_vendor(spark), per_vendor, "vendorID").collect()
+    assert len(members) == 4
+    assert sum(r.trips or 0 for r in members) == fact.where(F.col("VendorID").isin(1, 2, 6, 7)).count()
+
+
+def test_trip_measures_projection(spark, sf001):
+    fact = catalog.fact(spark, sf001)
+    assert reports.trip_measures(fact).columns == reports.TRIP_MEASURES
+    first = reports.trip_measures(fact, ["id", "total_amount"], limit=5).collect()
+    assert [r.id for r in first] == sorted(r.id for r in fact.select("id").collect())[:5]
