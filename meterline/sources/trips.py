@@ -52,16 +52,37 @@ def conform_to(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(columns)
 
 
+def _parquet_files(spark: SparkSession, path: str) -> list[str]:
+    """The Parquet data files under ``path`` (the path itself when it is a file)."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(jpath).isFile():
+        return [path]
+    found, files = [], fs.listFiles(jpath, True)
+    while files.hasNext():
+        p = files.next().getPath()
+        relative = p.toString()[len(fs.makeQualified(jpath).toString()):]
+        if p.getName().endswith(".parquet") and not any(
+            part.startswith(("_", ".")) for part in relative.split("/") if part
+        ):
+            found.append(p.toString())
+    return sorted(found)
+
+
 def read_trip_months(spark: SparkSession, paths: list[str], schema: T.StructType = RAW_TRIP_SCHEMA) -> DataFrame:
     """All rows of the given trip files or folders, conformed to ``schema``.
 
-    One scan per distinct footer schema, then ``unionByName``; repeated rows
-    stay repeated and no value is altered beyond the type conformance.
+    Folders are expanded to their Parquet files and the files grouped by
+    footer schema, so one folder may hold months of several schema versions.
+    One scan per distinct schema, then ``unionByName``; repeated rows stay
+    repeated and no value is altered beyond the type conformance.
     """
     groups: dict[str, list[str]] = {}
     for path in paths:
-        key = spark.read.parquet(path).schema.json()
-        groups.setdefault(key, []).append(path)
+        for file in _parquet_files(spark, path):
+            key = spark.read.parquet(file).schema.json()
+            groups.setdefault(key, []).append(file)
     parts = [conform_to(spark.read.parquet(*group), schema) for group in groups.values()]
     result = parts[0]
     for part in parts[1:]:

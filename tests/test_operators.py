@@ -222,3 +222,15 @@ def test_selected_metric_views_agree_with_the_full_tables(spark, sf001):
                 assert math.isclose(r.selected_metric, getattr(expected, name), rel_tol=1e-9)
     custom = reports.zone_metric(fact, zones, "dropoff", F.max("fare_amount")).collect()
     assert len(custom) == len([z for z in reports.zone_metrics(fact, zones).collect() if z.role == "dropoff"])
+
+
+def test_one_folder_with_drifted_months_reads_as_one_table(spark, tmp_dir):
+    from meterline.sources.trips import read_trip_months
+
+    old = trips_df(spark, [trip(), trip(tip_amount=1.0)])
+    old.coalesce(1).write.parquet(f"{tmp_dir}/landing/taxi_trips_2025-07")
+    new = old.withColumn("passenger_count", F.lit(3.0)).withColumnRenamed("Airport_fee", "airport_fee")
+    new.coalesce(1).write.parquet(f"{tmp_dir}/landing/taxi_trips_2025-11")
+    got = read_trip_months(spark, [f"{tmp_dir}/landing"])
+    assert got.count() == 4
+    assert sorted(r.passenger_count for r in got.collect()) == [1, 1, 3, 3]
