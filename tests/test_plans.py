@@ -40,3 +40,24 @@ def test_reports_never_broadcast_the_fact_or_run_python(spark, sf001):
 def test_report_reads_only_the_columns_it_needs(spark, sf001):
     plan = _plan(dashboard.trips_by_hour(spark, sf001))
     assert "ReadSchema: struct<tpep_pickup_datetime:timestamp_ntz>" in plan
+
+
+def test_exact_medians_range_partition_instead_of_gathering_groups(spark, sf001):
+    from meterline.operators.routing import zone_pair_history
+
+    df = zone_pair_history(catalog.fact(spark, sf001))
+    df.collect()
+    plan = _plan(df)
+    assert "rangepartitioning" in plan
+    assert "percentile" not in plan.lower()
+
+
+def test_fact_build_merges_copies_before_its_only_shuffle(spark, sf001):
+    from meterline.operators.warehouse import build_fact
+
+    df = build_fact(cleaning.clean_trips(catalog.raw_trips(spark, sf001)))
+    df.write.format("noop").mode("overwrite").save()
+    plan = _plan(df)
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "partial_first" in plan or "HashAggregate(keys=[" in plan
+    assert "BroadcastExchange" not in plan
