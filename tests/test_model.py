@@ -79,3 +79,12 @@ def test_grid_search_mechanics_on_a_small_grid(spark, sf0001):
         assert all(r.test_rmse is None for r in mine if not r.is_best)
     g1 = sorted((r.rounds, r.learning_rate, r.max_depth, r.folds) for r in rows if r.grid == 1)
     assert g1 == [(2, 0.1, 2, 2), (2, 0.3, 2, 2), (4, 0.1, 2, 2), (4, 0.3, 2, 2)]
+
+
+def test_split_shares_are_within_one_point(spark, sf001):
+    splits = modeling.split_trips(spark, sf001)
+    counts = {r.split: r["count"] for r in splits.groupBy("split").count().collect()}
+    total = sum(counts.values())
+    assert total >= 10_000
+    for name, share in (("train", 0.72), ("validation", 0.08), ("test", 0.20)):
+        assert abs(counts[name] / total - share) <= 0.01, (name, counts[name] / total)
