@@ -210,3 +210,73 @@ FROM zone_shapes
 WHERE geometry_type IS NULL OR coordinates IS NULL OR geometry_type NOT IN ('Polygon', 'MultiPolygon')
    OR NOT json_valid(coordinates)
 """
+
+# Point-in-polygon by the crossing-number rule over every ring edge, with the
+# on-edge test; one copy per request id (latest requested_at, ties by the other
+# fields); the lowest feature index strictly containing a point wins.
+LOCATE_ZONES_SQL = """
+WITH f AS (
+  SELECT feature_index, CAST(trunc(TRY_CAST(trim(locationid) AS DOUBLE)) AS INTEGER) AS location_id, zone, borough,
+         geometry_type, coordinates
+  FROM zone_shapes
+  WHERE geometry_type IN ('Polygon', 'MultiPolygon') AND coordinates IS NOT NULL AND json_valid(coordinates)
+), parts AS (
+  SELECT feature_index, location_id, zone, borough, 0 AS part, CAST(coordinates AS JSON) AS p
+  FROM f WHERE geometry_type = 'Polygon'
+  UNION ALL
+  SELECT feature_index, location_id, zone, borough, CAST(e.key AS INTEGER), e.value
+  FROM f, json_each(f.coordinates) e WHERE geometry_type = 'MultiPolygon'
+), rings AS (
+  SELECT feature_index, location_id, zone, borough, part, CAST(r.key AS INTEGER) AS ring,
+         CAST(r.value AS DOUBLE[][]) AS pts
+  FROM parts, json_each(parts.p) r
+), good AS (
+  SELECT * FROM rings WHERE len(pts) >= 3
+), edges AS (
+  SELECT feature_index, location_id, zone, borough, part, ring,
+         pts[i][1] AS x1, pts[i][2] AS y1, pts[(i % len(pts)) + 1][1] AS x2, pts[(i % len(pts)) + 1][2] AS y2
+  FROM good, LATERAL (SELECT unnest(range(1, len(pts) + 1)) AS i)
+), req AS (
+  SELECT * FROM fare_requests
+  QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY requested_at DESC NULLS LAST,
+    pickup_time DESC NULLS LAST, pickup_lon DESC NULLS LAST, pickup_lat DESC NULLS LAST,
+    dropoff_lon DESC NULLS LAST, dropoff_lat DESC NULLS LAST, passenger_count DESC NULLS LAST,
+    RatecodeID DESC NULLS LAST, VendorID DESC NULLS LAST, manual_mode DESC NULLS LAST,
+    manual_distance DESC NULLS LAST, manual_duration DESC NULLS LAST) = 1
+), pts AS (
+  SELECT request_id, 'pu' AS role, pickup_lon AS x, pickup_lat AS y FROM req
+  UNION ALL
+  SELECT request_id, 'do', dropoff_lon, dropoff_lat FROM req
+), usable AS (
+  SELECT * FROM pts WHERE x IS NOT NULL AND y IS NOT NULL AND isfinite(x) AND isfinite(y)
+), per_ring AS (
+  SELECT p.request_id, p.role, e.feature_index, e.location_id, e.zone, e.borough, e.part, e.ring,
+         sum(CASE WHEN (e.y1 > p.y) <> (e.y2 > p.y)
+                   AND p.x < (e.x2 - e.x1) * (p.y - e.y1) / (e.y2 - e.y1) + e.x1 THEN 1 ELSE 0 END) % 2 = 1 AS inside,
+         bool_or((e.x2 - e.x1) * (p.y - e.y1) - (e.y2 - e.y1) * (p.x - e.x1) = 0
+                 AND p.x BETWEEN least(e.x1, e.x2) AND greatest(e.x1, e.x2)
+                 AND p.y BETWEEN least(e.y1, e.y2) AND greatest(e.y1, e.y2)) AS on_edge
+  FROM usable p CROSS JOIN edges e
+  GROUP BY ALL
+), per_part AS (
+  SELECT request_id, role, feature_index, location_id, zone, borough, part,
+         bool_or(ring = 0 AND inside) AND NOT bool_or(ring > 0 AND inside) AS in_part,
+         bool_or(on_edge) AS on_edge
+  FROM per_ring GROUP BY ALL
+), per_feature AS (
+  SELECT request_id, role, feature_index, location_id, zone, borough
+  FROM per_part GROUP BY ALL HAVING bool_or(in_part) AND NOT bool_or(on_edge)
+), best AS (
+  SELECT request_id, role, arg_min(location_id, feature_index) AS location_id, arg_min(zone, feature_index) AS zone,
+         arg_min(borough, feature_index) AS borough
+  FROM per_feature GROUP BY ALL
+), ids AS (SELECT DISTINCT request_id FROM fare_requests)
+SELECT i.request_id,
+       coalesce(pu.location_id, 264) AS pu_location_id, coalesce(pu.zone, 'Unknown') AS pu_zone,
+       coalesce(pu.borough, 'Unknown') AS pu_borough,
+       coalesce(d.location_id, 264) AS do_location_id, coalesce(d.zone, 'Unknown') AS do_zone,
+       coalesce(d.borough, 'Unknown') AS do_borough
+FROM ids i
+LEFT JOIN best pu ON pu.request_id = i.request_id AND pu.role = 'pu'
+LEFT JOIN best d ON d.request_id = i.request_id AND d.role = 'do'
+"""

@@ -12,6 +12,7 @@ SQL_JOBS = [
     (quoting, "zone_pair_history"),
     (quoting, "zone_polygons"),
     (quoting, "zone_shape_problems"),
+    (quoting, "locate_zones"),
     (modeling, "fare_features"),
 ]
 
