@@ -280,3 +280,40 @@ FROM ids i
 LEFT JOIN best pu ON pu.request_id = i.request_id AND pu.role = 'pu'
 LEFT JOIN best d ON d.request_id = i.request_id AND d.role = 'do'
 """
+
+# Manual values, else the latest usable router reply, else the zone pair's medians.
+ESTIMATE_ROUTES_SQL = _SQL + f"""
+, located AS ({LOCATE_ZONES_SQL}
+), routed AS ({ROUTE_FEATURES_SQL}
+), history AS (
+  SELECT PULocationID, DOLocationID, median(trip_distance) AS median_distance, median(minutes) AS median_minutes
+  FROM (SELECT PULocationID, DOLocationID, trip_distance,
+               (epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime)) / 60e6 AS minutes FROM fact)
+  GROUP BY 1, 2
+), one_copy AS (
+  SELECT * FROM fare_requests
+  QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY requested_at DESC NULLS LAST,
+    pickup_time DESC NULLS LAST, pickup_lon DESC NULLS LAST, pickup_lat DESC NULLS LAST,
+    dropoff_lon DESC NULLS LAST, dropoff_lat DESC NULLS LAST, passenger_count DESC NULLS LAST,
+    RatecodeID DESC NULLS LAST, VendorID DESC NULLS LAST, manual_mode DESC NULLS LAST,
+    manual_distance DESC NULLS LAST, manual_duration DESC NULLS LAST) = 1
+), flagged AS (
+  SELECT q.request_id, q.manual_distance, q.manual_duration, r.miles, r.minutes, h.median_distance, h.median_minutes,
+         coalesce(q.manual_mode, false)
+           AND q.manual_distance IS NOT NULL AND isfinite(q.manual_distance) AND q.manual_distance >= 0
+           AND q.manual_duration IS NOT NULL AND isfinite(q.manual_duration) AND q.manual_duration >= 0 AS manual,
+         r.miles IS NOT NULL AND r.minutes IS NOT NULL AS has_route,
+         h.median_distance IS NOT NULL AND h.median_minutes IS NOT NULL AS known
+  FROM one_copy q
+  LEFT JOIN routed r ON r.request_id = q.request_id
+  LEFT JOIN located l ON l.request_id = q.request_id
+  LEFT JOIN history h ON h.PULocationID = l.pu_location_id AND h.DOLocationID = l.do_location_id
+)
+SELECT request_id,
+       CASE WHEN manual THEN manual_distance WHEN has_route THEN miles WHEN known THEN median_distance END
+         AS trip_distance,
+       CASE WHEN manual THEN manual_duration WHEN has_route THEN minutes WHEN known THEN median_minutes END
+         AS duration,
+       CASE WHEN manual THEN 'manual' WHEN has_route THEN 'route' WHEN known THEN 'history' END AS source
+FROM flagged
+"""

@@ -13,6 +13,7 @@ SQL_JOBS = [
     (quoting, "zone_polygons"),
     (quoting, "zone_shape_problems"),
     (quoting, "locate_zones"),
+    (quoting, "estimate_routes"),
     (modeling, "fare_features"),
 ]
 
