@@ -1,9 +1,9 @@
 """Where the input tables live and how the warehouse built from them is kept.
 
 Input tables are Parquet datasets named ``<name>.parquet`` under one folder.
-The warehouse (fact and calendar) is built from the raw trip files once per
-input version: it is written under the shared work folder, keyed by a
-fingerprint of the input files, and every report reads the stored tables
+The warehouse (fact and calendar) is built from the raw trip files once and
+again when a file changes: it is written under the shared work folder, in a
+place named after the input paths, and every report reads the stored tables
 instead of repeating the de-duplication shuffle.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterline.operators.cleaning import clean_trips
 from meterline.operators.warehouse import build_dim_time, build_fact, dim_location_rows, location_with_borough
-from meterline.session import input_fingerprint, is_complete_table, work_dir
+from meterline.session import dataset_name, input_fingerprint, path_exists, work_dir
 from meterline.sources.trips import read_trip_months
 
 TRIP_TABLES = ("trip_records", "trip_records_v2")
@@ -54,31 +54,51 @@ def zones_with_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
 class Warehouse:
     fact: DataFrame
     dim_time: DataFrame
-    location: str
+    version: str
 
 
-def write_warehouse(spark: SparkSession, paths: list[str], target: str) -> Warehouse:
-    """Build the fact and calendar from raw trip files and replace them at ``target``.
+def _builds(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """Finished builds as (number, input version), oldest first. The last one is current."""
+    if not path_exists(spark, f"{root}/builds"):
+        return []
+    return sorted((r.number, r.version) for r in spark.read.parquet(f"{root}/builds").collect())
 
-    The fact is written first and the calendar is derived from the written
-    fact, so the two always agree; any error stops the job.
+
+def _stored(spark: SparkSession, root: str, number: int, version: str) -> Warehouse:
+    place = f"{root}/{number % 2}"
+    return Warehouse(spark.read.parquet(f"{place}/fact_trips"), spark.read.parquet(f"{place}/dim_time"), version)
+
+
+def write_warehouse(spark: SparkSession, paths: list[str], root: str) -> Warehouse:
+    """Build the fact and calendar from raw trip files and replace those at ``root``.
+
+    Builds take turns between two places, and a build becomes current only
+    when it is complete, so readers never see a half-written one and at most
+    one older copy stays. The calendar is derived from the written fact, so the
+    two always agree; any error stops the job.
     """
+    version = input_fingerprint(spark, paths)
+    builds = _builds(spark, root)
+    number = builds[-1][0] + 1 if builds else 0
+    place = f"{root}/{number % 2}"
     fact = build_fact(clean_trips(read_trip_months(spark, paths)))
-    fact.write.mode("overwrite").parquet(f"{target}/fact_trips")
-    stored_fact = spark.read.parquet(f"{target}/fact_trips")
-    build_dim_time(stored_fact).write.mode("overwrite").parquet(f"{target}/dim_time")
-    return Warehouse(stored_fact, spark.read.parquet(f"{target}/dim_time"), target)
+    fact.write.mode("overwrite").parquet(f"{place}/fact_trips")
+    build_dim_time(spark.read.parquet(f"{place}/fact_trips")).write.mode("overwrite").parquet(f"{place}/dim_time")
+    spark.createDataFrame([(number, version)], "number int, version string").coalesce(1).write.mode("append").parquet(f"{root}/builds")
+    return _stored(spark, root, number, version)
+
+
+def warehouse_root(spark: SparkSession, tables_dir: str) -> str:
+    return work_dir(spark, "warehouse", dataset_name(spark, trip_paths(tables_dir)))
 
 
 def warehouse(spark: SparkSession, tables_dir: str) -> Warehouse:
-    """The stored warehouse for these input files, building it if needed."""
-    paths = trip_paths(tables_dir)
-    target = work_dir(spark, "warehouse", input_fingerprint(spark, paths))
-    if is_complete_table(spark, f"{target}/fact_trips") and is_complete_table(spark, f"{target}/dim_time"):
-        return Warehouse(
-            spark.read.parquet(f"{target}/fact_trips"), spark.read.parquet(f"{target}/dim_time"), target
-        )
-    return write_warehouse(spark, paths, target)
+    """The current warehouse of these input tables, built anew if a file has changed since."""
+    root = warehouse_root(spark, tables_dir)
+    builds = _builds(spark, root)
+    if builds and builds[-1][1] == input_fingerprint(spark, trip_paths(tables_dir)):
+        return _stored(spark, root, *builds[-1])
+    return write_warehouse(spark, trip_paths(tables_dir), root)
 
 
 def fact(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,7 +134,7 @@ def not_nan_sql(c: str) -> str:
 
 
 def _v2_whole(c: str) -> str:
-    return f"CASE WHEN isfinite({c}) AND {c} = trunc({c}) AND abs({c}) < 9.2e18 THEN CAST({c} AS BIGINT) END"
+    return f"CASE WHEN isfinite({c}) AND {c} = trunc({c}) AND {c} >= -9223372036854775808 AND {c} < 9223372036854775808 THEN CAST({c} AS BIGINT) END"
 
 
 # Reference SQL (DuckDB dialect, tables registered as views under their names)

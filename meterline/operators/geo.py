@@ -31,8 +31,18 @@ def _parsed_parts():
     )
 
 
+def _ring_ok(r):
+    """At least three points with both coordinates; false for a missing ring."""
+    points = F.forall(r, lambda p: (F.size(p) >= 2) & F.get(p, F.lit(0)).isNotNull() & F.get(p, F.lit(1)).isNotNull())
+    return F.coalesce((F.size(r) >= 3) & points, F.lit(False))
+
+
+def _any_usable_part():
+    return F.coalesce(F.exists(_parsed_parts(), lambda rings: _ring_ok(F.get(rings, F.lit(0)))), F.lit(False))
+
+
 def shape_parts(zone_shapes: DataFrame) -> DataFrame:
-    """One row per (feature, part) with its rings, for features whose geometry parses."""
+    """One row per (feature, part) with its rings, for parts with a usable outer ring, which comes first."""
     parsed = zone_shapes.select(
         F.col("feature_index").cast("int").alias("feature_index"),
         F.trim(F.col("locationid")).try_cast("double").try_cast("int").alias("location_id"),
@@ -42,7 +52,7 @@ def shape_parts(zone_shapes: DataFrame) -> DataFrame:
     ).where(F.col("parts").isNotNull())
     return parsed.select(
         "feature_index", "location_id", "zone", "borough", F.posexplode("parts").alias("part", "rings")
-    ).where(F.col("rings").isNotNull())
+    ).where(_ring_ok(F.get("rings", F.lit(0))))
 
 
 def zone_polygons(zone_shapes: DataFrame) -> DataFrame:
@@ -66,24 +76,21 @@ def zone_shape_problems(zone_shapes: DataFrame) -> DataFrame:
     problem = (
         F.when(kind.isNull() | F.col("coordinates").isNull(), F.lit("missing geometry"))
         .when(~kind.isin("Polygon", "MultiPolygon"), F.lit("unsupported geometry type"))
-        .when(_parsed_parts().isNull(), F.lit("malformed coordinates"))
+        .when(~_any_usable_part(), F.lit("malformed coordinates"))
     )
     return zone_shapes.select("feature_index", "locationid", "zone", problem.alias("problem")).where(
         F.col("problem").isNotNull()
     )
 
 
-def _ring_ok(r):
-    return (F.size(r) >= 3) & F.forall(r, lambda p: (F.size(p) >= 2) & p[0].isNotNull() & p[1].isNotNull())
-
-
 def zone_part_table(zone_shapes: DataFrame) -> DataFrame:
     """Per (feature, part): outer ring, holes, all rings of the feature, bounding box."""
-    parts = shape_parts(zone_shapes).withColumn("rings", F.filter("rings", _ring_ok)).where(F.size("rings") > 0)
+    # The outer ring is known to be usable, so it stays first and no hole takes its place.
+    parts = shape_parts(zone_shapes).withColumn("rings", F.filter("rings", _ring_ok))
     all_rings = parts.groupBy("feature_index").agg(F.flatten(F.collect_list("rings")).alias("feature_rings"))
-    outer = F.col("rings")[0]
-    lons = F.transform(outer, lambda p: p[0])
-    lats = F.transform(outer, lambda p: p[1])
+    outer = F.get("rings", F.lit(0))
+    lons = F.transform(outer, lambda p: F.get(p, F.lit(0)))
+    lats = F.transform(outer, lambda p: F.get(p, F.lit(1)))
     return parts.join(all_rings, "feature_index").select(
         "feature_index",
         "location_id",
@@ -91,7 +98,7 @@ def zone_part_table(zone_shapes: DataFrame) -> DataFrame:
         "borough",
         "part",
         outer.alias("outer"),
-        F.slice("rings", 2, 1_000_000).alias("holes"),
+        F.slice("rings", F.lit(2), F.size("rings")).alias("holes"),
         "feature_rings",
         F.array_min(lons).alias("min_lon"),
         F.array_max(lons).alias("max_lon"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from meterline import catalog
 from meterline.operators import explore, reports
 from meterline.operators.features import fare_features as build_fare_features
-from meterline.session import work_dir
+from meterline.session import dataset_name, work_dir
 
 
 def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,14 +118,14 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Recompute every dashboard result and store it where the dashboard reads it.
 
     Each result is written as its own Parquet table under
-    ``<work>/dashboard/<warehouse version>/<name>``, replacing any earlier
+    ``<work>/dashboard/<dataset>/<name>``, replacing any earlier
     copy. The per-(role, zone) partial sums are computed once and stored
     first; borough figures, zone figures and map values are derived from
     that small table instead of scanning the fact three more times. Returns
     one row per stored result with its row count.
     """
     wh = catalog.warehouse(spark, tables_dir)
-    target = work_dir(spark, "dashboard", wh.location.rsplit("/", 1)[-1])
+    target = work_dir(spark, "dashboard", dataset_name(spark, catalog.trip_paths(tables_dir)))
     zones = catalog.zones_with_borough(spark, tables_dir)
     reports.zone_partials(wh.fact).write.mode("overwrite").parquet(f"{target}/_zone_partials")
     per_zone = spark.read.parquet(f"{target}/_zone_partials")

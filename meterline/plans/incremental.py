@@ -33,7 +33,7 @@ from meterline import catalog
 from meterline.operators.cleaning import clean_trips
 from meterline.operators.warehouse import FACT_COLUMNS, build_dim_time, build_fact
 from meterline.schemas import FACT_SCHEMA, SOURCE_FILE
-from meterline.session import input_fingerprint, path_exists, work_dir
+from meterline.session import dataset_name, path_exists, work_dir
 from meterline.sources.trips import read_trip_months
 
 log = logging.getLogger("meterline")
@@ -124,7 +124,7 @@ def incremental_month_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Rerunning adds nothing; files arriving later are picked up by the next run.
     """
-    state = work_dir(spark, "incremental", input_fingerprint(spark, catalog.trip_paths(tables_dir)))
+    state = work_dir(spark, "incremental", dataset_name(spark, catalog.trip_paths(tables_dir)))
     load_new_months(spark, catalog.trip_paths(tables_dir), state)
     fact = committed_fact(spark, state)
     if fact is None:

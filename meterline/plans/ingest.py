@@ -2,7 +2,7 @@
 
 Every job here reads the raw trip files of a folder of input tables and
 returns a lazy DataFrame; jobs that must persist a dataset write it under
-the shared work folder, keyed by the input version, and return it read back.
+the shared work folder, named after the input paths, and return it read back.
 """
 
 from __future__ import annotations
@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 
 from meterline import catalog
 from meterline.operators import cleaning
-from meterline.session import input_fingerprint, work_dir
+from meterline.session import dataset_name, full_path, is_file, work_dir
 from meterline.sources import trips as trip_files
+from meterline.sources.landing import land_files
 from meterline.sources.trips import write_partitions_dynamic
 
 log = logging.getLogger("meterline")
 
 
-def _version(spark: SparkSession, tables_dir: str) -> str:
-    return input_fingerprint(spark, catalog.trip_paths(tables_dir))
+def _dataset(spark: SparkSession, tables_dir: str) -> str:
+    return dataset_name(spark, catalog.trip_paths(tables_dir))
 
 
 def read_trip_months(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -45,14 +46,14 @@ def run_ingest(spark: SparkSession, trip_paths: list[str], clean_path: str) -> t
 
 
 def ingest_clean_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    target = work_dir(spark, "clean_trips", _version(spark, tables_dir))
+    target = work_dir(spark, "clean_trips", _dataset(spark, tables_dir))
     df, _, _ = run_ingest(spark, catalog.trip_paths(tables_dir), target)
     return df
 
 
 def rejected_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows the cleaning drops, with the rules they break, written to a quarantine area."""
-    target = work_dir(spark, "quarantine", _version(spark, tables_dir))
+    target = work_dir(spark, "quarantine", _dataset(spark, tables_dir))
     cleaning.rejected_trips(catalog.raw_trips(spark, tables_dir)).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
@@ -100,7 +101,7 @@ def write_clean_by_month(clean: DataFrame, path: str) -> None:
 
 
 def write_clean_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    target = work_dir(spark, "clean_by_month", _version(spark, tables_dir))
+    target = work_dir(spark, "clean_by_month", _dataset(spark, tables_dir))
     write_clean_by_month(catalog.clean_trip_rows(spark, tables_dir), target)
     return spark.read.parquet(target)
 
@@ -222,13 +223,16 @@ FROM clean
 
 
 def land_month_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Copy the trip feed files of ``tables_dir`` into the raw landing area, one outcome per file."""
-    from meterline.sources.landing import land_files, local_uri
-
-    target = work_dir(spark, "landing", _version(spark, tables_dir))
-    rows = [
-        (f"{name}.parquet", local_uri(catalog.table_path(tables_dir, name)), local_uri(f"{target}/{name}.parquet"))
-        for name in catalog.TRIP_TABLES
-    ]
-    manifest = spark.createDataFrame(rows, "file string, source string, target string")
-    return land_files(manifest)
+    """Copy the trip feed files of ``tables_dir`` into the raw landing area, one outcome per file.
+
+    A table that is a folder is landed file by file, under the same folder name.
+    """
+    target = full_path(spark, work_dir(spark, "landing", _dataset(spark, tables_dir)))
+    rows = []
+    for name in catalog.TRIP_TABLES:
+        path = catalog.table_path(tables_dir, name)
+        whole = is_file(spark, path)
+        for source in trip_files.data_files(spark, path):
+            file = f"{name}.parquet" if whole else f"{name}.parquet/{source.rsplit('/', 1)[-1]}"
+            rows.append((file, source, f"{target}/{file}"))
+    return land_files(spark.createDataFrame(rows, "file string, source string, target string"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from meterline import catalog
 from meterline.operators import features, geo, model, routing
 from meterline.plans.modeling import load_fare_model, trained_model_dir
-from meterline.session import is_complete_table, work_dir
+from meterline.session import is_complete_table, reliable_checkpoint, work_dir
 
 log = logging.getLogger("meterline")
 
@@ -51,7 +51,7 @@ def zone_pair_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     whole fact.
     """
     wh = catalog.warehouse(spark, tables_dir)
-    target = work_dir(spark, "zone_pair_history", wh.location.rsplit("/", 1)[-1])
+    target = work_dir(spark, "zone_pair_history", wh.version)
     if not is_complete_table(spark, target):
         routing.zone_pair_history(wh.fact).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
@@ -114,9 +114,10 @@ def quote_requests(requests: DataFrame, zones: DataFrame, routes: DataFrame, fit
 
 def quote_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
     fitted = load_fare_model(f"{trained_model_dir(spark, tables_dir)}/model")
-    return quote_requests(
-        _requests(spark, tables_dir), locate_zones(spark, tables_dir), estimate_routes(spark, tables_dir), fitted
-    )
+    # Both the routes and the features need the zones, so points are located once and the result is stored.
+    requests, zones = _requests(spark, tables_dir), reliable_checkpoint(locate_zones(spark, tables_dir))
+    routes = routing.estimate_routes(requests, route_features(spark, tables_dir), zones, zone_pair_history(spark, tables_dir))
+    return quote_requests(requests, zones, routes, fitted)
 
 
 # Reference SQL for the jobs above (DuckDB dialect over the input tables).

@@ -6,14 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterline import catalog
 from meterline.operators import reports, warehouse
-from meterline.session import input_fingerprint, work_dir
 
 
 def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type the clean trips, remove exact repeats, key them, replace fact and calendar."""
-    paths = catalog.trip_paths(tables_dir)
-    target = work_dir(spark, "warehouse", input_fingerprint(spark, paths))
-    return catalog.write_warehouse(spark, paths, target).fact
+    return catalog.write_warehouse(spark, catalog.trip_paths(tables_dir), catalog.warehouse_root(spark, tables_dir)).fact
 
 
 def build_dim_time(spark: SparkSession, tables_dir: str) -> DataFrame:

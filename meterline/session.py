@@ -11,6 +11,7 @@ import hashlib
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 _WORKSPACE_KEY = "spark.meterline.workspace"
@@ -95,26 +96,39 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of its file system, so that executors resolve it alike."""
+    fs, jpath = _hadoop_fs(spark, path)
+    return fs.makeQualified(jpath).toString().replace("file:/", "file:///", 1) if "://" not in path else path
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _hadoop_fs(spark, path)
+    return bool(fs.getFileStatus(jpath).isFile())
+
+
 def is_complete_table(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def dataset_name(spark: SparkSession, paths: list[str]) -> str:
+    """A folder name for what is kept about these input paths. It stays when files arrive or change."""
+    full = [full_path(spark, path) for path in paths]
+    return hashlib.sha256("\n".join(sorted(full)).encode()).hexdigest()[:24]
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Hash of the names, sizes and modification times of every file under ``paths``.
 
-    Derived tables kept in the shared folder are keyed by it, so a change to
-    any input file leads to a rebuild instead of a stale answer.
+    Derived tables remember it, so a change to any input file leads to a
+    rebuild instead of a stale answer. Spark lists and hashes the files; only
+    the sums come back.
     """
-    entries = []
-    for path in paths:
-        fs, jpath = _hadoop_fs(spark, path)
-        files = fs.listFiles(jpath, True)
-        while files.hasNext():
-            status = files.next()
-            entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
-    digest = hashlib.sha256("\n".join(sorted(entries)).encode()).hexdigest()
-    return digest[:24]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    stamp = F.xxhash64("path", "length", F.unix_micros("modificationTime"))
+    row = files.agg(F.count("*"), F.bit_xor(stamp), F.bit_xor(F.xxhash64(stamp))).first()
+    return hashlib.sha256(repr(tuple(row)).encode()).hexdigest()[:24]
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:

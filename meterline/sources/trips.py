@@ -3,25 +3,26 @@
 Monthly trip files drift in schema: a later feed stores passenger_count and
 RatecodeID as double, spells ``airport_fee`` in lower case and adds columns.
 Neither ``mergeSchema`` nor one explicit read schema can read such files
-together, so paths are grouped by their footer schema, each group is scanned
-once and conformed by name to the trip schema, and the groups are unioned.
+together, so files whose types agree are scanned together and conformed by name
+to the trip schema, and these scans are unioned.
 """
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterline.schemas import RAW_TRIP_SCHEMA
 
-_LONG_LIMIT = 9.2e18
+_LONG_LIMIT = 2.0**63  # one more than the largest bigint
 
 
 def whole_number_as_long(c: Column) -> Column:
     """Double to bigint when the value is a whole number in range, else NULL."""
     return F.when(
-        ~F.isnan(c) & (c % F.lit(1.0) == F.lit(0.0)) & (F.abs(c) < F.lit(_LONG_LIMIT)),
+        ~F.isnan(c) & (c % F.lit(1.0) == F.lit(0.0)) & (c >= F.lit(-_LONG_LIMIT)) & (c < F.lit(_LONG_LIMIT)),
         c.cast("bigint"),
     )
 
@@ -52,38 +53,39 @@ def conform_to(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(columns)
 
 
-def _parquet_files(spark: SparkSession, path: str) -> list[str]:
-    """The Parquet data files under ``path`` (the path itself when it is a file)."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.getFileStatus(jpath).isFile():
-        return [path]
-    found, files = [], fs.listFiles(jpath, True)
-    while files.hasNext():
-        p = files.next().getPath()
-        relative = p.toString()[len(fs.makeQualified(jpath).toString()):]
-        if p.getName().endswith(".parquet") and not any(
-            part.startswith(("_", ".")) for part in relative.split("/") if part
-        ):
-            found.append(p.toString())
-    return sorted(found)
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """Every data file under ``path`` as a full URI, by Spark's own rule for hidden files, whatever its name."""
+    plain = spark.read.schema("_ string").option("recursiveFileLookup", "true").parquet(path)
+    return sorted(plain.inputFiles())
+
+
+def _readable_together(spark: SparkSession, paths: list[str]) -> list[DataFrame]:
+    """Scans of ``paths``, one for each run of files whose column types agree.
+
+    Spark reads all footers in one parallel job and merges them. Only where
+    types conflict are the files halved, in name order, so a schema revision
+    costs a few more such jobs, however many files there are.
+    """
+    try:
+        return [spark.read.option("mergeSchema", "true").parquet(*paths)]
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error.java_exception):
+            raise
+        files = [file for path in paths for file in data_files(spark, path)] if len(paths) == 1 else paths
+        if len(files) == 1:
+            raise
+        middle = len(files) // 2
+        return _readable_together(spark, files[:middle]) + _readable_together(spark, files[middle:])
 
 
 def read_trip_months(spark: SparkSession, paths: list[str], schema: T.StructType = RAW_TRIP_SCHEMA) -> DataFrame:
     """All rows of the given trip files or folders, conformed to ``schema``.
 
-    Folders are expanded to their Parquet files and the files grouped by
-    footer schema, so one folder may hold months of several schema versions.
-    One scan per distinct schema, then ``unionByName``; repeated rows stay
+    A folder may hold months of several schema versions. One scan per run of
+    files that can be read together, then ``unionByName``; repeated rows stay
     repeated and no value is altered beyond the type conformance.
     """
-    groups: dict[str, list[str]] = {}
-    for path in paths:
-        for file in _parquet_files(spark, path):
-            key = spark.read.parquet(file).schema.json()
-            groups.setdefault(key, []).append(file)
-    parts = [conform_to(spark.read.parquet(*group), schema) for group in groups.values()]
+    parts = [conform_to(part, schema) for part in _readable_together(spark, paths)]
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)

@@ -1,7 +1,7 @@
 """Streaming jobs over a folder of input tables.
 
-Streams, checkpoints and outputs live under the shared work folder, keyed by
-the input version; calling a job again resumes from its checkpoint and adds
+Streams, checkpoints and outputs live under the shared work folder, named after
+the input paths; calling a job again resumes from its checkpoint and adds
 nothing that was already processed.
 """
 
@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterline import catalog
 from meterline.schemas import FACT_SCHEMA
-from meterline.session import input_fingerprint, work_dir
+from meterline.session import dataset_name, is_file, work_dir
 from meterline.streaming import trips
 
 
 def _ingest(spark: SparkSession, tables_dir: str) -> str:
-    base = work_dir(spark, "stream", input_fingerprint(spark, catalog.trip_paths(tables_dir)))
-    feeds = [(tables_dir, f"{name}.parquet") for name in catalog.TRIP_TABLES]
+    base = work_dir(spark, "stream", dataset_name(spark, catalog.trip_paths(tables_dir)))
+    # A table may be one file of the folder or a folder of files.
+    feeds = [(tables_dir, f"{name}.parquet") if is_file(spark, path) else (path, "*")
+             for name, path in zip(catalog.TRIP_TABLES, catalog.trip_paths(tables_dir), strict=True)]
     trips.run_trip_ingest(spark, feeds, base, f"{base}/checkpoint")
     return base
 

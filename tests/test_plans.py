@@ -22,7 +22,7 @@ def test_cleaning_filters_reach_the_scan(spark, sf001):
 
 
 def test_reports_never_broadcast_the_fact_or_run_python(spark, sf001):
-    fact_scan = catalog.warehouse(spark, sf001).location
+    fact_scan = catalog.warehouse_root(spark, sf001)
     jobs = [getattr(dashboard, n) for n in ("zone_metrics", "borough_metrics", "metric_by_payment", "borough_flows",
                                             "top_zones_by_revenue", "kpi_summary")]
     jobs += [warehouse.approx_fare_quantiles, warehouse.approx_distinct_routes]
@@ -34,7 +34,7 @@ def test_reports_never_broadcast_the_fact_or_run_python(spark, sf001):
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
         for part in plan.split("BroadcastExchange")[1:]:
             subtree = part.split("\n+-")[0]
-            assert f"{fact_scan}/fact_trips" not in subtree, name
+            assert fact_scan not in subtree, name
 
 
 def test_report_reads_only_the_columns_it_needs(spark, sf001):
