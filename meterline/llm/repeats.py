@@ -139,11 +139,15 @@ def _repeated_windows(kmers: DataFrame, window: int) -> DataFrame:
     """(key, at) of every window among ``kmers`` that occurs more than once."""
     calm = kmers.where("not crowded").select("minimiser", "key", "at", "packed")
     counted = calm.repartition("minimiser").sortWithinPartitions("minimiser").mapInArrow(_count_in_buckets(window), "key binary, at long")
-    # A crowded minimiser belongs to a passage in very many texts. Its windows are counted where they are first.
-    single = kmers.where("crowded").select("key", "at", F.posexplode(_single_windows(F.col("packed"), window)).alias("i", "digest"))
-    single = single.select("key", (F.col("at") + F.col("i")).alias("at"), "digest")
-    often = single.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest")
-    return counted.unionByName(single.join(often, "digest").select("key", "at"))
+    # A crowded minimiser belongs to a passage in very many texts. Equal super-k-mers are counted as one first, so only
+    # different ones are cut into windows; those are counted where they are, without gathering a bucket.
+    crowded = kmers.where("crowded").select("key", "at", "packed")
+    strings = reliable_checkpoint(crowded.groupBy("packed").agg(F.count("*").alias("n")))
+    windows = strings.select("packed", "n", F.posexplode(_single_windows(F.col("packed"), window)).alias("i", "digest"))
+    often = windows.groupBy("digest").agg(F.sum("n").alias("n")).where("n > 1").select("digest")
+    repeated = windows.join(often, "digest").groupBy("packed").agg(F.collect_list("i").alias("windows"))
+    single = crowded.join(repeated, "packed").select("key", F.explode(F.transform("windows", lambda i: F.col("at") + i)).alias("at"))
+    return counted.unionByName(single)
 
 
 def _without(text: Column, places: Column, window: int) -> Column:
