@@ -136,7 +136,7 @@ def _single_windows(packed: Column, window: int) -> Column:
 
 
 def _repeated_windows(kmers: DataFrame, window: int) -> DataFrame:
-    """(key, at) of every window among ``kmers`` that occurs more than once."""
+    """(key, places): where windows begin that occur more than once among ``kmers``; a key may have many rows."""
     calm = kmers.where("not crowded").select("minimiser", "key", "at", "packed")
     counted = calm.repartition("minimiser").sortWithinPartitions("minimiser").mapInArrow(_count_in_buckets(window), "key binary, at long")
     # A crowded minimiser belongs to a passage in very many texts. Equal super-k-mers are counted as one first, so only
@@ -146,8 +146,8 @@ def _repeated_windows(kmers: DataFrame, window: int) -> DataFrame:
     windows = strings.select("packed", "n", F.posexplode(_single_windows(F.col("packed"), window)).alias("i", "digest"))
     often = windows.groupBy("digest").agg(F.sum("n").alias("n")).where("n > 1").select("digest")
     repeated = windows.join(often, "digest").groupBy("packed").agg(F.collect_list("i").alias("windows"))
-    single = crowded.join(repeated, "packed").select("key", F.explode(F.transform("windows", lambda i: F.col("at") + i)).alias("at"))
-    return counted.unionByName(single)
+    single = crowded.join(repeated, "packed").select("key", F.transform("windows", lambda i: F.col("at") + i).alias("places"))
+    return counted.select("key", F.array("at").alias("places")).unionByName(single)
 
 
 def _without(text: Column, places: Column, window: int) -> Column:
@@ -192,7 +192,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     texts = reliable_checkpoint(texts)
     kmers = texts.select("key", "crowded", F.explode(_pack(F.col("text"), F.col("wanted"), window)).alias("k"))
     kmers = kmers.select("key", "k.*", F.array_contains("crowded", F.col("k.minimiser")).alias("crowded"))
-    places = _repeated_windows(kmers, window).groupBy("key").agg(F.collect_list("at").alias("places"))
+    places = _repeated_windows(kmers, window).groupBy("key").agg(F.flatten(F.collect_list("places")).alias("places"))
     cut = texts.select("key", "text").join(places, "key").select("key", _without(F.col("text"), F.col("places"), window).alias("cut"))
     cut = cut.select("key", "cut.*")
 
