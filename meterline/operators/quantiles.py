@@ -1,12 +1,10 @@
-"""Exact per-group medians without gathering any group into one task.
+"""Exact medians per group from counts of distinct values.
 
-``percentile`` or a window ordered within a group would put every value of
-a group in one task; with one group holding a third of all rows that does
-not scale. Instead the values are range-partitioned on (group, value), which
-splits a large group across many sorted partitions. Each partition reports
-how many values of each group it holds; running sums over those small
-counts give every partition's rank offset per group, so the rows at the
-middle ranks are picked out of the sorted partitions directly.
+``percentile`` or a window over the rows would put a whole group in one task.
+Here equal values are counted first, with partial sums before the shuffle, and
+the middle is found among those counts. A group then costs as many rows as it
+has different values: meter readings come in hundredths of a mile and whole
+seconds, so a busy zone pair has thousands, however many trips it has.
 """
 
 from __future__ import annotations
@@ -14,51 +12,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterline.operators.joins import broadcast_if_small
 
-
-def exact_group_medians(
-    df: DataFrame, keys: list[str], values: list[str], partitions: int | None = None
-) -> DataFrame:
+def exact_group_medians(df: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """``keys`` + ``median_<value>`` per group; NULL and NaN values are ignored.
 
-    The median of an even count is the mean of the two middle values.
+    The median of an even count is the mean of the two middle values. A group
+    without any value in any of the columns gives no row.
     """
-    parts = [_median_of(df, keys, v, partitions) for v in values]
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.join(p, keys, "full")
-    return result
+    measures = F.array(*[F.struct(F.lit(v).alias("__measure"), F.col(v).cast("double").alias("__v")) for v in values])
+    counted = (
+        df.select(*keys, F.inline(measures))
+        .where(F.col("__v").isNotNull() & ~F.isnan("__v"))
+        .groupBy(*keys, "__measure", "__v")
+        .agg(F.count(F.lit(1)).alias("__n"))
+    )
+    group = Window.partitionBy(*keys, "__measure")
+    ranked = counted.withColumns({"__upto": F.sum("__n").over(group.orderBy("__v")), "__all": F.sum("__n").over(group)})
 
+    def at_rank(measure: str, rank):
+        here = (rank > F.col("__upto") - F.col("__n")) & (rank <= F.col("__upto"))
+        return F.max(F.when((F.col("__measure") == measure) & here, F.col("__v")))
 
-def _median_of(df: DataFrame, keys: list[str], value: str, partitions: int | None) -> DataFrame:
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    v = F.col(value)
-    vals = df.select(*keys, v.cast("double").alias("__v")).where(F.col("__v").isNotNull() & ~F.isnan("__v"))
-    ordered = (
-        vals.repartitionByRange(n_parts, *keys, "__v")
-        .sortWithinPartitions(*keys, "__v")
-        .withColumn("__pid", F.spark_partition_id())
-        .withColumn("__rid", F.monotonically_increasing_id())
-    )
-    blocks = ordered.groupBy("__pid", *keys).agg(
-        F.count(F.lit(1)).alias("__cnt"), F.min("__rid").alias("__first")
-    )
-    by_group = Window.partitionBy(*keys)
-    before = Window.partitionBy(*keys).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumns(
-        {
-            "__n": F.sum("__cnt").over(by_group),
-            "__before": F.coalesce(F.sum("__cnt").over(before), F.lit(0)),
-        }
-    )
     # Middle ranks (1-based): equal for an odd count, adjacent for an even one.
-    lo = F.floor((F.col("__n") + 1) / 2)
-    hi = F.ceil((F.col("__n") + 1) / 2)
-    wanted = blocks.select(
-        *keys, "__pid", "__first", "__before", "__cnt", F.explode(F.array_distinct(F.array(lo, hi))).alias("__rank")
-    ).where((F.col("__rank") > F.col("__before")) & (F.col("__rank") <= F.col("__before") + F.col("__cnt")))
-    targets = wanted.select((F.col("__first") + F.col("__rank") - F.col("__before") - 1).alias("__rid"))
-    picked = ordered.join(broadcast_if_small(targets), "__rid", "inner")
-    return picked.groupBy(*keys).agg(F.avg("__v").alias(f"median_{value}"))
+    low, high = F.floor((F.col("__all") + 1) / 2), F.floor(F.col("__all") / 2) + 1
+    return ranked.groupBy(*keys).agg(*[((at_rank(v, low) + at_rank(v, high)) / 2).alias(f"median_{v}") for v in values])

@@ -90,10 +90,14 @@ def test_route_reply_parsing(spark):
     assert got[7] == ("Ok", None, None)
 
 
-def test_exact_medians_of_a_hot_group_spread_over_partitions(spark):
+def test_exact_medians_where_one_pair_and_distance_hold_most_rows(spark):
     from meterline.operators.quantiles import exact_group_medians
 
-    rows = [(1, float(v)) for v in range(1, 1001)] + [(2, 5.0), (2, 7.0), (3, float("nan")), (3, 4.0)]
-    df = spark.createDataFrame(rows, "g int, v double").repartition(5)
-    got = {r.g: r.median_v for r in exact_group_medians(df, ["g"], ["v"], partitions=6).collect()}
-    assert got == {1: 500.5, 2: 6.0, 3: 4.0}
+    rows = [(1, float(v), 1.0) for v in range(1, 1001)] + [(2, 5.0, None), (2, 7.0, 2.0), (3, float("nan"), 3.0), (3, 4.0, 4.0)]
+    rows += [(4, 2.5, 9.0)] * 5000 + [(4, 1.0, 8.0)] * 10 + [(5, None, None)]
+    df = spark.createDataFrame(rows, "g int, v double, w double").repartition(5)
+    for reuse in ("true", "false"):
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+        got = {r.g: (r.median_v, r.median_w) for r in exact_group_medians(df, ["g"], ["v", "w"]).collect()}
+        assert got == {1: (500.5, 1.0), 2: (6.0, 2.0), 3: (4.0, 3.5), 4: (2.5, 9.0)}
+    spark.conf.unset("spark.sql.exchange.reuse")
