@@ -10,6 +10,7 @@ to the trip schema, and these scans are unioned.
 from __future__ import annotations
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,6 +60,17 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(plain.inputFiles())
 
 
+def _merged_scan(spark: SparkSession, paths: list[str]) -> DataFrame:
+    reader = spark.read.option("mergeSchema", "true")
+    try:
+        return reader.parquet(*paths)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        # No file lies in the folder itself: every month has a folder of its own.
+        return reader.option("recursiveFileLookup", "true").parquet(*paths)
+
+
 def _readable_together(spark: SparkSession, paths: list[str]) -> list[DataFrame]:
     """Scans of ``paths``, one for each run of files whose column types agree.
 
@@ -67,7 +79,7 @@ def _readable_together(spark: SparkSession, paths: list[str]) -> list[DataFrame]
     costs a few more such jobs, however many files there are.
     """
     try:
-        return [spark.read.option("mergeSchema", "true").parquet(*paths)]
+        return [_merged_scan(spark, paths)]
     except Py4JJavaError as error:
         if "CANNOT_MERGE_SCHEMAS" not in str(error.java_exception):
             raise
