@@ -7,11 +7,13 @@ first time it is needed and read from the shared work folder afterwards.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meterline import catalog
-from meterline.operators import explore, reports
+from meterline.operators import explore, forecast, reports
 from meterline.operators.features import fare_features as build_fare_features
 from meterline.session import dataset_name, work_dir
 
@@ -362,6 +364,11 @@ def zone_hour_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
     return explore.zone_hour_demand(catalog.fact(spark, tables_dir), catalog.zones_with_borough(spark, tables_dir))
 
 
+def forecast_zone_demand(spark: SparkSession, tables_dir: str, coming: datetime = datetime(2026, 1, 1)) -> DataFrame:
+    """Expected pickups per zone and hour for the week from ``coming``, and for the week before as a check."""
+    return forecast.forecast_zone_demand(catalog.fact(spark, tables_dir), catalog.dim_location(spark, tables_dir), coming)
+
+
 def implausible_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return explore.implausible_trips(catalog.fact(spark, tables_dir))
 
