@@ -7,7 +7,9 @@ never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,37 +96,21 @@ def duplicate_trip_groups(clean: DataFrame) -> DataFrame:
 
 
 def cleaning_report(raw: DataFrame) -> DataFrame:
-    """Per file and overall: rows read, rows kept, distinct kept trips.
+    """Per file and overall (``ALL``): rows read, rows kept, distinct kept trips.
 
-    Distinct counts come from one grouping of the clean rows by trip content,
-    whose file sets are then exploded and counted per file.
+    Clean rows are grouped by trip content once; each trip then counts for
+    every file that holds it and once for ``ALL``.
     """
-    keep = all_pass(cleaning_rules())
-    per_file = raw.groupBy(SOURCE_FILE).agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(F.coalesce(keep, F.lit(False))).alias("clean_rows"),
-    )
-    groups = trip_groups(clean_trips(raw)).select("files")
-    distinct_per_file = groups.select(F.explode("files").alias(SOURCE_FILE)).groupBy(SOURCE_FILE).agg(
-        F.count(F.lit(1)).alias("distinct_clean_rows")
-    )
-    files = per_file.join(distinct_per_file, SOURCE_FILE, "left").select(
-        SOURCE_FILE,
-        "raw_rows",
-        "clean_rows",
-        F.coalesce("distinct_clean_rows", F.lit(0)).cast("bigint").alias("distinct_clean_rows"),
-    )
-    overall = (
-        per_file.agg(F.sum("raw_rows").alias("raw_rows"), F.sum("clean_rows").alias("clean_rows"))
-        .crossJoin(groups.agg(F.count(F.lit(1)).alias("distinct_clean_rows")))
-        .select(
-            F.lit("ALL").alias(SOURCE_FILE),
-            F.coalesce("raw_rows", F.lit(0)).cast("bigint").alias("raw_rows"),
-            F.coalesce("clean_rows", F.lit(0)).cast("bigint").alias("clean_rows"),
-            F.col("distinct_clean_rows").cast("bigint"),
-        )
-    )
-    return files.unionByName(overall)
+    keep = F.coalesce(all_pass(cleaning_rules()), F.lit(False))
+    none = F.lit(0).cast("bigint")
+    rows = raw.select(F.explode(F.array(F.col(SOURCE_FILE), F.lit("ALL"))).alias(SOURCE_FILE), keep.alias("keep"))
+    rows = rows.groupBy(SOURCE_FILE).agg(F.count(F.lit(1)).alias("raw_rows"), F.count_if("keep").alias("clean_rows"))
+    trips = trip_groups(clean_trips(raw)).select(F.explode(F.array_append("files", F.lit("ALL"))).alias(SOURCE_FILE))
+    trips = trips.groupBy(SOURCE_FILE).agg(F.count(F.lit(1)).alias("distinct_clean_rows"))
+    empty = raw.sparkSession.range(1).select(F.lit("ALL").alias(SOURCE_FILE))  # the total is there without any row, too
+    counts = ["raw_rows", "clean_rows", "distinct_clean_rows"]
+    parts = rows.unionByName(trips, allowMissingColumns=True).unionByName(empty, allowMissingColumns=True)
+    return parts.groupBy(SOURCE_FILE).agg(*[F.coalesce(F.sum(c), none).alias(c) for c in counts])
 
 
 def file_month_start(source_file: str = SOURCE_FILE):
@@ -162,6 +148,35 @@ def late_rows_report(raw: DataFrame) -> DataFrame:
     )
 
 
+# What a total is made of.
+CHARGES = [
+    "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "congestion_surcharge",
+    "Airport_fee", "cbd_congestion_fee",
+]
+# Half a cent: smaller gaps are rounding.
+GAP = 0.005
+
+
+def charge_audit(raw: DataFrame) -> DataFrame:
+    """Per file and payment type: how far totals differ from the sum of their charges.
+
+    ``raw`` has all ``CHARGES``; a NULL charge counts as 0. Rows without a
+    total, or with an amount that is NaN or infinite, are only counted.
+    """
+    amounts = [F.col(c) for c in ("total_amount", *CHARGES)]
+    odd = [F.coalesce(F.isnan(c) | (F.abs(c) == float("inf")), F.lit(False)) for c in amounts]
+    unknown = reduce(Column.__or__, odd, amounts[0].isNull())
+    gap = amounts[0] - reduce(Column.__add__, [F.coalesce(c, F.lit(0.0)) for c in amounts[1:]])
+    rows = raw.select(SOURCE_FILE, "payment_type", unknown.alias("unknown"), F.when(~unknown, gap).alias("gap"))
+    return rows.groupBy(SOURCE_FILE, "payment_type").agg(
+        F.count("*").alias("trips"),
+        F.count_if("unknown").alias("unknown"),
+        F.count_if(F.abs("gap") > GAP).alias("unexplained"),
+        F.coalesce(F.sum(F.when(F.col("gap") > GAP, F.col("gap"))), F.lit(0.0)).alias("missing_charges"),
+        F.coalesce(F.sum(F.when(F.col("gap") < -GAP, -F.col("gap"))), F.lit(0.0)).alias("excess_charges"),
+    )
+
+
 def filter_outliers(clean: DataFrame, **bounds) -> DataFrame:
     """Clean rows inside the modelling bounds (all strict; NULL or NaN drops)."""
     return clean.where(all_pass(outlier_rules(**bounds)))

@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Most rows a dimension may have and still be broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Most bytes a dimension may take and still be broadcast to every task.
+BROADCAST_BYTES = 256 << 20
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``broadcast(df)`` when its rows take at most about ``max_bytes``, else ``df`` unchanged.
 
-    The check reads at most ``max_rows + 1`` rows. Above the bound, the
-    planner is left to pick a shuffle join, so a dimension that grows never
-    overloads executors.
+    Rows are measured by their length as JSON, which counts long values such
+    as polygon rings in full. Above the bound, the planner is left to pick a
+    shuffle join, so a dimension that grows never overloads executors.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def with_time(fact: DataFrame, dim_time: DataFrame, instant: str = "tpep_pickup_datetime") -> DataFrame:

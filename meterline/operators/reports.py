@@ -242,16 +242,14 @@ def metric_by_payment(fact: DataFrame) -> DataFrame:
 TRIP_MEASURES = ["passenger_count", "trip_distance", "fare_amount", "tip_amount", "total_amount"]
 
 
-def trip_measures(fact: DataFrame, columns: list[str] = TRIP_MEASURES, limit: int | None = None) -> DataFrame:
-    """The numeric measures behind price charts; an optional ``limit`` keeps the first rows by ``id``."""
-    rows = fact if limit is None else fact.orderBy("id").limit(limit)
-    return rows.select(*columns)
+def trip_measures(fact: DataFrame, columns: list[str] = TRIP_MEASURES) -> DataFrame:
+    """The numeric measures behind price charts."""
+    return fact.select(*columns)
 
 
-def measure_correlation(fact: DataFrame, limit: int | None = None) -> DataFrame:
-    """Pearson matrix over all trips; an optional ``limit`` takes the first rows by ``id``."""
-    rows = fact if limit is None else fact.orderBy("id").limit(limit)
-    return correlation_matrix(rows, TRIP_MEASURES)
+def measure_correlation(fact: DataFrame) -> DataFrame:
+    """Pearson matrix over all trips."""
+    return correlation_matrix(fact, TRIP_MEASURES)
 
 
 def net_revenue(fact: DataFrame) -> DataFrame:

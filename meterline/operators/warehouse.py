@@ -57,6 +57,7 @@ BOROUGH_MEMBERS = [
 ]
 UNKNOWN_BOROUGH_ID = 7
 UNKNOWN_ZONE_IDS = (264, 265)
+WHITE_SPACE = " \t\n\r\f\v"
 
 # Fact columns: key first, then the nineteen trip columns.
 FACT_COLUMNS = ["id", *TRIP_COLUMNS]
@@ -94,11 +95,11 @@ def dim_location_rows(zone_lookup: DataFrame) -> DataFrame:
     labels, so no join is needed and nothing depends on the lookup's size.
     """
     def text(c: str):
-        trimmed = F.trim(F.col(c))
+        trimmed = F.btrim(F.col(c), F.lit(WHITE_SPACE))
         return F.when(trimmed == F.lit("N/A"), F.lit("Unknown")).otherwise(trimmed)
 
     label_to_id = F.create_map(*[v for code, name in BOROUGH_MEMBERS for v in (F.lit(name), F.lit(code))])
-    borough = F.trim(F.col("Borough"))
+    borough = F.btrim(F.col("Borough"), F.lit(WHITE_SPACE))
     borough_id = (
         F.when(F.col("LocationID").isin(*UNKNOWN_ZONE_IDS), F.lit(UNKNOWN_BOROUGH_ID))
         .when(borough.isin("Unknown", "N/A"), F.lit(UNKNOWN_BOROUGH_ID))
@@ -232,11 +233,11 @@ def warehouse_keys(fact: DataFrame, dim_time: DataFrame, dim_location: DataFrame
     """The seven tables and keys of the warehouse, for ``audit_primary_keys``."""
     spark = fact.sparkSession
     return {
-        "fact_trips": (fact, "id"),
+        "fact": (fact, "id"),
         "dim_time": (dim_time, "full_datetime"),
         "dim_location": (dim_location, "location_id"),
-        "dim_payment": (dim_payment(spark), "payment_id"),
-        "dim_ratecode": (dim_ratecode(spark), "RatecodeID"),
+        "payment": (dim_payment(spark), "payment_id"),
+        "ratecode": (dim_ratecode(spark), "RatecodeID"),
         "vendor": (dim_vendor(spark), "vendorID"),
-        "dim_borough": (dim_borough(spark), "borough_id"),
+        "borough": (dim_borough(spark), "borough_id"),
     }

@@ -11,9 +11,11 @@ import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from meterline import catalog
 from meterline.operators import cleaning
+from meterline.schemas import RAW_TRIP_SCHEMA
 from meterline.session import dataset_name, full_path, is_file, work_dir
 from meterline.sources import trips as trip_files
 from meterline.sources.landing import land_files
@@ -66,6 +68,12 @@ def cleaning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.cleaning_report(catalog.raw_trips(spark, tables_dir))
 
 
+def charge_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Money in trip totals that their listed charges don't explain, per monthly file and payment type."""
+    schema = T.StructType([*RAW_TRIP_SCHEMA.fields, T.StructField("cbd_congestion_fee", T.DoubleType())])
+    return cleaning.charge_audit(trip_files.read_trip_months(spark, catalog.trip_paths(tables_dir), schema))
+
+
 def late_rows_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.late_rows_report(catalog.raw_trips(spark, tables_dir))
 
@@ -183,6 +191,26 @@ SELECT source_file, count(*) AS rows,
 FROM framed GROUP BY 1
 """
 
+_LISTED = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "congestion_surcharge", "fee", "cbd"]
+
+CHARGE_AUDIT_SQL = f"""
+WITH listed AS (
+  SELECT source_file, payment_type, total_amount, {", ".join(_LISTED[:-2])}, Airport_fee AS fee, 0.0::DOUBLE AS cbd FROM trip_records
+  UNION ALL
+  SELECT source_file, payment_type, total_amount, {", ".join(_LISTED[:-2])}, airport_fee, cbd_congestion_fee FROM trip_records_v2
+), gaps AS (
+  SELECT source_file, payment_type,
+         CASE WHEN {" AND ".join(f"isfinite(coalesce({c}, 0))" for c in _LISTED)} AND isfinite(total_amount)
+              THEN total_amount - ({" + ".join(f"coalesce({c}, 0)" for c in _LISTED)}) END AS gap
+  FROM listed
+)
+SELECT source_file, payment_type, count(*) AS trips, count(*) - count(gap) AS unknown,
+       count_if(gap > 0.005 OR gap < -0.005) AS unexplained,
+       coalesce(sum(gap) FILTER (gap > 0.005), 0) AS missing_charges,
+       coalesce(-sum(gap) FILTER (gap < -0.005), 0) AS excess_charges
+FROM gaps GROUP BY 1, 2
+"""
+
 DUPLICATE_TRIP_GROUPS_SQL = _SQL + f"""
 SELECT {_TRIP_COLUMNS_SQL}, count(*) AS copies, list_sort(list_distinct(list(source_file))) AS files
 FROM clean GROUP BY ALL HAVING count(*) > 1

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from meterline import catalog
 from meterline.operators import features, geo, model, routing
 from meterline.plans.modeling import load_fare_model, trained_model_dir
-from meterline.session import is_complete_table, reliable_checkpoint, work_dir
+from meterline.session import dataset_name, is_complete_table, reliable_checkpoint, work_dir
 
 log = logging.getLogger("meterline")
 
@@ -120,6 +120,34 @@ def quote_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quote_requests(requests, zones, routes, fitted)
 
 
+def paid_fares(charges: DataFrame) -> DataFrame:
+    """What was paid before tips for each request; reversed charges cancel, repeated rows count once."""
+    fare = F.col("total_amount") - F.col("tip_amount")
+    known = charges.distinct().where(fare.isNotNull() & ~F.isnan(fare))
+    return known.groupBy("request_id").agg(F.sum(fare).alias("paid_fare")).where(F.col("paid_fare") > 0.005)
+
+
+def quote_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quoted against paid fare of every request that became a trip; the errors per day are stored beside it."""
+    quotes = quote_fares(spark, tables_dir).where("predicted_fare is not null")
+    asked = _requests(spark, tables_dir).groupBy("request_id").agg(F.to_date(F.min("requested_at")).alias("requested_on"))
+    paid = paid_fares(catalog.read_table(spark, tables_dir, "request_trips"))
+    found = quotes.join(paid, "request_id").join(asked, "request_id").select(
+        "request_id", "requested_on", F.col("predicted_fare").alias("quoted_fare"), "paid_fare",
+        (F.col("predicted_fare") - F.col("paid_fare")).alias("error"))
+    found = reliable_checkpoint(found)
+    by_day = found.groupBy("requested_on").agg(
+        F.count("*").alias("requests"), F.avg("error").alias("mean_error"), F.avg(F.abs("error")).alias("mean_absolute_error"),
+        F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"))
+    by_day.write.mode("overwrite").parquet(quote_errors_dir(spark, tables_dir))
+    return found
+
+
+def quote_errors_dir(spark: SparkSession, tables_dir: str) -> str:
+    """Where :func:`quote_accuracy` keeps its errors per day."""
+    return work_dir(spark, "quote_errors", dataset_name(spark, [catalog.table_path(tables_dir, "fare_requests")]))
+
+
 # Reference SQL for the jobs above (DuckDB dialect over the input tables).
 _SQL = catalog.WAREHOUSE_SQL
 

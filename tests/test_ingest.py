@@ -10,6 +10,7 @@ INGEST_JOBS = [
     "rule_failure_counts",
     "cleaning_report",
     "late_rows_report",
+    "charge_audit",
     "duplicate_trip_groups",
     "filter_outliers",
     "column_profile",

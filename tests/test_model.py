@@ -3,7 +3,7 @@ import math
 from pyspark.sql import functions as F
 
 from meterline import catalog
-from meterline.operators import model
+from meterline.operators import features, model
 from meterline.plans import modeling, quoting
 
 
@@ -17,6 +17,34 @@ def test_training_summary_and_the_error_law(spark, sf001):
     assert s.test_rmse < spread
 
 
+def test_training_stops_at_the_first_long_pause():
+    # A made-up error curve: ten rounds without gain after the third, then a deeper dip.
+    curve = [5.0, 4.0, 3.0, *[3.5] * 10, 1.0]
+    assert model.stopping_round(curve, 10) == (3, True)
+    assert model.stopping_round(curve, 11) == (14, False)
+    assert model.stopping_round([2.0], 10) == (1, False)
+
+
+def test_retraining_puts_the_better_model_in_service(spark, sf0001):
+    settings = model.BoostingSettings(max_depth=3, first_budget=4, max_rounds=4)
+    rows = {r.model: r for r in modeling.retrain_fare_model(spark, sf0001, settings).collect()}
+    serving, candidate = rows["serving"], rows["candidate"]
+    assert serving.n_test == candidate.n_test > 0 and candidate.n_train > serving.n_train
+    assert candidate.in_service == (candidate.test_rmse < serving.test_rmse) != serving.in_service
+    newest = catalog.clean_trip_rows(spark, sf0001).where("source_file = 'taxi_trips_2025-12.parquet'")
+    test = features.split_trips(features.fare_features(newest)).where("split = 'test'")
+    kept = modeling.load_fare_model(modeling.service_model_dir(spark, sf0001))
+    assert math.isclose(model.rmse(kept, test), min(serving.test_rmse, candidate.test_rmse))
+
+
+def test_first_trees_equal_a_shorter_fit(spark, sf0001):
+    rows = model.trainable(modeling.fare_features(spark, sf0001))
+    long, short = (model.fare_pipeline(n, 0.1, 3).fit(rows) for n in (5, 2))
+    keep = ["trip_distance", "duration", "PULocationID"]
+    a = model.predict(model.first_trees(long, 2), rows, keep).collect()
+    assert a == model.predict(short, rows, keep).collect()
+
+
 def test_learning_curve_and_importance(spark, sf001):
     curve = modeling.learning_curve(spark, sf001).collect()
     rounds = [r["round"] for r in curve]

@@ -85,7 +85,7 @@ def test_key_audits_report_planted_faults(spark):
                                      "location_id int, zone_name string, service_zone string, borough_id int")
     keys = warehouse.warehouse_keys(doubled, dim_time, location)
     offenders = {(r.table_name, r.key_value) for r in warehouse.audit_primary_keys(keys).collect()}
-    assert ("fact_trips", None) in offenders and len(offenders) == 2
+    assert ("fact", None) in offenders and len(offenders) == 2
     orphan = fact.withColumn("VendorID", F.lit(5)).unionByName(fact.withColumn("RatecodeID", F.lit(None).cast("int")))
     refs = warehouse.warehouse_references(orphan, dim_time, location)
     found = {(r.reference, r.child_value) for r in warehouse.audit_foreign_keys(refs).collect()}

@@ -42,14 +42,21 @@ def test_report_reads_only_the_columns_it_needs(spark, sf001):
     assert "ReadSchema: struct<tpep_pickup_datetime:timestamp_ntz>" in plan
 
 
-def test_exact_medians_range_partition_instead_of_gathering_groups(spark, sf001):
-    from meterline.operators.routing import zone_pair_history
+def test_exact_medians_count_equal_values_before_the_shuffle(spark, sf001):
+    from meterline.operators.quantiles import exact_group_medians
 
-    df = zone_pair_history(catalog.fact(spark, sf001))
+    df = exact_group_medians(catalog.fact(spark, sf001), ["PULocationID"], ["trip_distance", "total_amount"])
     df.collect()
-    plan = _plan(df)
-    assert "rangepartitioning" in plan
-    assert "percentile" not in plan.lower()
+    plan = _plan(df).split("Initial Plan")[0]
+    assert plan.count("Scan parquet") == 1
+    assert "partial_count" in plan and "percentile" not in plan.lower()
+
+
+def test_cleaning_report_shuffles_whole_trips_once(spark, sf001):
+    df = cleaning.cleaning_report(catalog.raw_trips(spark, sf001))
+    df.collect()
+    exchanges = [line for line in _plan(df).split("Initial Plan")[0].split("\n") if "Exchange hashpartitioning" in line]
+    assert sum("congestion_surcharge" in line for line in exchanges) == 1
 
 
 def test_fact_build_merges_copies_before_its_only_shuffle(spark, sf001):
@@ -59,5 +66,6 @@ def test_fact_build_merges_copies_before_its_only_shuffle(spark, sf001):
     df.write.format("noop").mode("overwrite").save()
     plan = _plan(df)
     assert plan.count("Exchange hashpartitioning") == 1
-    assert "partial_first" in plan or "HashAggregate(keys=[" in plan
+    below = plan.split("Initial Plan")[0].split("Exchange hashpartitioning")[1]
+    assert "HashAggregate(keys=[" in below
     assert "BroadcastExchange" not in plan

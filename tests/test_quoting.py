@@ -24,6 +24,22 @@ def test_job_matches_reference_sql(spark, sf001, module, name):
     assert_same_rows(df, getattr(module, f"{name.upper()}_SQL"), sf001)
 
 
+def test_paid_fares_cancel_reversals_and_count_repeats_once(spark):
+    # Made-up charges: request 1 was charged, reversed and charged again, with a repeated row; request 2 was reversed.
+    rows = [(1, 1, 23.0, 3.0), (1, 3, -23.0, -3.0), (1, 1, 18.0, 3.0), (1, 1, 18.0, 3.0), (2, 1, 9.0, 1.0), (2, 3, -9.0, -1.0),
+            (3, 1, None, 1.0), (4, 1, 8.0, float("nan")), (5, 1, 8.0, 1.0), (5, 1, 4.0, None)]
+    charges = spark.createDataFrame(rows, "request_id long, payment_type long, total_amount double, tip_amount double")
+    assert {r.request_id: r.paid_fare for r in quoting.paid_fares(charges).collect()} == {1: 15.0, 5: 7.0}
+
+
+def test_quote_accuracy_covers_paid_quotes(spark, sf001):
+    rows = quoting.quote_accuracy(spark, sf001).collect()
+    assert rows and len({r.request_id for r in rows}) == len(rows)
+    assert all(math.isclose(r.error, r.quoted_fare - r.paid_fare) for r in rows)
+    by_day = spark.read.parquet(quoting.quote_errors_dir(spark, sf001)).collect()
+    assert sum(r.requests for r in by_day) == len(rows)
+
+
 def _inside(ring, x, y):
     inside = False
     n = len(ring)

@@ -81,5 +81,4 @@ def test_code_and_member_joins(spark, sf001):
 def test_trip_measures_projection(spark, sf001):
     fact = catalog.fact(spark, sf001)
     assert reports.trip_measures(fact).columns == reports.TRIP_MEASURES
-    first = reports.trip_measures(fact, ["id", "total_amount"], limit=5).collect()
-    assert [r.id for r in first] == sorted(r.id for r in fact.select("id").collect())[:5]
+    assert reports.trip_measures(fact, ["id", "total_amount"]).count() == fact.count()
