@@ -5,7 +5,8 @@ the smallest value of every bin is the signature, and empty bins borrow from
 full ones by a fixed random walk (optimal densification). Bands of the
 signature put similar texts into common buckets. In every bucket the members
 are compared with one centre, a star, so that large groups cost as many pairs
-as they have members. All links are confirmed on the full shingle sets.
+as they have members; only members that stay apart get further centres. All
+links are confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -125,28 +126,49 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _confirmed_components(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Components of the texts (``key``, ``bucket``, ``rank``) that share buckets and are similar.
-
-    Each round compares the members of every bucket with its highest-ranking
-    one, unless they are in one component already, and leaves that one out of
-    the bucket from then on. Rounds go on until one confirms no link. A pair
-    meets in many buckets with different company, so it takes a long run of
-    chance for two similar texts never to meet each other or a common partner.
+    """Components of the texts that share buckets and are similar.
+
+    ``buckets`` has ``key``, ``bucket``, ``n`` (the bucket's members), ``rank``
+    and ``n_shingles``. First the members of every bucket are compared with
+    its highest-ranking one. Buckets whose members are in one component are
+    done. In those that are left, about 4, then 16, then 64 members are the
+    centres, and so on, until every two members were compared or are in one
+    component anyway. So no candidate is lost, and a large group still costs
+    about as many pairs as it has members.
     """
-    roots = None
+    top = buckets.groupBy("bucket").agg(F.max(F.struct("rank", "key", "n_shingles")).alias("top"))
+    starred = buckets.join(top, "bucket").where(F.col("key") != F.col("top.key"))
+    pairs = starred.where(_near_in_size("n_shingles", "top.n_shingles", percent)).select(F.col("top.key").alias("a"), F.col("key").alias("b"))
+    roots = connected_components(reliable_checkpoint(_similar(pairs.distinct(), sets, percent)))
+    buckets = starred.drop("top")
+    centres = 1
     while True:
-        centre = buckets.groupBy("bucket").agg(F.max(F.struct("rank", "key")).alias("top"))
-        paired = buckets.join(centre, "bucket").where(F.col("key") != F.col("top.key"))
-        pairs = paired.select(F.col("top.key").alias("a"), F.col("key").alias("b")).distinct()
-        if roots is not None:
-            of = lambda side: roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
-            apart = ~F.coalesce("root_a", "a").eqNullSafe(F.coalesce("root_b", "b"))
-            pairs = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left").where(apart).select("a", "b")
-        links = reliable_checkpoint(_similar(pairs, sets, percent))
-        if roots is not None and links.isEmpty():
+        buckets = _undecided(buckets, roots)
+        if buckets.isEmpty():
             return roots
-        roots = connected_components(links, roots)
-        buckets = reliable_checkpoint(paired.drop("top"))
+        centres *= 4
+        is_centre = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) * F.col("n") < float(centres << 30)
+        marked = buckets.withColumn("is_centre", is_centre)
+        centre = marked.where("is_centre").select("bucket", F.struct("key", "root", "n_shingles").alias("centre"))
+        # Two centres of one bucket meet twice; once is enough.
+        new = (F.col("root") != F.col("centre.root")) & (~F.col("is_centre") | (F.col("centre.key") < F.col("key")))
+        pairs = marked.join(centre, "bucket").where(new & _near_in_size("n_shingles", "centre.n_shingles", percent))
+        links = reliable_checkpoint(_similar(pairs.select(F.col("centre.key").alias("a"), F.col("key").alias("b")).distinct(), sets, percent))
+        if not links.isEmpty():
+            roots = connected_components(links, roots)
+        buckets = marked.where("not is_centre").drop("is_centre", "root")
+
+
+def _near_in_size(one: str, other: str, percent: int) -> Column:
+    """Whether two sets of these sizes can be similar at all."""
+    return 100 * F.least(one, other) >= percent * F.greatest(one, other)
+
+
+def _undecided(buckets: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add each member's component (``root``) and keep the buckets that hold more than one."""
+    rooted = buckets.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
+    mixed = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    return reliable_checkpoint(rooted.join(mixed.select("bucket"), "bucket", "left_semi"))
 
 
 def text_key(text: Column) -> Column:
@@ -168,15 +190,16 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     key = text_key(F.col("text"))
     signed = docs.select("doc_id", key.alias("key"), signature(F.col("text")).alias("signature"))
     signed = reliable_checkpoint(signed.select("doc_id", "key", "signature.*"))
-    nodes = signed.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"))
-    members = nodes.select("key", F.explode("bands").alias("bucket"))
+    nodes = signed.where("n_shingles > 0").groupBy("key").agg(
+        F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
+    members = nodes.select("key", "n_shingles", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     buckets = reliable_checkpoint(members.join(shared, "bucket"))
     # The text whose buckets hold the most others is nearest to all of its group, so it ranks first.
     ranks = reliable_checkpoint(buckets.groupBy("key").agg(F.sum("n").alias("rank")))
     texts = docs.select(key.alias("key"), "text").join(ranks.select("key"), "key", "left_semi")
     sets = reliable_checkpoint(texts.select("key", shingle_set(F.col("text")).alias("shingles")).dropDuplicates(["key"]))
-    roots = _confirmed_components(buckets.drop("n").join(ranks, "key"), sets, percent)
+    roots = _confirmed_components(buckets.join(ranks, "key"), sets, percent)
 
     grouped = nodes.select("key", "id").join(roots.withColumnRenamed("node", "key"), "key")
     smallest = grouped.groupBy("root").agg(F.min("id").alias("component"))
