@@ -5,14 +5,15 @@ the smallest value of every bin is the signature, and empty bins borrow from
 full ones by a fixed random walk (optimal densification). Bands of the
 signature put similar texts into common buckets. In every bucket the members
 are compared with one centre, a star, so that large groups cost as many pairs
-as they have members; only members that stay apart get further centres. All
-links are confirmed on the full shingle sets.
+as they have members; those that stay apart are compared with their whole
+bucket in blocks. All links are confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,8 @@ BINS = BANDS * ROWS
 # Shingle hashes have 50 bits, which leaves 14 for the text's number when all are sorted in one array.
 _BITS = 50
 _SLICE_ROWS = 1 << 14
+# A block compares about so many texts, or texts with so many shingles, with as many others.
+_BLOCK_TEXTS, _BLOCK_SHINGLES = 1000, 1_000_000
 
 
 def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -126,49 +129,77 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _confirmed_components(buckets: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Components of the texts that share buckets and are similar.
-
-    ``buckets`` has ``key``, ``bucket``, ``n`` (the bucket's members), ``rank``
-    and ``n_shingles``. First the members of every bucket are compared with
-    its highest-ranking one. Buckets whose members are in one component are
-    done. In those that are left, about 4, then 16, then 64 members are the
-    centres, and so on, until every two members were compared or are in one
-    component anyway. So no candidate is lost, and a large group still costs
-    about as many pairs as it has members.
+    """Components of the texts (``key``, ``bucket``, ``rank``, ``n_shingles``) that share buckets and are similar.
+
+    First the members of every bucket are compared with its highest-ranking
+    one. That brings nearly all similar texts together. Members that are still
+    apart from most of their bucket are then compared with all of it in
+    blocks, so no candidate pair is lost and none but links leave a block.
     """
-    top = buckets.groupBy("bucket").agg(F.max(F.struct("rank", "key", "n_shingles")).alias("top"))
+    top = buckets.groupBy("bucket").agg(F.max(F.struct("rank", "key")).alias("top"))
     starred = buckets.join(top, "bucket").where(F.col("key") != F.col("top.key"))
-    pairs = starred.where(_near_in_size("n_shingles", "top.n_shingles", percent)).select(F.col("top.key").alias("a"), F.col("key").alias("b"))
-    roots = connected_components(reliable_checkpoint(_similar(pairs.distinct(), sets, percent)))
-    buckets = starred.drop("top")
-    centres = 1
-    while True:
-        buckets = _undecided(buckets, roots)
-        if buckets.isEmpty():
-            return roots
-        centres *= 4
-        is_centre = F.pmod(F.xxhash64("key"), F.lit(1 << 30)) * F.col("n") < float(centres << 30)
-        marked = buckets.withColumn("is_centre", is_centre)
-        centre = marked.where("is_centre").select("bucket", F.struct("key", "root", "n_shingles").alias("centre"))
-        # Two centres of one bucket meet twice; once is enough.
-        new = (F.col("root") != F.col("centre.root")) & (~F.col("is_centre") | (F.col("centre.key") < F.col("key")))
-        pairs = marked.join(centre, "bucket").where(new & _near_in_size("n_shingles", "centre.n_shingles", percent))
-        links = reliable_checkpoint(_similar(pairs.select(F.col("centre.key").alias("a"), F.col("key").alias("b")).distinct(), sets, percent))
-        if not links.isEmpty():
-            roots = connected_components(links, roots)
-        buckets = marked.where("not is_centre").drop("is_centre", "root")
-
-
-def _near_in_size(one: str, other: str, percent: int) -> Column:
-    """Whether two sets of these sizes can be similar at all."""
-    return 100 * F.least(one, other) >= percent * F.greatest(one, other)
-
-
-def _undecided(buckets: DataFrame, roots: DataFrame) -> DataFrame:
-    """Add each member's component (``root``) and keep the buckets that hold more than one."""
+    pairs = starred.select(F.col("top.key").alias("a"), F.col("key").alias("b")).distinct()
+    roots = connected_components(reliable_checkpoint(_similar(pairs, sets, percent)))
+    links = reliable_checkpoint(_links_in_blocks(starred.select("key", "bucket", "n_shingles"), roots, sets, percent))
+    return roots if links.isEmpty() else connected_components(links, roots)
+
+
+def _links_in_blocks(buckets: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join components (``roots``) within a bucket.
+
+    In every bucket the members outside its largest component meet all
+    members. Both sides are dealt to blocks of bounded size.
+    """
     rooted = buckets.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
-    mixed = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    return reliable_checkpoint(rooted.join(mixed.select("bucket"), "bucket", "left_semi"))
+    parts = rooted.groupBy("bucket", "root").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("shingles"))
+    mixed = parts.groupBy("bucket").agg(
+        F.max(F.struct("members", "root", "shingles")).alias("main"), F.sum("members").alias("members"),
+        F.sum("shingles").alias("shingles"), F.count("*").alias("components")).where("components > 1")
+    blocks = lambda members, shingles: F.ceil(F.greatest(members / _BLOCK_TEXTS, shingles / _BLOCK_SHINGLES)).cast("int")
+    plan = mixed.select(
+        "bucket", F.col("main.root").alias("main"), blocks(F.col("members"), F.col("shingles")).alias("columns"),
+        blocks(F.col("members") - F.col("main.members"), F.col("shingles") - F.col("main.shingles")).alias("rows"))
+    own = lambda n: F.pmod(F.xxhash64("key"), F.col(n)).cast("int")
+    cell = lambda row, column, outside: F.struct(row.alias("row"), column.alias("column"), F.lit(outside).alias("outside"))
+    as_member = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda i: cell(i, own("columns"), False))
+    as_outsider = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda i: cell(own("rows"), i, True))
+    cells = F.when(F.col("root") == F.col("main"), as_member).otherwise(F.concat(as_member, as_outsider))
+    dealt = rooted.join(plan, "bucket").join(sets, "key").select("bucket", "key", "root", "shingles", F.explode(cells).alias("cell"))
+    return dealt.select("bucket", "key", "root", "shingles", "cell.*").groupBy("bucket", "row", "column").applyInArrow(
+        _compare_block(percent), "a binary, b binary").distinct()
+
+
+def _compare_block(percent: int):
+    """Compare the outsiders of a block with all its members; one link for every two components that it joins."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        outside = table.column("outside").to_numpy()
+        keys = table.column("key")
+        roots = np.unique(np.array(table.column("root").to_pylist(), object), return_inverse=True)[1]
+        sets = table.column("shingles")
+        sizes = pc.list_value_length(sets).to_numpy().astype(np.int64)
+        codes = np.unique(pc.list_flatten(sets).to_numpy(), return_inverse=True)[1]
+        ends = np.cumsum(sizes)
+        members = np.flatnonzero(~outside)
+        there = codes[np.repeat(~outside, sizes)]
+        starts = np.cumsum(sizes[members]) - sizes[members]
+        marks = np.zeros(len(codes), np.int32)
+        a, b = [], []
+        for i in np.flatnonzero(outside):
+            mine = codes[ends[i] - sizes[i] : ends[i]]
+            marks[mine] = 1
+            common = np.add.reduceat(marks[there], starts)
+            marks[mine] = 0
+            linked = members[(100 * common >= percent * (sizes[i] + sizes[members] - common)) & (roots[members] != roots[i])]
+            joined, one = np.unique(roots[linked], return_index=True)
+            a += [i] * len(one)
+            b += linked[one].tolist()
+            roots[np.isin(roots, joined)] = roots[i]
+        return pa.table({"a": keys.take(pa.array(a, pa.int64())), "b": keys.take(pa.array(b, pa.int64()))})
+
+    compare.__annotations__ = {"table": pa.Table, "return": pa.Table}
+    return compare
 
 
 def text_key(text: Column) -> Column:
