@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from meterline.llm.graph import connected_components
 from meterline.llm import benchmarks, languages, mixing, near_duplicates, repeats, sharding, similar_vectors, text_scores, token_counts, web_records
 
 SCHEMA = "doc_id long, text string, lang string, source string, size long"
@@ -49,6 +50,19 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert found == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_texts_apart_from_their_bucket_meet_all_of_it(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_BLOCK_TEXTS", 3)
+    # Each set is similar to the next one only; the last one is similar to none.
+    sets = [(bytes([i]), list(range(3 * i, 3 * i + 40))) for i in range(12)] + [(b"x", [999])]
+    buckets = spark.createDataFrame([(k, 7, len(v)) for k, v in sets], "key binary, bucket long, n_shingles long")
+    roots = spark.createDataFrame([(bytes([i]), bytes([0])) for i in range(5)], "node binary, root binary")
+    sets = spark.createDataFrame(sets, "key binary, shingles array<long>")
+    links = near_duplicates._links_in_blocks(buckets, roots, sets, 85)
+    assert all(abs(r.a[0] - r.b[0]) == 1 for r in links.collect())
+    found = connected_components(links, roots).collect()
+    assert {bytes(r.node): bytes(r.root) for r in found} == {bytes([i]): bytes([0]) for i in range(12)}
+
+
 @pytest.mark.parametrize("crowded", [2000, 1])
 def test_repeats_match_a_count_of_all_windows(docs, texts, monkeypatch, crowded):
     monkeypatch.setattr(repeats, "CROWDED", crowded)
