@@ -36,12 +36,13 @@ from meterline.sources.trips import conform_to
 
 
 def trip_file_stream(
-    spark: SparkSession, sources: list[tuple[str, str]], max_files_per_trigger: int = 1
+    spark: SparkSession, sources: list[tuple[str, str]], max_bytes_per_trigger: int = 8 << 30
 ) -> DataFrame:
     """Conformed raw trip rows from file streams, one per (folder, file glob) feed.
 
     Each feed is one schema version; its schema is taken from the footers of
-    the files present when the stream starts.
+    the files present when the stream starts. A micro-batch takes files of
+    each feed up to ``max_bytes_per_trigger``, and one at least.
     """
     streams = []
     for folder, glob in sources:
@@ -49,7 +50,7 @@ def trip_file_stream(
         raw = (
             spark.readStream.schema(schema)
             .option("pathGlobFilter", glob)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
+            .option("maxBytesPerTrigger", max_bytes_per_trigger)
             .parquet(folder)
         )
         streams.append(conform_to(raw, RAW_TRIP_SCHEMA))
@@ -63,19 +64,13 @@ def _pickup_month():
     return F.date_format("tpep_pickup_datetime", "yyyy-MM")
 
 
-def committed_epochs(spark: SparkSession, base: str) -> list[int]:
-    path = f"{base}/committed"
-    if not path_exists(spark, path):
-        return []
-    return sorted(r["epoch"] for r in spark.read.parquet(path).select("epoch").distinct().collect())
-
-
 def _committed(spark: SparkSession, base: str, table: str) -> DataFrame | None:
-    epochs = committed_epochs(spark, base)
-    if not epochs or not path_exists(spark, f"{base}/{table}"):
+    """Rows of ``table`` from finished micro-batches; None before the first."""
+    if not path_exists(spark, f"{base}/committed") or not path_exists(spark, f"{base}/{table}"):
         return None
+    finished = spark.read.parquet(f"{base}/committed").select("epoch")
     stored = spark.read.option("basePath", f"{base}/{table}").parquet(f"{base}/{table}")
-    return stored.where(F.col("epoch").isin(epochs))
+    return stored.join(finished, "epoch", "left_semi")
 
 
 def process_micro_batch(batch: DataFrame, epoch: int, base: str) -> None:
