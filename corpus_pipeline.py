@@ -23,8 +23,14 @@ from meterline.session import work_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without any letter, and fill in the language where it is missing."""
+    """Drop documents without any letter, and fill in the language where it is missing.
+
+    Without a single labelled document there is nothing to learn languages
+    from; they then stay missing.
+    """
     profiles = language_profiles(docs)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("_found", detect_language(F.col("text"), profiles)["lang"])
     kept = found.where(F.col("_found") != UNDETERMINED)
     return kept.withColumn("lang", F.coalesce("lang", "_found")).select(*docs.columns)
