@@ -21,6 +21,9 @@ from meterline.llm.near_duplicates import near_duplicates, text_key
 from meterline.llm.sharding import shard_rows
 from meterline.session import work_dir
 
+# Share of common shingles, in percent, from which texts count as near-duplicates.
+SIMILAR = 80
+
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without any letter, and fill in the language where it is missing.
@@ -38,7 +41,7 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates, the one with the smallest id."""
-    groups = near_duplicates(docs)
+    groups = near_duplicates(docs, SIMILAR)
     kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id", "key").distinct()
     keyed = docs.withColumn("_key", text_key(F.col("text"))).alias("d")
     same = F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")) & (F.col("_key") == F.col("k.key"))

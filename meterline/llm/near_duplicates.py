@@ -11,6 +11,8 @@ bucket in blocks. All links are confirmed on the full shingle sets.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,9 +25,9 @@ from meterline.llm.words import mix, runs, slices, words_of
 from meterline.session import reliable_checkpoint
 
 SHINGLE = 5
-# At similarity 0.85, bands of 6 bins miss a pair with probability (1 - 0.85^6)^32, about 3 in 10 million.
-BANDS, ROWS = 32, 6
-BINS = BANDS * ROWS
+# Bins per band, and how likely a pair that is just similar enough may share no band.
+ROWS = 6
+MISSED = 3e-7
 # Shingle hashes have 50 bits, which leaves 14 for the text's number when all are sorted in one array.
 _BITS = 50
 _SLICE_ROWS = 1 << 14
@@ -33,6 +35,11 @@ _SLICE_ROWS = 1 << 14
 _BLOCK_TEXTS, _BLOCK_SHINGLES = 1000, 1_000_000
 
 
+def band_count(percent: int) -> int:
+    """Bands that miss a pair of this similarity with probability ``MISSED`` at most: 32 for 85 percent, 50 for 80."""
+    return math.ceil(math.log(MISSED) / math.log1p(-((min(percent, 99) / 100) ** ROWS)))
+
+
 def _shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle hashes in order, text by text, and the number of each one's text."""
     words = words_of(texts, lower=True)
@@ -58,26 +65,27 @@ def _densify(values: np.ndarray, full: np.ndarray) -> None:
     step = 0
     while len(row):
         step += 1
-        other = (mix(column.astype(np.uint64) * np.uint64(1 << 32) + np.uint64(step)) % np.uint64(BINS)).astype(np.int64)
+        other = (mix(column.astype(np.uint64) * np.uint64(1 << 32) + np.uint64(step)) % np.uint64(full.shape[1])).astype(np.int64)
         hit = full[row, other]
         values[row[hit], column[hit]] = values[row[hit], other[hit]]
         row, column = row[~hit], column[~hit]
 
 
-def band_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Shingle count and band hashes (one row of ``BANDS``) per text; texts without words get zeros."""
+def band_hashes(texts: pa.Array, n_bands: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingle count and ``n_bands`` band hashes per text; texts without words get zeros."""
+    bins = n_bands * ROWS
     value, text = _shingles(texts)
     counts = np.bincount(text, minlength=len(texts))
-    values = np.zeros((len(texts), BINS), np.uint64)
-    full = np.zeros((len(texts), BINS), bool)
-    bin_of = ((value * np.uint64(BINS)) >> np.uint64(_BITS)).astype(np.int64)
+    values = np.zeros((len(texts), bins), np.uint64)
+    full = np.zeros((len(texts), bins), bool)
+    bin_of = ((value * np.uint64(bins)) >> np.uint64(_BITS)).astype(np.int64)
     # Values are in order, so the first of each bin is its smallest.
-    first = np.flatnonzero(np.diff(text * BINS + bin_of, prepend=-1))
+    first = np.flatnonzero(np.diff(text * bins + bin_of, prepend=-1))
     values[text[first], bin_of[first]] = value[first]
     full[text[first], bin_of[first]] = True
     full[counts == 0] = True
     _densify(values, full)
-    bands = np.zeros((len(texts), BANDS), np.uint64) + np.arange(1, BANDS + 1, dtype=np.uint64)
+    bands = np.zeros((len(texts), n_bands), np.uint64) + np.arange(1, n_bands + 1, dtype=np.uint64)
     for i in range(ROWS):
         bands = mix(bands * np.uint64(0x9E3779B97F4A7C15) + values[:, i::ROWS])
     return counts, bands.view(np.int64)
@@ -89,14 +97,14 @@ def _parts(texts: pa.Array):
             yield part
 
 
-def signature(text: Column) -> Column:
+def signature(text: Column, n_bands: int) -> Column:
     """Struct (n_shingles, bands) per text; texts without words have no bands."""
 
     def sign(texts: pa.Array) -> pa.Array:
-        found = [band_hashes(part) for part in _parts(texts)]
+        found = [band_hashes(part, n_bands) for part in _parts(texts)]
         counts = np.concatenate([c for c, _ in found] or [np.zeros(0, np.int64)])
-        bands = np.concatenate([b for _, b in found] or [np.zeros((0, BANDS), np.int64)])[counts > 0]
-        ends = np.concatenate(([0], np.cumsum(counts > 0) * BANDS)).astype(np.int32)
+        bands = np.concatenate([b for _, b in found] or [np.zeros((0, n_bands), np.int64)])[counts > 0]
+        ends = np.concatenate(([0], np.cumsum(counts > 0) * n_bands)).astype(np.int32)
         return pa.StructArray.from_arrays(
             [pa.array(counts, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(bands.reshape(-1)))],
             names=["n_shingles", "bands"])
@@ -219,7 +227,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     their text. An empty table gives an empty result.
     """
     key = text_key(F.col("text"))
-    signed = docs.select("doc_id", key.alias("key"), signature(F.col("text")).alias("signature"))
+    signed = docs.select("doc_id", key.alias("key"), signature(F.col("text"), band_count(percent)).alias("signature"))
     signed = reliable_checkpoint(signed.select("doc_id", "key", "signature.*"))
     nodes = signed.where("n_shingles > 0").groupBy("key").agg(
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))

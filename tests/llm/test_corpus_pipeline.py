@@ -8,3 +8,10 @@ SCHEMA = "doc_id long, text string, lang string"
 def test_texts_stay_when_no_language_is_labelled(spark):
     docs = spark.createDataFrame([(1, "some words", None), (2, "слово", None), (3, "12 !", None), (4, None, None)], SCHEMA)
     assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [1, 2]
+
+
+def test_texts_that_share_four_fifths_are_near_duplicates(spark):
+    words = [f"w{i}" for i in range(200)]
+    near = [f"other{i}" if i in (30, 80, 130, 180) else w for i, w in enumerate(words)]  # 176 of 216 shingles are common
+    docs = spark.createDataFrame([(1, " ".join(words), None), (2, " ".join(near), None), (3, "apart", None)], SCHEMA)
+    assert sorted(r.doc_id for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()) == [1, 3]
