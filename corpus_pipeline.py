@@ -40,12 +40,18 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, the one with the smallest id."""
-    groups = near_duplicates(docs, SIMILAR)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id", "key").distinct()
-    keyed = docs.withColumn("_key", text_key(F.col("text"))).alias("d")
-    same = F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")) & (F.col("_key") == F.col("k.key"))
-    return keyed.join(kept.alias("k"), same, "left_semi").select(*docs.columns)
+    """Keep one row of each group of near-duplicates, the one with the smallest id; unknown ids come last.
+
+    Ids may repeat or be missing, so rows get a number of their own. It is
+    stored with them, since it could change when they are read again.
+    """
+    folder = work_dir(spark, "corpus", uuid.uuid4().hex)
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    numbered = spark.read.parquet(folder)
+    place = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", text_key(F.col("text")).alias("key"), F.col("_row").alias("row"))
+    groups = near_duplicates(numbered.select(place.alias("doc_id"), "text"), SIMILAR)
+    surplus = groups.where(F.col("doc_id.row") != F.col("component_id.row")).select(F.col("doc_id.row").alias("_row"))
+    return numbered.join(surplus, "_row", "left_anti").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

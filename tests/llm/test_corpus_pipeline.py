@@ -15,3 +15,9 @@ def test_texts_that_share_four_fifths_are_near_duplicates(spark):
     near = [f"other{i}" if i in (30, 80, 130, 180) else w for i, w in enumerate(words)]  # 176 of 216 shingles are common
     docs = spark.createDataFrame([(1, " ".join(words), None), (2, " ".join(near), None), (3, "apart", None)], SCHEMA)
     assert sorted(r.doc_id for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()) == [1, 3]
+
+
+def test_one_row_of_each_group_stays(spark):
+    rows = [(1, "a b c", "x"), (1, "a b c", "x"), (1, "A b c", "x"), (1, "unlike", "x"), (None, "d e", "x"), (None, "d e", "x"), (None, "a b c", "x"), (2, None, "x")]
+    kept = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert sorted((r.doc_id or 0, (r.text or "").lower()) for r in kept) == [(0, "d e"), (1, "a b c"), (1, "unlike"), (2, "")]
