@@ -1,9 +1,10 @@
-"""Near-duplicate embeddings by NN-descent.
+"""Near-duplicate embeddings by random hyperplanes.
 
-A first neighbour graph comes from random hyperplanes. It is refined by local
-joins: whoever shares a neighbour is compared. Lists that are full of links
-grow from round to round. Rounds end when an audit against all vectors finds
-enough of the true links. Pairs at or above the threshold stay.
+Vectors on the same sides of a few random hyperplanes share a bucket. This is
+done with so many sets of hyperplanes that hardly a pair at the threshold never
+shares one, whatever the other vectors are. All vectors of a bucket are
+compared in half precision. That gives components which may be a little too
+large; within them all vectors are compared again in full precision.
 """
 
 from __future__ import annotations
@@ -13,21 +14,21 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.catalog import read_table
 from meterline.llm.graph import connected_components
 from meterline.session import reliable_checkpoint
 
-NEIGHBOURS = 8
-PLANE_SETS = 4
-# Most vectors compared with each other at once.
-BLOCK = 512
-# Vectors whose true links are found by brute force after each round, and the share of links that must be known.
-AUDITED = 200
-RECALL = 0.995
-ROUNDS = 6
+# How likely a pair at the threshold may never share a bucket.
+MISSED = 1e-6
+# Most vectors in a bucket on average, and most that are compared with as many others at once.
+BUCKET, BLOCK = 1024, 4096
+# Rounding unit vectors to half precision changes a cosine by less than this.
+HALF_ERROR = 0.002
+_SLICE = 256
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray, pa.Table]]:
@@ -48,94 +49,92 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray
 
 def _matrix(held: list[pa.RecordBatch]) -> tuple[int, np.ndarray, np.ndarray, pa.Table]:
     table = pa.Table.from_batches(held).combine_chunks()
-    flat = np.concatenate([c.flatten().to_numpy() for c in table.column("unit").chunks])
+    units = table.column("unit")
+    if pa.types.is_binary(units.type):
+        flat = np.frombuffer(b"".join(units.to_pylist()), np.float16).astype(np.float32)
+    else:
+        flat = np.concatenate([c.flatten().to_numpy() for c in units.chunks])
     return table.column("group")[0].as_py(), table.column("node").to_numpy(), flat.reshape(table.num_rows, -1), table
 
 
-def _nearest(most: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """For every member of a group its ``most`` nearest other members."""
+def _plan(counts: dict[int, int], threshold: float) -> dict[int, tuple[int, int, int]]:
+    """Sets of hyperplanes, hyperplanes in each and first bucket number, for the vectors of each length."""
+    same_side = 1 - math.acos(max(-1.0, min(1.0, threshold))) / math.pi
+    plan, first = {}, 0
+    for size, n in sorted(counts.items()):
+        planes = max(0, math.ceil(math.log2(n / BUCKET)))
+        sets = math.ceil(math.log(MISSED) / math.log1p(-min(same_side**planes, 1 - MISSED))) if planes else 1
+        plan[size] = sets, planes, first
+        first += sets << planes
+    return plan
 
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, node, unit, _ in _groups(batches):
-            if len(node) < 2:
-                continue
-            near = unit @ unit.T
-            np.fill_diagonal(near, -2)
-            width = min(most, len(node) - 1)
-            best = np.argpartition(-near, width - 1, axis=1)[:, :width]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(node, width)), pa.array(node[best].ravel()), pa.array(np.take_along_axis(near, best, 1).ravel())], names=["a", "b", "cosine"])
 
-    return join
+def _buckets(plan: dict[int, tuple[int, int, int]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Every vector in half precision, once for each set of hyperplanes, with its bucket as ``root``."""
 
-
-def _local_join(members: DataFrame, vectors: DataFrame, most: int = NEIGHBOURS) -> DataFrame:
-    """Compare the members (``group``, ``node``) of each group; groups over BLOCK members are split at random."""
-    sizes = members.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
-    split = members.join(sizes, "group").select(
-        F.xxhash64("group", F.pmod(F.xxhash64("node", "group"), F.col("parts"))).alias("group"), "node")
-    rows = split.join(vectors, "node").select("group", "node", "unit")
-    return rows.repartition("group").sortWithinPartitions("group").mapInArrow(_nearest(most), "a long, b long, cosine double")
-
-
-def _first_groups(vectors: DataFrame, nodes: int, size: int) -> DataFrame:
-    """Groups of about BLOCK / 4 vectors on the same sides of random hyperplanes, several times over."""
-    planes = max(1, math.ceil(math.log2(max(2, nodes * 4 / BLOCK))))
-    normals = np.random.default_rng(7).normal(size=(PLANE_SETS, planes, size))
-
-    def sides(units: pa.Array) -> pa.Array:
-        unit = units.flatten().to_numpy().reshape(len(units), -1)
-        bits = np.einsum("nd,spd->nsp", unit, normals) > 0
-        code = (bits * (1 << np.arange(planes))).sum(axis=2) * PLANE_SETS + np.arange(PLANE_SETS)
-        return pa.array(list(code), pa.list_(pa.int64()))
-
-    sides.__annotations__ = {"units": pa.Array, "return": pa.Array}
-    return vectors.select("node", F.explode(F.arrow_udf(sides, "array<long>")("unit")).alias("group"))
-
-
-def _audit(vectors: DataFrame, links: DataFrame, threshold: float) -> float:
-    """Share of the true links of a fixed set of vectors that join two vectors of one component."""
-    asked = vectors.orderBy(F.xxhash64("node")).limit(AUDITED).collect()
-    ids, units = np.array([r.node for r in asked]), np.array([r.unit for r in asked])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            node = batch.column("node").to_numpy()
-            near = batch.column("unit").flatten().to_numpy().reshape(len(node), -1) @ units.T
-            row, column = np.nonzero((near >= threshold) & (node[:, None] != ids))
-            yield pa.RecordBatch.from_arrays([pa.array(node[row]), pa.array(ids[column])], names=["a", "b"])
-
-    true = vectors.select("node", "unit").mapInArrow(compare, "a long, b long")
-    of = lambda side: links.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
-    same = F.coalesce((F.col("root_a") == F.col("root_b")).cast("int"), F.lit(0))
-    return true.join(of("a"), "a", "left").join(of("b"), "b", "left").agg(F.coalesce(F.avg(same), F.lit(1.0))).first()[0]
+            sizes = pc.list_value_length(batch.column("unit")).to_numpy()
+            for size in np.unique(sizes).tolist():
+                if size not in plan:
+                    continue
+                part = batch.take(pa.array(np.flatnonzero(sizes == size)))
+                unit = part.column("unit").flatten().to_numpy().reshape(-1, size)
+                half = pa.array([u.tobytes() for u in unit.astype(np.float16)], pa.binary())
+                sets, planes, first = plan[size]
+                for k in range(sets):
+                    normals = np.random.default_rng((7, size, k)).normal(size=(planes, size))
+                    side = (unit @ normals.T > 0) @ (1 << np.arange(planes))
+                    yield pa.RecordBatch.from_arrays([pa.array(first + (k << planes) + side), part.column("node"), half], names=["root", "node", "unit"])
+
+    return deal
+
+
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Deal the members (``root``, ``node``, ``unit``, ``copies``) of each root so that all of them meet.
+
+    Those of a crowded root are dealt to blocks, and every two blocks meet in a
+    group of their own, where ``left`` is compared with ``right``.
+    """
+    crowded = members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).where("blocks > 1")
+    dealt = members.join(F.broadcast(crowded), "root", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    others = F.sequence(F.lit(0), F.col("blocks") - 1)
+    cell = lambda row, column, left, right: F.struct(F.xxhash64("root", row, column).alias("group"), left.alias("left"), right.alias("right"))
+    asks = F.transform(others, lambda other: cell(F.col("block"), other, F.lit(True), F.col("block") == other))
+    told = F.transform(F.filter(others, lambda other: other != F.col("block")), lambda other: cell(other, F.col("block"), F.lit(False), F.lit(True)))
+    cells = dealt.select("node", "unit", "copies", F.explode(F.concat(asks, told)).alias("cell")).select("cell.*", "node", "unit", "copies")
+    return cells.repartition("group").sortWithinPartitions("group")
 
 
-def _count_links(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Links between the two sides of a block pair, for the rows of its left side."""
+def _compare(threshold: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Links (a, b) that hold the components of each group together, and (a, a, n) for each vector with n links to the right side."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, node, unit, table in _groups(batches):
-            left, copies = table.column("left").to_numpy(), table.column("copies").to_numpy()
-            right = table.column("right").to_numpy()
-            near = (unit[left] @ unit[right].T >= threshold) & (node[left][:, None] != node[right])
-            yield pa.RecordBatch.from_arrays([pa.array(node[left]), pa.array((near * copies[right]).sum(axis=1))], names=["node", "n"])
-
-    return count
-
-
-def _link_counts(vectors: DataFrame, roots: DataFrame, threshold: float) -> DataFrame:
-    """Exact number of links of each node. Links never leave a component, so its blocks are compared pair by pair."""
-    members = vectors.join(roots, "node")
-    blocks = members.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = members.join(blocks, "root").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    asks = members.select("*", others.alias("other")).select(
-        F.xxhash64("root", "block", "other").alias("group"), "node", "unit", "copies", F.lit(True).alias("left"), (F.col("block") == F.col("other")).alias("right"))
-    told = members.select("*", others.alias("other")).where("block != other").select(
-        F.xxhash64("root", "other", "block").alias("group"), "node", "unit", "copies", F.lit(False).alias("left"), F.lit(True).alias("right"))
-    pairs = asks.unionByName(told).repartition("group").sortWithinPartitions("group")
-    return pairs.mapInArrow(_count_links(threshold), "node long, n long").groupBy("node").agg(F.sum("n").alias("n"))
+            left, right = (np.flatnonzero(table.column(side).to_numpy()) for side in ("left", "right"))
+            copies = table.column("copies").to_numpy()[right]
+            root = np.arange(len(node))
+            a, b, n = [], [], []
+            for at in range(0, len(left), _SLICE):
+                rows = left[at : at + _SLICE]
+                near = (unit[rows] @ unit[right].T >= threshold) & (rows[:, None] != right)
+                for k in np.flatnonzero(near.any(axis=1)).tolist():
+                    one, linked = rows[k], right[near[k]]
+                    a.append(one)
+                    b.append(one)
+                    n.append(copies[near[k]].sum())
+                    apart = linked[root[linked] != root[one]]
+                    if len(apart):
+                        joined, first = np.unique(root[apart], return_index=True)
+                        a += [one] * len(first)
+                        b += apart[first].tolist()
+                        n += [0] * len(first)
+                        root[np.isin(root, joined)] = root[one]
+            if a:
+                yield pa.RecordBatch.from_arrays([pa.array(node[a]), pa.array(node[b]), pa.array(n, pa.int64())], names=["a", "b", "n"])
+
+    return compare
 
 
 def link_vectors(rows: DataFrame, threshold: float = 0.95) -> DataFrame:
@@ -156,24 +155,14 @@ def link_vectors(rows: DataFrame, threshold: float = 0.95) -> DataFrame:
     keyed = reliable_checkpoint(checked.select("vec_id", unit.alias("unit")).withColumn("key", F.md5(F.col("unit").cast("string"))))
     vectors = reliable_checkpoint(keyed.where("unit is not null").groupBy("key").agg(
         F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("unit").alias("unit")))
-    nodes = vectors.count()
-    found = _local_join(_first_groups(vectors, nodes, size), vectors)
-    links = roots = None
-    for turn in range(ROUNDS):
-        ranked = found.groupBy("a", "b").agg(F.max("cosine").alias("cosine")).withColumn(
-            "rank", F.row_number().over(Window.partitionBy("a").orderBy(F.desc("cosine"), "b")))
-        # A list that holds nothing but links may have more to hold: it doubles with every round.
-        room = F.when(F.col("cosine") >= threshold, NEIGHBOURS << turn).otherwise(NEIGHBOURS)
-        graph = reliable_checkpoint(ranked.where(F.col("rank") <= room).drop("rank"))
-        links = graph.where(F.col("cosine") >= threshold).select("a", "b")
-        roots = connected_components(links, roots)
-        if _audit(vectors, roots, threshold) >= RECALL:
-            break
-        own = graph.select(F.col("a").alias("group"), F.col("b").alias("node"))
-        met = graph.select(F.col("b").alias("group"), F.col("a").alias("node"))
-        itself = vectors.select(F.col("node").alias("group"), "node")
-        found = graph.unionByName(_local_join(own.unionByName(met).unionByName(itself).distinct(), vectors))
-    counts = _link_counts(vectors, roots, threshold)
+    counts = {r.size: r.n for r in vectors.groupBy(F.size("unit").alias("size")).agg(F.count("*").alias("n")).where("n > 1").collect()}
+    buckets = vectors.select("node", "unit").mapInArrow(_buckets(_plan(counts, threshold)), "root long, node long, unit binary")
+    found = "a long, b long, n long"
+    near = _in_blocks(buckets.withColumn("copies", F.lit(1))).mapInArrow(_compare(threshold - HALF_ERROR), found)
+    members = vectors.select("node", "unit", "copies").join(connected_components(near), "node")
+    links = reliable_checkpoint(_in_blocks(members).mapInArrow(_compare(threshold), found))
+    roots = connected_components(links)
+    counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))
     result = vectors.select("key", "node", "copies").join(roots, "node", "left").join(counts, "node", "left").select(
         "key", F.coalesce("root", "node").alias("component"), (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n"))
     return keyed.drop("unit").join(result, "key", "left").select(
