@@ -143,15 +143,14 @@ def link_vectors(rows: DataFrame, threshold: float = 0.95) -> DataFrame:
     Returns ``vec_id``, ``n_links`` (other vectors linked directly) and
     ``component_id`` (smallest vec_id reachable, itself included). Null or
     zero vectors, and those with null or non-finite components, are linked
-    with nothing. Equal vectors are one node, however many there are. Vectors
-    shorter than the longest one are linked with nothing, either.
+    with nothing. Equal vectors are one node, however many there are. Only
+    vectors of the same length are compared.
     """
     value = F.col("embedding").cast("array<double>")
     fine = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(value, lambda x: x != 0)
     norm = F.sqrt(F.aggregate(value, F.lit(0.0), lambda s, x: s + x * x))
     checked = rows.select("vec_id", value.alias("value"), F.coalesce(fine, F.lit(False)).alias("fine"), norm.alias("norm"))
-    size = checked.where("fine").agg(F.coalesce(F.max(F.size("value")), F.lit(0))).first()[0]
-    unit = F.when(F.col("fine") & (F.size("value") == size) & (F.col("norm") > 0), F.transform("value", lambda x: x / F.col("norm")))
+    unit = F.when(F.col("fine") & (F.col("norm") > 0), F.transform("value", lambda x: x / F.col("norm")))
     keyed = reliable_checkpoint(checked.select("vec_id", unit.alias("unit")).withColumn("key", F.md5(F.col("unit").cast("string"))))
     vectors = reliable_checkpoint(keyed.where("unit is not null").groupBy("key").agg(
         F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("unit").alias("unit")))

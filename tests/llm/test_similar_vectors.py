@@ -18,3 +18,10 @@ def test_isolated_pairs_are_found_beside_a_large_family(spark):
     found = {r.vec_id: (r.n_links, r.component_id) for r in similar_vectors.link_vectors(rows).collect()}
     assert [found[i][0] for i in range(2400)] == ((unit @ unit.T >= 0.95).sum(axis=1) - 1).tolist()
     assert all(found[i][1] == found[i + 1000][1] == i for i in range(1000))
+
+
+def test_a_longer_vector_affects_only_itself(spark):
+    vectors = [[1.0, 0.0], [1.0, 0.01], [1.0, 0.0, 0.0], [1.0, 0.01, 0.0], [1.0, 0.0, 0.0, 0.0]]
+    rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in similar_vectors.link_vectors(rows).collect()}
+    assert found == {0: (1, 0), 1: (1, 0), 2: (1, 2), 3: (1, 2), 4: (0, 4)}
