@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from meterline.catalog import read_table
 
 PROFILE_SIZE = 300
-# Labelled rows that profiles are learned from, about; ranks of the first few hundred n-grams settle long before.
+# Labelled rows that each profile is learned from, about; ranks of the first few hundred n-grams settle long before.
 FIT_ROWS = 40_000
+# Texts are sampled in so many parts of a language.
+_PARTS = 1 << 16
 UNDETERMINED = "und"
 # Texts are cut into n-grams in pieces of this many characters while profiles are counted.
 _PIECE = 1 << 20
@@ -82,14 +84,18 @@ def language_profiles(labelled: DataFrame, size: int = PROFILE_SIZE, fit_rows: i
     """The ``size`` most frequent n-grams of each language, most frequent first.
 
     ``labelled`` has columns ``text`` and ``lang``; rows where either is null
-    teach nothing. Beyond ``fit_rows`` rows a share is taken by a hash of the
-    text, so that about ``fit_rows`` remain; their texts count whole. Equal
-    counts are ordered by the packed n-gram, so the same rows always give the
-    same profiles. What comes back is ``size`` numbers per language.
+    teach nothing. A language with up to ``fit_rows`` rows is learned from all
+    of them. Of any other, parts by a hash of the text are taken until they
+    have that many rows; their texts count whole. Equal counts are ordered by
+    the packed n-gram, so the same rows always give the same profiles. What
+    comes back is ``size`` numbers per language.
     """
+    part = F.pmod(F.xxhash64("text"), F.lit(_PARTS))
     known = labelled.where("text is not null and lang is not null").select("lang", "text")
-    share = fit_rows / max(known.count(), fit_rows)
-    known = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    parts = known.groupBy("lang", part.alias("part")).agg(F.count("*").alias("n"))
+    before = F.sum("n").over(Window.partitionBy("lang").orderBy("part")) - F.col("n")
+    last = parts.withColumn("before", before).where(F.col("before") < fit_rows).groupBy("lang").agg(F.max("part").alias("last"))
+    known = known.join(F.broadcast(last), "lang").where(part <= F.col("last")).select("lang", "text")
     counts = known.mapInArrow(_count_by_language, "lang string, gram long, n long").groupBy("lang", "gram").agg(
         F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
