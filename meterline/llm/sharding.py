@@ -1,9 +1,7 @@
-"""Deal documents to shards by balanced label propagation.
+"""Deal documents to even shards, equal texts together.
 
-Equal texts are neighbours. Each starts in a random shard and moves towards
-the shard that holds most of its neighbours, as far as that shard's quota of
-rows allows. Documents without neighbours then fill the shards, so that their
-row counts differ by one at most.
+Groups of equal texts are placed first, each as a whole. Documents without
+copies then fill the shards, so that their row counts differ by one at most.
 """
 
 from __future__ import annotations
@@ -18,8 +16,8 @@ from meterline.llm.numbering import number_rows
 from meterline.session import reliable_checkpoint
 
 SHARDS = 40
-# Rounds end earlier when nothing moves; the first few bring nearly all neighbours together.
-ROUNDS = 8
+# Groups that one task lines up, about.
+_RUN = 20_000
 
 
 def _quotas(rows: int, shards: int) -> list[int]:
@@ -27,47 +25,52 @@ def _quotas(rows: int, shards: int) -> list[int]:
     return [rows // shards + (s < rows % shards) for s in range(shards)]
 
 
-def _propagate(cells: DataFrame, quotas: list[int], rounds: int) -> DataFrame:
-    """Move cells between shards until neighbours are together or ``rounds`` are over.
+def _place_groups(groups: DataFrame, quotas: list[int]) -> tuple[DataFrame, list[int]]:
+    """A shard for each group (``group``, ``rows``), and the places left in every shard.
 
-    A cell is the rows of one group that started in one shard: (``group``,
-    ``start``, ``rows``). Returned with ``shard``, where each ends. A group's
-    cells move to the shard that holds most of its rows. Where more rows ask
-    for a shard than its quota leaves, groups are let in by a random order
-    that changes every round.
+    Groups stand in a line, which is cut into one stretch per shard in
+    proportion to the quotas. Only the last group of a stretch can exceed the
+    quota. These few, one per shard at most, go where there is room for them;
+    their shard is null if there is none.
     """
-    cells = reliable_checkpoint(cells.withColumn("shard", F.col("start")))
-    room_of = F.array(*[F.lit(float(q)) for q in quotas])
-    for turn in range(rounds):
-        held = cells.groupBy("group", "shard").agg(F.sum("rows").alias("held"))
-        goal = held.groupBy("group").agg(F.max_by("shard", F.struct("held", -F.col("shard"))).alias("goal"))
-        asked = reliable_checkpoint(cells.join(goal, "group"))
-        leaves = F.when(F.col("goal") != F.col("shard"), F.col("rows")).otherwise(0)
-        # One row per shard: what it holds, what wants to leave and what asks to come.
-        flow = (
-            asked.select(F.col("shard").alias("at"), F.col("rows").alias("load"), leaves.alias("out"), F.lit(0).alias("come"))
-            .unionByName(asked.select(F.col("goal").alias("at"), F.lit(0).alias("load"), F.lit(0).alias("out"), leaves.alias("come")))
-            .groupBy("at").agg(F.sum("load").alias("load"), F.sum("out").alias("out"), F.sum("come").alias("come")))
-        free = F.get(room_of, F.col("at")) - F.col("load") + F.col("out")
-        let_in = flow.where("come > 0").select(F.col("at").alias("goal"), F.greatest(F.lit(0.0), free / F.col("come")).alias("chance"))
-        luck = F.pmod(F.xxhash64("group", F.lit(turn)), F.lit(1 << 30)) / float(1 << 30)
-        moved = (F.col("goal") != F.col("shard")) & (luck < F.coalesce("chance", F.lit(0.0)))
-        after = asked.join(F.broadcast(let_in), "goal", "left").select(
-            "group", "start", "rows", F.when(moved, F.col("goal")).otherwise(F.col("shard")).alias("shard"), moved.alias("moved"))
-        cells = reliable_checkpoint(after)
-        if cells.where("moved").isEmpty():
-            break
-    return cells.select("group", "start", "shard")
-
-
-def shard_rows(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> DataFrame:
+    count, rows = groups.agg(F.count("*"), F.coalesce(F.sum("rows"), F.lit(0))).first()
+    runs = max(1, count // _RUN)
+    # Large groups stand first, so that most of those at the end of a stretch are small.
+    run = (63 - F.floor(F.log2("rows"))) * runs + F.pmod(F.xxhash64("group"), F.lit(runs))
+    dealt = groups.withColumn("run", run)
+    upto = F.sum("n").over(Window.partitionBy(F.lit(0)).orderBy("run"))
+    firsts = dealt.groupBy("run").agg(F.sum("rows").alias("n")).select("run", (upto - F.col("n")).alias("first"))
+    within = F.sum("rows").over(Window.partitionBy("run").orderBy(F.xxhash64("group"), "group").rowsBetween(Window.unboundedPreceding, 0))
+    line = dealt.withColumn("within", within - F.col("rows")).join(firsts, "run").withColumn("start", F.col("first") + F.col("within"))
+    ends = F.array(*[F.lit(rows * q // max(1, sum(quotas))) for q in accumulate(quotas)])
+    shard = F.size(F.filter(ends, lambda end: end <= F.col("start")))
+    line = reliable_checkpoint(line.select("group", "rows", "start", shard.alias("shard")))
+
+    room, homeless = list(quotas), []
+    for r in line.groupBy("shard").agg(F.sum("rows").alias("held"), F.max(F.struct("start", "group", "rows")).alias("last")).collect():
+        room[r.shard] -= r.held
+        if room[r.shard] < 0:
+            room[r.shard] += r.last.rows
+            homeless.append(r.last)
+    home = F.col("shard")
+    for last in sorted(homeless, key=lambda x: (-x.rows, x.group)):
+        fitting = [s for s, free in enumerate(room) if free >= last.rows]
+        best = min(fitting, key=room.__getitem__) if fitting else None
+        if fitting:
+            room[best] -= last.rows
+        home = F.when(F.col("group") == last.group, F.lit(best).cast("int")).otherwise(home)
+    return line.select("group", home.alias("shard")), room
+
+
+def shard_rows(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Place every row of ``docs`` (``doc_id``, ``text``) in a shard.
 
     Returns ``doc_id``, ``size`` (UTF-8 bytes plus 16), ``text_crc32``,
     ``shard`` from 0 and ``slot``, gapless from 0 in each shard. Shards differ
-    by one row at most. Rows with equal texts share a shard where the quotas
-    allow it; a group of more than half a shard is cut into parts of about
-    that size. Null texts have no neighbours and count as empty. Repeated rows
+    by one row at most. Rows with equal texts share a shard, except for groups
+    (fewer than there are shards) that found no shard with enough room. A
+    group of more than half a shard is cut into parts of about that size. Null
+    texts have no copies and count as empty. Repeated rows
     are placed one by one. An empty table gives an empty result.
     """
     text = F.coalesce("text", F.lit(""))
@@ -82,26 +85,23 @@ def shard_rows(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> D
     groups = thin.where("key is not null").groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     parts = groups.select("key", F.ceil(F.col("n") / part_rows).alias("parts"))
     placed = thin.join(parts, "key", "left").withColumns({
-        "group": F.when(F.col("parts").isNotNull(), F.concat_ws("-", "key", F.pmod("luck", F.col("parts")))),
-        "start": F.pmod(F.shiftright("luck", 20), F.lit(shards)).cast("int")}).drop("parts", "key")
+        "group": F.when(F.col("parts").isNotNull(), F.concat_ws("-", "key", F.pmod("luck", F.col("parts"))))}).drop("parts", "key")
 
-    linked = placed.where("group is not null")
-    cells = _propagate(linked.groupBy("group", "start").agg(F.count("*").alias("rows")), quotas, rounds)
-    linked = number_rows(linked.join(cells, ["group", "start"]), "slot", ["shard"], F.col("luck"), total)
-    linked = reliable_checkpoint(linked.select("doc_id", "size", "text_crc32", "luck", "shard", "slot"))
-
-    quota = F.get(F.array(*[F.lit(q) for q in quotas]), F.col("shard"))
-    used = {r.shard: r.n for r in linked.where(F.col("slot") < quota).groupBy("shard").agg(F.count("*").alias("n")).collect()}
-    ends = list(accumulate(q - used.get(s, 0) for s, q in enumerate(quotas)))
     columns = ["doc_id", "size", "text_crc32", "luck"]
-    rest = placed.where("group is null").select(*columns).unionByName(linked.where(F.col("slot") >= quota).select(*columns))
+    linked = placed.where("group is not null")
+    homes, room = _place_groups(linked.groupBy("group").agg(F.count("*").alias("rows")), quotas)
+    linked = linked.join(homes, "group").select(*columns, "shard")
+    together = number_rows(linked.where("shard is not null"), "slot", ["shard"], F.col("luck"), total)
+    used = [q - free for q, free in zip(quotas, room, strict=True)]
+    ends = list(accumulate(room))
+    rest = placed.where("group is null").select(*columns).unionByName(linked.where("shard is null").select(*columns))
     rest = number_rows(rest.withColumn("all", F.lit(0)), "place", ["all"], F.col("luck"), total)
     # The free places of shard 0 come first, then those of shard 1, and so on.
     rest = rest.withColumn("shard", F.size(F.filter(F.array(*[F.lit(e) for e in ends]), lambda e: e <= F.col("place"))))
-    base = F.get(F.array(*[F.lit(used.get(s, 0) - (ends[s - 1] if s else 0)) for s in range(shards)]), F.col("shard"))
+    base = F.get(F.array(*[F.lit(used[s] - (ends[s - 1] if s else 0)) for s in range(shards)]), F.col("shard"))
     rest = rest.withColumn("slot", F.col("place") + base)
     out = ["doc_id", "size", "text_crc32", F.col("shard").cast("int").alias("shard"), F.col("slot").cast("long").alias("slot")]
-    return linked.where(F.col("slot") < quota).select(*out).unionByName(rest.select(*out))
+    return together.select(*out).unionByName(rest.select(*out))
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
