@@ -8,7 +8,7 @@ checked by audit queries rather than enforced on write.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -121,14 +121,13 @@ def location_with_borough(dim_location: DataFrame, spark: SparkSession | None =
     )
 
 
-def conform_fact_types(clean: DataFrame) -> DataFrame:
+def fact_type_columns() -> list[Column]:
     """The nineteen trip columns with the three code columns narrowed to int."""
-    return clean.select(
-        *[
-            F.col(n).try_cast("int").alias(n) if n in FACT_INT_COLUMNS else F.col(n)
-            for n in TRIP_COLUMNS
-        ]
-    )
+    return [F.col(n).try_cast("int").alias(n) if n in FACT_INT_COLUMNS else F.col(n) for n in TRIP_COLUMNS]
+
+
+def conform_fact_types(clean: DataFrame) -> DataFrame:
+    return clean.select(*fact_type_columns())
 
 
 def with_trip_id(typed: DataFrame) -> DataFrame:
@@ -214,30 +213,44 @@ def audit_foreign_keys(references: list[tuple[str, DataFrame, str, DataFrame, st
     return result
 
 
-def warehouse_references(fact: DataFrame, dim_time: DataFrame, dim_location: DataFrame):
-    """The eight references of the warehouse, for ``audit_foreign_keys``."""
-    spark = fact.sparkSession
-    return [
-        ("fact.VendorID", fact, "VendorID", dim_vendor(spark), "vendorID"),
-        ("fact.RatecodeID", fact, "RatecodeID", dim_ratecode(spark), "RatecodeID"),
-        ("fact.payment_type", fact, "payment_type", dim_payment(spark), "payment_id"),
-        ("fact.PULocationID", fact, "PULocationID", dim_location, "location_id"),
-        ("fact.DOLocationID", fact, "DOLocationID", dim_location, "location_id"),
-        ("fact.pickup", fact, "tpep_pickup_datetime", dim_time, "full_datetime"),
-        ("fact.dropoff", fact, "tpep_dropoff_datetime", dim_time, "full_datetime"),
-        ("dim_location.borough_id", dim_location, "borough_id", dim_borough(spark), "borough_id"),
-    ]
-
-
-def warehouse_keys(fact: DataFrame, dim_time: DataFrame, dim_location: DataFrame):
-    """The seven tables and keys of the warehouse, for ``audit_primary_keys``."""
+# The key of every warehouse table.
+WAREHOUSE_KEYS = {
+    "fact": "id",
+    "dim_time": "full_datetime",
+    "dim_location": "location_id",
+    "payment": "payment_id",
+    "ratecode": "RatecodeID",
+    "vendor": "vendorID",
+    "borough": "borough_id",
+}
+
+# References between them: name, child, its column, parent. They point at the parent's key.
+WAREHOUSE_REFERENCES = [
+    ("fact.VendorID", "fact", "VendorID", "vendor"),
+    ("fact.RatecodeID", "fact", "RatecodeID", "ratecode"),
+    ("fact.payment_type", "fact", "payment_type", "payment"),
+    ("fact.PULocationID", "fact", "PULocationID", "dim_location"),
+    ("fact.DOLocationID", "fact", "DOLocationID", "dim_location"),
+    ("fact.pickup", "fact", "tpep_pickup_datetime", "dim_time"),
+    ("fact.dropoff", "fact", "tpep_dropoff_datetime", "dim_time"),
+    ("dim_location.borough_id", "dim_location", "borough_id", "borough"),
+]
+
+
+def warehouse_tables(fact: DataFrame, dim_time: DataFrame, dim_location: DataFrame) -> dict[str, DataFrame]:
+    """The seven tables of a warehouse, with the four fixed code dimensions, by the names audits use."""
     spark = fact.sparkSession
     return {
-        "fact": (fact, "id"),
-        "dim_time": (dim_time, "full_datetime"),
-        "dim_location": (dim_location, "location_id"),
-        "payment": (dim_payment(spark), "payment_id"),
-        "ratecode": (dim_ratecode(spark), "RatecodeID"),
-        "vendor": (dim_vendor(spark), "vendorID"),
-        "borough": (dim_borough(spark), "borough_id"),
+        "fact": fact, "dim_time": dim_time, "dim_location": dim_location, "payment": dim_payment(spark),
+        "ratecode": dim_ratecode(spark), "vendor": dim_vendor(spark), "borough": dim_borough(spark),
     }
+
+
+def warehouse_references(tables: dict[str, DataFrame]) -> list[tuple[str, DataFrame, str, DataFrame, str]]:
+    """The eight references of the warehouse, for ``audit_foreign_keys``."""
+    return [(name, tables[child], column, tables[parent], WAREHOUSE_KEYS[parent]) for name, child, column, parent in WAREHOUSE_REFERENCES]
+
+
+def warehouse_keys(tables: dict[str, DataFrame]) -> dict[str, tuple[DataFrame, str]]:
+    """The seven tables and keys of the warehouse, for ``audit_primary_keys``."""
+    return {name: (tables[name], key) for name, key in WAREHOUSE_KEYS.items()}

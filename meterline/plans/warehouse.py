@@ -23,14 +23,14 @@ def dim_location_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def audit_primary_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = catalog.warehouse(spark, tables_dir)
-    keys = warehouse.warehouse_keys(wh.fact, wh.dim_time, catalog.dim_location(spark, tables_dir))
-    return warehouse.audit_primary_keys(keys)
+    tables = warehouse.warehouse_tables(wh.fact, wh.dim_time, catalog.dim_location(spark, tables_dir))
+    return warehouse.audit_primary_keys(warehouse.warehouse_keys(tables))
 
 
 def audit_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     wh = catalog.warehouse(spark, tables_dir)
-    refs = warehouse.warehouse_references(wh.fact, wh.dim_time, catalog.dim_location(spark, tables_dir))
-    return warehouse.audit_foreign_keys(refs)
+    tables = warehouse.warehouse_tables(wh.fact, wh.dim_time, catalog.dim_location(spark, tables_dir))
+    return warehouse.audit_foreign_keys(warehouse.warehouse_references(tables))
 
 
 def trips_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:

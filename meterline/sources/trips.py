@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from meterline.schemas import RAW_TRIP_SCHEMA
+from meterline.schemas import RAW_TRIP_SCHEMA, SOURCE_FILE
 
 _LONG_LIMIT = 2.0**63  # one more than the largest bigint
 
@@ -60,7 +60,18 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(plain.inputFiles())
 
 
+# The last part of a path that ends in a month: a monthly file, or the folder that holds its parts.
+_MONTHLY_NAME = r"^.*/([^/]*\d{4}-\d{2}\.parquet)(?:/.*)?$"
+
+
 def _merged_scan(spark: SparkSession, paths: list[str]) -> DataFrame:
+    rows = _plain_scan(spark, paths)
+    if SOURCE_FILE in rows.columns:
+        return rows
+    return rows.withColumn(SOURCE_FILE, F.nullif(F.regexp_extract("_metadata.file_path", _MONTHLY_NAME, 1), F.lit("")))
+
+
+def _plain_scan(spark: SparkSession, paths: list[str]) -> DataFrame:
     reader = spark.read.option("mergeSchema", "true")
     try:
         return reader.parquet(*paths)
@@ -95,7 +106,8 @@ def read_trip_months(spark: SparkSession, paths: list[str], schema: T.StructType
 
     A folder may hold months of several schema versions. One scan per run of
     files that can be read together, then ``unionByName``; repeated rows stay
-    repeated and no value is altered beyond the type conformance.
+    repeated and no value is altered beyond the type conformance. Where files
+    have no ``source_file`` column, it is taken from the month in their path.
     """
     parts = [conform_to(part, schema) for part in _readable_together(spark, paths)]
     result = parts[0]

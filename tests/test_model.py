@@ -1,10 +1,12 @@
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from meterline import catalog
 from meterline.operators import features, model
 from meterline.plans import modeling, quoting
+from meterline.releases import current_release
 
 
 def test_training_summary_and_the_error_law(spark, sf001):
@@ -26,15 +28,42 @@ def test_training_stops_at_the_first_long_pause():
 
 
 def test_retraining_puts_the_better_model_in_service(spark, sf0001):
-    settings = model.BoostingSettings(max_depth=3, first_budget=4, max_rounds=4)
+    settings = model.BoostingSettings(max_depth=3, max_rounds=4)
     rows = {r.model: r for r in modeling.retrain_fare_model(spark, sf0001, settings).collect()}
     serving, candidate = rows["serving"], rows["candidate"]
     assert serving.n_test == candidate.n_test > 0 and candidate.n_train > serving.n_train
     assert candidate.in_service == (candidate.test_rmse < serving.test_rmse) != serving.in_service
     newest = catalog.clean_trip_rows(spark, sf0001).where("source_file = 'taxi_trips_2025-12.parquet'")
     test = features.split_trips(features.fare_features(newest)).where("split = 'test'")
-    kept = modeling.load_fare_model(modeling.service_model_dir(spark, sf0001))
+    root = modeling.service_root(spark, sf0001)
+    kept = modeling.model_in_service(spark, root)
     assert math.isclose(model.rmse(kept, test), min(serving.test_rmse, candidate.test_rmse))
+    release = current_release(spark, root)
+    modeling.retrain_fare_model(spark, sf0001, settings)
+    assert current_release(spark, root) == release  # the same result leaves the model in service as it is
+
+
+def test_rounds_equal_one_long_fit_and_can_be_continued(spark, sf0001):
+    rows = modeling.split_trips(spark, sf0001).where("split <> 'test'")
+    train, validation = (rows.where(F.col("split") == s) for s in ("train", "validation"))
+    whole = model.fit_with_patience(train, validation, model.BoostingSettings(max_depth=3, max_rounds=5))
+    long = model.fare_pipeline(5, 0.1, 3).fit(model.trainable(train))
+    assert whole.validation_curve == pytest.approx(model.per_round_rmse(long, validation), rel=1e-12)
+    assert whole.train_curve == pytest.approx(model.per_round_rmse(long, train), rel=1e-12)
+    start = model.first_trees(long, 2)
+    grown = model.fit_with_patience(train, validation, model.BoostingSettings(max_depth=3, max_rounds=3), start)
+    assert grown.validation_curve == pytest.approx(whole.validation_curve[2:], rel=1e-12)
+    assert grown.model.stages[-1].getNumTrees == 2 + grown.rounds
+    keep = ["trip_distance", "duration", "PULocationID"]
+    assert model.predict(model.first_trees(grown.model, 2), rows, keep).collect() == model.predict(start, rows, keep).collect()
+
+
+def test_a_model_grows_month_by_month(spark, sf0001):
+    found = modeling.grow_fare_model(spark, sf0001, model.BoostingSettings(max_depth=3, max_rounds=3, patience=1)).collect()
+    assert [r.source_file for r in found] == [f"taxi_trips_2025-{m:02d}.parquet" for m in range(7, 13)]
+    assert found[0].rounds >= 1 and found[0].rmse_before is None
+    assert all(r.n_train > 0 and r.rmse_after > 0 for r in found)
+    assert all(r.rmse_after == r.rmse_before for r in found[1:] if r.rounds == 0)
 
 
 def test_first_trees_equal_a_shorter_fit(spark, sf0001):
@@ -96,7 +125,7 @@ def test_grid_search_mechanics_on_a_small_grid(spark, sf0001):
     # A deliberately small grid that exercises the search quickly; the job's
     # default grids are the full ones.
     one = {"rounds": [2, 4], "learning_rate": [0.1, 0.3], "max_depth": [2], "folds": 2}
-    two = {"learning_rate": [0.1], "max_depth": [2, 3], "folds": 2, "first_budget": 4, "patience": 2, "max_rounds": 8}
+    two = {"learning_rate": [0.1], "max_depth": [2, 3], "folds": 2, "patience": 2, "max_rounds": 8}
     rows = modeling.tune_fare_model(spark, sf0001, one, two, parallelism=2).collect()
     assert len(rows) == 4 + 2
     for grid in (1, 2):

@@ -83,11 +83,11 @@ def test_key_audits_report_planted_faults(spark):
     dim_time = warehouse.build_dim_time(fact)
     location = spark.createDataFrame([(100, "A", "Boro Zone", 4), (101, "B", "Boro Zone", 9)],
                                      "location_id int, zone_name string, service_zone string, borough_id int")
-    keys = warehouse.warehouse_keys(doubled, dim_time, location)
+    keys = warehouse.warehouse_keys(warehouse.warehouse_tables(doubled, dim_time, location))
     offenders = {(r.table_name, r.key_value) for r in warehouse.audit_primary_keys(keys).collect()}
     assert ("fact", None) in offenders and len(offenders) == 2
     orphan = fact.withColumn("VendorID", F.lit(5)).unionByName(fact.withColumn("RatecodeID", F.lit(None).cast("int")))
-    refs = warehouse.warehouse_references(orphan, dim_time, location)
+    refs = warehouse.warehouse_references(warehouse.warehouse_tables(orphan, dim_time, location))
     found = {(r.reference, r.child_value) for r in warehouse.audit_foreign_keys(refs).collect()}
     assert found == {("fact.VendorID", "5"), ("dim_location.borough_id", "9")}
 
@@ -108,6 +108,13 @@ def test_revenue_per_minute_is_a_mean_of_ratios(spark):
     assert math.isclose(row.renta, 1.25)
 
 
+def test_correlation_with_nan_is_nan_and_not_one(spark):
+    rows = [trip(trip_distance=float(i), tip_amount=tip) for i, tip in enumerate([1.0, float("nan"), 3.0], start=1)]
+    m = {(r.x, r.y): r.r for r in reports.measure_correlation(warehouse.build_fact(trips_df(spark, rows))).collect()}
+    assert math.isnan(m["tip_amount", "trip_distance"]) and math.isnan(m["tip_amount", "tip_amount"])
+    assert m["trip_distance", "trip_distance"] == 1.0 and m["fare_amount", "trip_distance"] is None
+
+
 def test_correlation_of_a_constant_is_null(spark):
     rows = [trip(passenger_count=1, fare_amount=float(i + 1), total_amount=float(i + 5)) for i in range(5)]
     m = {(r.x, r.y): r.r for r in reports.measure_correlation(warehouse.build_fact(trips_df(spark, rows))).collect()}
