@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from meterline.functions.timecols import minutes_between
 from meterline.operators.features import distinct_requests
 from meterline.operators.quantiles import exact_group_medians
+from meterline.operators.warehouse import UNKNOWN_ZONE_IDS
+from meterline.session import reliable_checkpoint
 
 METRES_PER_MILE = 1609.34
 
@@ -108,3 +110,35 @@ def estimate_routes(requests: DataFrame, routes: DataFrame, zones: DataFrame, hi
         .alias("duration"),
         source.alias("source"),
     )
+
+
+def chained_routes(history: DataFrame) -> DataFrame:
+    """Minutes and distance between any two zones that known zone pairs connect, however many it takes.
+
+    ``history`` comes from :func:`zone_pair_history`. A pair with trips of its
+    own (``known``) keeps its own medians; any other gets the quickest chain of
+    known pairs. Zones that are no places are left out. Each round extends only
+    the routes that the last one found or made quicker, so it ends with the
+    longest quickest chain; there are never more routes than pairs of zones.
+    """
+    places = lambda c: ~F.col(c).isin(*UNKNOWN_ZONE_IDS)
+    legs = history.where(places("PULocationID") & places("DOLocationID") & (F.col("PULocationID") != F.col("DOLocationID"))).select(
+        "PULocationID", "DOLocationID", F.col("median_minutes").alias("minutes"), F.col("median_distance").alias("distance"))
+    legs = reliable_checkpoint(legs)
+    pair = ["PULocationID", "DOLocationID"]
+    # Of equally quick chains the shorter one counts.
+    route = F.struct("minutes", "distance").alias("route")
+    routes = newest = legs.select(*pair, route)
+    following = legs.select(F.col("PULocationID").alias("via"), F.col("DOLocationID").alias("to"), F.col("minutes").alias("more"), F.col("distance").alias("further"))
+    while not newest.isEmpty():
+        longer = newest.join(following, newest["DOLocationID"] == following["via"]).where(F.col("PULocationID") != F.col("to"))
+        longer = longer.select("PULocationID", F.col("to").alias("DOLocationID"), F.struct(
+            (F.col("route.minutes") + F.col("more")).alias("minutes"), (F.col("route.distance") + F.col("further")).alias("distance")).alias("route"))
+        best = longer.groupBy(*pair).agg(F.min("route").alias("found"))
+        both = reliable_checkpoint(routes.join(best, pair, "full").withColumn(
+            "better", F.col("found").isNotNull() & (F.col("route").isNull() | (F.col("found.minutes") < F.col("route.minutes")))))
+        routes = both.select(*pair, F.when(F.col("better"), F.col("found")).otherwise(F.col("route")).alias("route"))
+        newest = routes.join(both.where("better").select(*pair), pair, "left_semi")
+    own = legs.select(*pair, F.lit(True).alias("known"), F.struct("minutes", "distance").alias("own"))
+    found = routes.join(own, pair, "left").withColumn("route", F.coalesce("own", "route"))
+    return found.select(*pair, F.coalesce("known", F.lit(False)).alias("known"), "route.minutes", "route.distance")

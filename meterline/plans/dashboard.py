@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meterline import catalog
-from meterline.operators import explore, forecast, reports
+from meterline.operators import distributions, explore, forecast, reports
 from meterline.operators.features import fare_features as build_fare_features
-from meterline.session import dataset_name, work_dir
+from meterline.session import dataset_name, is_complete_table, work_dir
 
 
 def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -373,6 +373,41 @@ def implausible_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return explore.implausible_trips(catalog.fact(spark, tables_dir))
 
 
+def measure_scatter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every two of the five trip measures against each other, over all trips."""
+    return distributions.measure_scatter(catalog.fact(spark, tables_dir))
+
+
+def zone_fares_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical and extreme trip totals per pickup zone for any span of months.
+
+    Monthly sketches are stored once per warehouse version; spans are merged from these.
+    """
+    wh = catalog.warehouse(spark, tables_dir)
+    target = work_dir(spark, "fare_sketches", wh.version)
+    if not is_complete_table(spark, target):
+        distributions.monthly_fare_sketches(wh.fact).write.mode("overwrite").parquet(target)
+    return distributions.fares_by_span(spark.read.parquet(target))
+
+
+MEASURE_SCATTER_SQL = _SQL + f"""
+, long AS (
+  SELECT id, m, v FROM (
+    SELECT row_number() OVER () AS id, {", ".join(f"CAST({m} AS DOUBLE) AS {m}" for m in distributions.SCATTER_MEASURES)} FROM fact
+  ) UNPIVOT (v FOR m IN ({", ".join(distributions.SCATTER_MEASURES)}))
+  WHERE {catalog.not_nan_sql("v")}
+), counted AS (
+  SELECT m, v, count(*) OVER (PARTITION BY m ORDER BY v) AS upto, count(*) OVER (PARTITION BY m) AS n FROM long
+), tops AS (SELECT m, min(v) AS top FROM counted WHERE 100 * upto >= 99 * n GROUP BY m
+), cells AS (
+  SELECT id, m, top, list_position({distributions.SCATTER_MEASURES}, m) AS place,
+         CAST(CASE WHEN top <= 0 THEN 0 WHEN v >= top THEN 50 ELSE greatest(0, floor(50 * v / top)) END AS INTEGER) AS cell
+  FROM long JOIN tops USING (m)
+)
+SELECT a.m AS x, b.m AS y, a.cell AS x_cell, b.cell AS y_cell, a.cell * a.top / 50 AS x_start, b.cell * b.top / 50 AS y_start, count(*) AS trips
+FROM cells a JOIN cells b ON a.id = b.id AND a.place < b.place GROUP BY ALL
+"""
+
 ZONE_HOUR_DEMAND_SQL = _SQL + """
 , cells AS (
   SELECT PULocationID AS location_id, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS hour, count(*) AS trips,

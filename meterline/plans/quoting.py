@@ -57,6 +57,11 @@ def zone_pair_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def route_all_zone_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Minutes and distance between all zones that past trips connect, directly or by way of others."""
+    return routing.chained_routes(zone_pair_history(spark, tables_dir))
+
+
 def estimate_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routing.estimate_routes(
         _requests(spark, tables_dir),
