@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from meterline.catalog import read_table
 from meterline.llm.graph import connected_components
+from meterline.llm.membership import likely_members
 from meterline.llm.words import mix, runs, slices, words_of
 from meterline.session import reliable_checkpoint
 
@@ -128,6 +129,14 @@ def shingle_set(text: Column) -> Column:
     return F.arrow_udf(collect, "array<long>").asNondeterministic()(text)
 
 
+def _different(buckets: DataFrame) -> DataFrame:
+    """Of buckets with the same members only one, and how many ``times`` there were; similar texts share many."""
+    print_of = lambda seed: F.bit_xor(F.xxhash64(F.lit(seed), "key"))
+    alike = buckets.groupBy("bucket", "n").agg(print_of(1).alias("a"), print_of(2).alias("b"))
+    kept = alike.groupBy("n", "a", "b").agg(F.min("bucket").alias("bucket"), F.count("*").alias("times"))
+    return reliable_checkpoint(buckets.join(kept.select("bucket", "times"), "bucket"))
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) whose sets' intersection is at least ``percent`` of their union."""
     of = lambda side: sets.select(F.col("key").alias(side), F.col("shingles").alias(f"set_{side}"))
@@ -232,12 +241,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     nodes = signed.where("n_shingles > 0").groupBy("key").agg(
         F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
     members = nodes.select("key", "n_shingles", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    buckets = reliable_checkpoint(members.join(shared, "bucket"))
+    shared = reliable_checkpoint(members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"))
+    buckets = _different(reliable_checkpoint(likely_members(members, shared, "bucket", shared.count()).join(shared, "bucket")))
     # The text whose buckets hold the most others is nearest to all of its group, so it ranks first.
-    ranks = reliable_checkpoint(buckets.groupBy("key").agg(F.sum("n").alias("rank")))
-    texts = docs.select(key.alias("key"), "text").join(ranks.select("key"), "key", "left_semi")
-    sets = reliable_checkpoint(texts.select("key", shingle_set(F.col("text")).alias("shingles")).dropDuplicates(["key"]))
+    ranks = reliable_checkpoint(buckets.groupBy("key").agg(F.sum(F.col("n") * F.col("times")).alias("rank")))
+    texts = likely_members(docs.select(key.alias("key"), "text"), ranks, "key", ranks.count()).join(ranks.select("key"), "key")
+    sets = reliable_checkpoint(texts.dropDuplicates(["key"]).select("key", shingle_set(F.col("text")).alias("shingles")))
     roots = _confirmed_components(buckets.join(ranks, "key"), sets, percent)
 
     grouped = nodes.select("key", "id").join(roots.withColumnRenamed("node", "key"), "key")
