@@ -23,50 +23,75 @@ from meterline.session import work_dir
 
 # Share of common shingles, in percent, from which texts count as near-duplicates.
 SIMILAR = 80
+# Words of benchmark items, once in lower case, and how many an item needs to count.
+BENCHMARK_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+SHORTEST_ITEM = 5
+
+
+def _packed(docs: DataFrame, *used: str) -> DataFrame:
+    """``text`` and the ``used`` columns, with all others out of sight in one column, so no stage can clash with their names."""
+    return docs.select("text", *used, F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("rest"))
+
+
+def _unpacked(packed: DataFrame, columns: list[str]) -> DataFrame:
+    return packed.select(*["text" if c == "text" else F.col("rest")[c].alias(c) for c in columns])
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without any letter, and fill in the language where it is missing.
+    """Drop documents without any letter, null texts included, and fill in the language where it is missing.
 
     Without a single labelled document there is nothing to learn languages
-    from; they then stay missing.
+    from; they then stay missing. Rows are judged one by one, so repeated rows
+    all stay or all go. An empty table stays empty.
     """
     profiles = language_profiles(docs)
     if not profiles:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn("_found", detect_language(F.col("text"), profiles)["lang"])
-    kept = found.where(F.col("_found") != UNDETERMINED)
-    return kept.withColumn("lang", F.coalesce("lang", "_found")).select(*docs.columns)
+    found = _packed(docs).withColumn("found", detect_language(F.col("text"), profiles)["lang"])
+    kept = found.where(F.col("found") != UNDETERMINED)
+    lang = F.coalesce(F.col("rest.lang"), "found")
+    return _unpacked(kept.withColumn("rest", F.col("rest").withField("lang", lang)), docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one row of each group of near-duplicates, the one with the smallest id; unknown ids come last.
 
     Ids may repeat or be missing, so rows get a number of their own. It is
-    stored with them, since it could change when they are read again.
+    stored with them, since it could change when they are read again. Rows
+    without any word, null texts included, all stay.
     """
     folder = work_dir(spark, "corpus", uuid.uuid4().hex)
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    _packed(docs, "doc_id").withColumn("row", F.monotonically_increasing_id()).write.parquet(folder)
     numbered = spark.read.parquet(folder)
-    place = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", text_key(F.col("text")).alias("key"), F.col("_row").alias("row"))
+    place = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", text_key(F.col("text")).alias("key"), "row")
     groups = near_duplicates(numbered.select(place.alias("doc_id"), "text"), SIMILAR)
-    surplus = groups.where(F.col("doc_id.row") != F.col("component_id.row")).select(F.col("doc_id.row").alias("_row"))
-    return numbered.join(surplus, "_row", "left_anti").select(*docs.columns)
+    surplus = groups.where(F.col("doc_id.row") != F.col("component_id.row")).select(F.col("doc_id.row").alias("row"))
+    return _unpacked(numbered.join(surplus, "row", "left_anti"), docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that repeat a passage of a benchmark item."""
-    found = find_passages(docs, read_table(spark, tables_dir, "benchmark"), result="_passages")
-    return found.where(F.col("_passages.n_hit") == 0).select(*docs.columns)
+    """Drop documents that repeat a passage of a benchmark item.
+
+    Items of fewer than five words are passed over: "yes" or a name occurs in
+    clean documents, too. Null texts have no passages and stay; repeated rows
+    all stay or all go.
+    """
+    words = F.regexp_count(F.lower("text"), F.lit(BENCHMARK_WORD))
+    items = read_table(spark, tables_dir, "benchmark").where(words >= SHORTEST_ITEM)
+    found = find_passages(_packed(docs), items, result="passages")
+    return _unpacked(found.where(F.col("passages.n_hit") == 0), docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take documents so that sources come near their target weights; a document may be taken twice."""
-    return repeat_rows(mix_sources(docs)).select(*docs.columns)
+    """Take documents so that sources come near their target weights; a document may be taken twice.
+
+    Null texts have no words and are not taken more than once; null sources are one source.
+    """
+    return _unpacked(repeat_rows(mix_sources(_packed(docs, "doc_id", "source"))), docs.columns)
 
 
 def sharded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Shard and slot of every document, copies of a document together."""
+    """Shard and slot of every document, copies of a document together; null texts count as empty and have no copies."""
     return shard_rows(docs)
 
 
