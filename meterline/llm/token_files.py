@@ -17,13 +17,15 @@ import struct
 import uuid
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import islice
+from operator import itemgetter
 from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -41,6 +43,8 @@ END_OF_DOCUMENT = 1
 _TRAILER = struct.Struct("<4sIQQQQ")
 _MAGIC = b"TOKF"
 _BATCH_BYTES = 1 << 23
+# Words up to so many bytes are remembered with their ids, so many at a time.
+_SHORT_WORD, _REMEMBERED = 64, 1 << 18
 
 
 def pack_ids(ids: np.ndarray, bits: int) -> bytes:
@@ -125,28 +129,70 @@ class TokenWriter:
         self.out.close()
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(path: str) -> Tokenizer:
-    """Kept by each Python worker. Spark fills the cores with tasks, so each one encodes in a single thread."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Tokenizer.from_file(path)
+class TextEncoder:
+    """Encodes whole texts with a tokenizer file; ids are little-endian unsigned 32-bit numbers.
 
+    If the tokenizer drops white space, a text's ids are those of its words one
+    after the other, so each different word is encoded once.
+    """
 
-def token_ids(text: Column, tokenizer: str, end: int = END_OF_DOCUMENT) -> Column:
-    """Ids of each whole text as little-endian unsigned 32-bit numbers, with ``end`` after them; null counts as empty.
+    def __init__(self, path: str) -> None:
+        # Spark fills the cores with tasks, so each one encodes in a single thread.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_file(path)
+        self.by_word = self._drops_white_space()
+        self.known: dict[bytes, bytes] = {}
+
+    def _drops_white_space(self) -> bool:
+        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        return all(ids(blank.join(("One", "two's", "3"))) == ids("One") + ids("two's") + ids("3") == ids(f"{blank}One{blank}two's{blank * 2}3{blank}")
+                   for blank in " \t\n\v\f\r")
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        whole = [t or "" for t in texts.to_pylist()]
+        if not self.by_word:
+            for found in self.tokenizer.encode_batch_fast(whole, add_special_tokens=False):
+                yield np.array(found.ids, "<u4").tobytes()
+            return
+        words = [text.encode().split() for text in whole]
+        if len(self.known) > _REMEMBERED:  # common words come early, so the first half is worth most
+            self.known = dict(islice(self.known.items(), _REMEMBERED // 2))
+        new = list(set().union(*words).difference(self.known))
+        for at in range(0, len(new), 1000):
+            self.known.update(zip(new[at : at + 1000], self._ids_of_words(new[at : at + 1000]), strict=True))
+        for own in words:
+            yield b"".join(map(self.known.__getitem__, own))
+        for word in new:
+            if len(word) > _SHORT_WORD:
+                del self.known[word]
+
+    def _ids_of_words(self, words: list[bytes]) -> Iterator[bytes]:
+        """Encode many words as one text and part the ids by where their characters lie."""
+        text = [word.decode() for word in words]
+        found = self.tokenizer.encode(" ".join(text), add_special_tokens=False)
+        ids = np.array(found.ids, "<u4").tobytes()
+        place = np.fromiter(map(itemgetter(0), found.offsets), np.int64, len(ids) // 4)
+        ends = (4 * np.searchsorted(place, np.cumsum([len(word) + 1 for word in text]))).tolist()
+        return map(ids.__getitem__, map(slice, [0, *ends], ends))
 
-    ``tokenizer`` is the path of a file of the tokenizers library that every executor can read.
-    """
 
-    def encode(texts: pa.Array) -> pa.Array:
-        out: list[bytes] = []
-        for _, part in slices(texts, SLICE_BYTES):
-            found = _tokenizer(tokenizer).encode_batch_fast([t or "" for t in part.to_pylist()], add_special_tokens=False)
-            out += [np.array([*one.ids, end], "<u4").tobytes() for one in found]
-        return pa.array(out, pa.binary())
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> TextEncoder:
+    """Kept by each Python worker with the words it has encoded."""
+    return TextEncoder(path)
 
-    encode.__annotations__ = {"texts": pa.Array, "return": pa.Array}
-    return F.arrow_udf(encode, "binary").asNondeterministic()(text)
+
+def _encode_texts(tokenizer: str, end: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turn texts (``doc_id``, ``text``) into ids, a slice of the texts at a time."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = np.array([end], "<u4").tobytes()
+        for batch in batches:
+            for row, part in slices(batch.column("text"), SLICE_BYTES // 2):
+                ids = pa.array((own + last for own in _encoder(tokenizer).encode(part)), pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, len(part)), ids], names=["doc_id", "ids"])
+
+    return encode
 
 
 def _write_files(folder: str, bits: int, file_ids: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -178,8 +224,11 @@ def _write_files(folder: str, bits: int, file_ids: int) -> Callable[[Iterator[pa
     return write
 
 
-def write_token_files(tokens: DataFrame, folder: str, bits: int, file_ids: int = FILE_IDS) -> None:
-    """Write ``tokens`` (``doc_id``, ``ids`` from :func:`token_ids`) below ``folder``, in the order its partitions have.
+def write_token_files(tokens: DataFrame, folder: str, bits: int, file_ids: int = FILE_IDS, encode: Callable | None = None) -> None:
+    """Write ``tokens`` below ``folder``, in the order its partitions have.
+
+    They have ``doc_id`` and ``ids``, little-endian unsigned 32-bit numbers, or
+    else columns that ``encode`` makes these of, batch by batch, in the tasks that write.
 
     ``folder`` must not exist yet and be one that all executors can write to.
     The files go to ``data``. ``index`` lists those that count, in order, with
@@ -191,8 +240,9 @@ def write_token_files(tokens: DataFrame, folder: str, bits: int, file_ids: int =
     system, path = pa.fs.FileSystem.from_uri(uri)
     system.create_dir(f"{path}/data", recursive=True)
     id_type = tokens.schema["doc_id"].dataType.simpleString()
-    written = tokens.select("doc_id", "ids").mapInArrow(
-        _write_files(f"{uri}/data", bits, file_ids), f"file string, part long, number long, n_ids long, n_documents long, first_id {id_type}")
+    write = _write_files(f"{uri}/data", bits, file_ids)
+    written = tokens.mapInArrow(
+        (lambda batches: write(encode(batches))) if encode else write, f"file string, part long, number long, n_ids long, n_documents long, first_id {id_type}")
     written.write.parquet(f"{folder}/index")
 
 
@@ -234,14 +284,14 @@ def store_tokens(docs: DataFrame, folder: str, tokenizer: str, end: int = END_OF
 
     Null ids come first. Rows that repeat an id are ordered by a hash of their
     text; they and equal rows are all written. Null and empty texts have only
-    the end id. Texts are encoded whole, which takes some 50 times their size
-    in memory. Other columns are ignored.
+    the end id. Texts are encoded whole; unless the tokenizer drops white space,
+    this takes some 50 times their size in memory. Other columns are ignored.
     """
     # The last two keys part rows that repeat an id, so that not even those of one id have to meet in one task.
     ordered = docs.select("doc_id", "text", F.xxhash64("text").alias("tie"), F.monotonically_increasing_id().alias("row"))
     ordered = ordered.repartitionByRange("doc_id", "tie", "row").sortWithinPartitions("doc_id", "tie", "row")
-    bits = max(_tokenizer(tokenizer).get_vocab_size() - 1, end).bit_length()
-    write_token_files(ordered.select("doc_id", token_ids(F.col("text"), tokenizer, end).alias("ids")), folder, bits)
+    bits = max(Tokenizer.from_file(tokenizer).get_vocab_size() - 1, end).bit_length()
+    write_token_files(ordered.select("doc_id", "text"), folder, bits, encode=_encode_texts(tokenizer, end))
 
 
 def document_tokens(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from meterline.llm import token_files
-from meterline.llm.token_files import TokenFile, TokenWriter, pack_ids, read_token_files, store_tokens, unpack_ids, with_starts, write_token_files
+from meterline.llm.token_files import TextEncoder, TokenFile, TokenWriter, pack_ids, read_token_files, store_tokens, unpack_ids, with_starts, write_token_files
 
 
 @pytest.mark.parametrize("bits", [1, 5, 8, 16, 17, 31, 32])
@@ -77,3 +77,13 @@ def test_files_left_by_a_repeated_task_do_not_count(spark, tmp_dir):
     assert read_token_files(spark, f"{tmp_dir}/once").count() == 2
     assert with_starts(read_token_files(spark, f"{tmp_dir}/once"), f"{tmp_dir}/once").count() == 1
     assert token_files.BLOCK % 8 == 0
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_texts_get_the_ids_of_the_whole_text(name):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    texts = ["It's  9 o'clock,\tisn't\r\nit?\f", "\u00a0odd\u2003blanks \u0301 \u0130\u03a3 \u03a3", "", None, "<|endoftext|> a<|endoftext|>b", "x" * 500, "\u4e2d\u6587 \U0001f695"]
+    encode = Tokenizer.from_file(path).encode
+    assert TextEncoder(path).by_word == name.startswith("word")
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in TextEncoder(path).encode(pa.array(texts))]
+    assert found == [encode(t or "", add_special_tokens=False).ids for t in texts]
