@@ -44,7 +44,7 @@ _TRAILER = struct.Struct("<4sIQQQQ")
 _MAGIC = b"TOKF"
 _BATCH_BYTES = 1 << 23
 # Words up to so many bytes are remembered with their ids, so many at a time.
-_SHORT_WORD, _REMEMBERED = 64, 1 << 18
+_SHORT_WORD, _REMEMBERED = 64, 1 << 19
 
 
 def pack_ids(ids: np.ndarray, bits: int) -> bytes:
