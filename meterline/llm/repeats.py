@@ -9,7 +9,8 @@ the windows of each bucket finds every repetition exactly.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Iterator
 from itertools import groupby
 
 import numpy as np
@@ -18,13 +19,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterline.catalog import read_table
+from meterline.llm.membership import mark_likely_members
 from meterline.llm.words import runs, slices, words_of
 from meterline.session import reliable_checkpoint
 
 WINDOW = 35
 SEED_WORDS = 8
-# Windows of a minimiser with more super-k-mers than this are counted one by one instead of in one bucket.
+# A minimiser with more super-k-mers than this is too much for one bucket and gets several of about this size.
 CROWDED = 2000
+# Times as many bits for crowded minimisers as a join's filter takes, so that few others are taken for them.
+SPARE_BITS = 16
 
 
 def _super_kmers(texts: pa.Array, window: int) -> Iterator[tuple[int, int, int, int, bytes]]:
@@ -95,59 +99,64 @@ def _windows(packed: bytes, window: int) -> list[bytes]:
     return [packed[starts[i] : ends[i + window - 1]] for i in range(len(starts) - window + 1)]
 
 
-def _repeated(rows: Iterable[tuple[int, bytes, int, bytes]], window: int) -> Iterator[tuple[bytes, int]]:
-    """Of one minimiser's super-k-mers, the (key, position) of every window that occurs more than once."""
-    placed = sorted((w, key, at + i) for _, key, at, packed in rows for i, w in enumerate(_windows(packed, window)))
-    for i, (words, key, at) in enumerate(placed):
-        if (i and placed[i - 1][0] == words) or (i + 1 < len(placed) and placed[i + 1][0] == words):
-            yield key, at
+def _count_in_buckets(window: int, split: bool):
+    """Sort the windows of each bucket, reading rows in order of ``bucket`` with one bucket in memory at a time.
 
-
-def _count_in_buckets(window: int):
-    """Read rows in order of their minimiser, one bucket in memory at a time."""
+    Gives every text's windows that occur more than once in the bucket. If a
+    minimiser's rows are ``split`` over buckets, each different window of the
+    bucket follows with its digest, and with its place if it came once.
+    """
+    schema = pa.schema([("key", pa.binary()), ("places", pa.list_(pa.int64())), ("digest", pa.binary()), ("n", pa.int64())])
 
     def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes, int, bytes]]:
         for batch in batches:
-            yield from zip(*(batch.column(c).to_pylist() for c in ("minimiser", "key", "at", "packed")), strict=True)
+            yield from zip(*(batch.column(c).to_pylist() for c in ("bucket", "key", "at", "packed")), strict=True)
+
+    def batch_of(out: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out, strict=True), schema, strict=True)], schema=schema)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys: list[bytes] = []
-        places: list[int] = []
+        out: list[tuple] = []
         for _, rows in groupby(rows_of(batches), key=lambda r: r[0]):
-            for key, at in _repeated(rows, window):
-                keys.append(key)
-                places.append(at)
-            if len(keys) > 50_000:
-                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(places, pa.int64())], names=["key", "at"])
-                keys, places = [], []
-        yield pa.RecordBatch.from_arrays([pa.array(keys, pa.binary()), pa.array(places, pa.int64())], names=["key", "at"])
+            placed = sorted((w, key, at + i) for _, key, at, packed in rows for i, w in enumerate(_windows(packed, window)))
+            repeated = defaultdict(list)
+            for words, same in groupby(placed, key=lambda p: p[0]):
+                spots = [(key, at) for _, key, at in same]
+                if len(spots) > 1:
+                    for key, at in spots:
+                        repeated[key].append(at)
+                if split:
+                    key, at = spots[0] if len(spots) == 1 else (None, None)
+                    out.append((key, None if at is None else [at], hashlib.md5(words).digest(), len(spots)))
+            out.extend((key, places, None, None) for key, places in repeated.items())
+            if len(out) > 50_000:
+                yield batch_of(out)
+                out = []
+        if out:
+            yield batch_of(out)
 
     return count
 
 
-def _single_windows(packed: Column, window: int) -> Column:
-    """Digest of each window of a super-k-mer, in order."""
-
-    def digest(column: pa.Array) -> pa.Array:
-        return pa.array([[hashlib.md5(w).digest() for w in _windows(p.as_py(), window)] for p in column], pa.list_(pa.binary()))
+def _repeated_windows(texts: DataFrame, wanted: str, window: int, parts: int = 0) -> DataFrame:
+    """(key, places): where windows begin that occur more than once, among those whose minimisers are in the list column ``wanted``.
 
-    digest.__annotations__ = {"column": pa.Array, "return": pa.Array}
-    return F.arrow_udf(digest, "array<binary>").asNondeterministic()(packed)
-
-
-def _repeated_windows(kmers: DataFrame, window: int) -> DataFrame:
-    """(key, places): where windows begin that occur more than once among ``kmers``; a key may have many rows."""
-    calm = kmers.where("not crowded").select("minimiser", "key", "at", "packed")
-    counted = calm.repartition("minimiser").sortWithinPartitions("minimiser").mapInArrow(_count_in_buckets(window), "key binary, at long")
-    # A crowded minimiser belongs to a passage in very many texts. Equal super-k-mers are counted as one first, so only
-    # different ones are cut into windows; those are counted where they are, without gathering a bucket.
-    crowded = kmers.where("crowded").select("key", "at", "packed")
-    strings = reliable_checkpoint(crowded.groupBy("packed").agg(F.count("*").alias("n")))
-    windows = strings.select("packed", "n", F.posexplode(_single_windows(F.col("packed"), window)).alias("i", "digest"))
-    often = windows.groupBy("digest").agg(F.sum("n").alias("n")).where("n > 1").select("digest")
-    repeated = windows.join(often, "digest").groupBy("packed").agg(F.collect_list("i").alias("windows"))
-    single = crowded.join(repeated, "packed").select("key", F.transform("windows", lambda i: F.col("at") + i).alias("places"))
-    return counted.select("key", F.array("at").alias("places")).unionByName(single)
+    Each minimiser has its bucket. With ``parts``, for minimisers too common
+    for one, each text has its bucket among so many instead. A window that
+    meets its like there is known to be repeated; only the rest is looked for
+    in the other buckets.
+    """
+    listed = texts.where(F.size(wanted) > 0)
+    kmers = listed.select("key", F.explode(_pack(F.col("text"), F.col(wanted), window)).alias("k"))
+    bucket = F.pmod(F.xxhash64("key"), F.lit(parts)) if parts else F.col("k.minimiser")
+    kmers = kmers.select(bucket.alias("bucket"), "key", "k.at", "k.packed").repartition("bucket").sortWithinPartitions("bucket")
+    found = kmers.mapInArrow(_count_in_buckets(window, parts > 0), "key binary, places array<long>, digest binary, n long")
+    if not parts:
+        return found.select("key", "places")
+    found = reliable_checkpoint(found)
+    often = found.where("digest is not null").groupBy("digest").agg(F.sum("n").alias("all")).where("all > 1")
+    elsewhere = found.where("n = 1").join(often, "digest", "left_semi")
+    return found.where("digest is null").select("key", "places").unionByName(elsewhere.select("key", "places"))
 
 
 def _without(text: Column, places: Column, window: int) -> Column:
@@ -185,14 +194,22 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     nodes = thin.where(F.col("n_words") >= window).groupBy("key").agg(F.count("*").alias("copies"), F.first("minimisers").alias("minimisers"))
     nodes = reliable_checkpoint(nodes)
     found = nodes.select("key", F.explode("minimisers").alias("minimiser"))
-    shared = found.groupBy("minimiser").agg(F.count("*").alias("n")).where("n > 1")
-    wanted = found.join(shared, "minimiser").groupBy("key").agg(
-        F.collect_set("minimiser").alias("wanted"), F.collect_set(F.when(F.col("n") > CROWDED, F.col("minimiser"))).alias("crowded"))
+    shared = reliable_checkpoint(found.groupBy("minimiser").agg(F.count("*").alias("n")).where("n > 1"))
+    hot = shared.where(F.col("n") > CROWDED)
+    hot_minimisers, hot_rows = hot.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    # Crowded minimisers are recognised in place; only the others, with few rows each, are joined to their counts.
+    # A calm minimiser taken for a crowded one is split as well, in all of its rows.
+    found = mark_likely_members(found, hot, "minimiser", SPARE_BITS * hot_minimisers, "crowded")
+    calm = found.where("not crowded").join(shared, "minimiser", "left_semi")
+    wanted = calm.unionByName(found.where("crowded")).groupBy("key").agg(
+        F.collect_set(F.when(~F.col("crowded"), F.col("minimiser"))).alias("calm"),
+        F.collect_set(F.when(F.col("crowded"), F.col("minimiser"))).alias("crowded"))
     texts = docs.select(key.alias("key"), "text").join(wanted, "key").dropDuplicates(["key"])
     texts = reliable_checkpoint(texts)
-    kmers = texts.select("key", "crowded", F.explode(_pack(F.col("text"), F.col("wanted"), window)).alias("k"))
-    kmers = kmers.select("key", "k.*", F.array_contains("crowded", F.col("k.minimiser")).alias("crowded"))
-    places = _repeated_windows(kmers, window).groupBy("key").agg(F.flatten(F.collect_list("places")).alias("places"))
+    places = _repeated_windows(texts, "calm", window)
+    if hot_minimisers:
+        places = places.unionByName(_repeated_windows(texts, "crowded", window, hot_rows // CROWDED + 1))
+    places = places.groupBy("key").agg(F.flatten(F.collect_list("places")).alias("places"))
     cut = texts.select("key", "text").join(places, "key").select("key", _without(F.col("text"), F.col("places"), window).alias("cut"))
     cut = cut.select("key", "cut.*")
 
