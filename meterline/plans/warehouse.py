@@ -10,7 +10,9 @@ from meterline.operators import reports, warehouse
 
 def load_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Type the clean trips, remove exact repeats, key them, replace fact and calendar."""
-    return catalog.write_warehouse(spark, catalog.trip_paths(tables_dir), catalog.warehouse_root(spark, tables_dir)).fact
+    loaded = catalog.write_warehouse(spark, catalog.trip_paths(tables_dir), catalog.warehouse_root(spark, tables_dir))
+    _ = loaded.dim_time  # reading the calendar writes it
+    return loaded.fact
 
 
 def build_dim_time(spark: SparkSession, tables_dir: str) -> DataFrame:

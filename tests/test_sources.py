@@ -1,11 +1,13 @@
 import json
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from meterline import catalog
 from meterline.operators import geo, joins, reports
 from meterline.sources.zones import read_zone_geojson, read_zone_lookup
+from rows import trip, trips_df
 
 
 def test_zone_lookup_csv_keeps_literal_na(spark, tmp_dir):
@@ -82,3 +84,17 @@ def test_trip_measures_projection(spark, sf001):
     fact = catalog.fact(spark, sf001)
     assert reports.trip_measures(fact).columns == reports.TRIP_MEASURES
     assert reports.trip_measures(fact, ["id", "total_amount"]).count() == fact.count()
+
+
+def test_a_report_builds_no_calendar(spark, tmp_path):
+    trips_df(spark, [trip(PULocationID=zone) for zone in range(1, 200)]).coalesce(1).write.parquet(str(tmp_path / "trips"))
+    built = catalog.write_warehouse(spark, [str(tmp_path / "trips")], str(tmp_path / "warehouse"))
+    assert built.fact.count() == 199 and not (tmp_path / "warehouse/0/dim_time").exists()
+    assert built.dim_time.count() == 2
+    # Later builds take turns between two places and never pass off the calendar of an earlier one as theirs.
+    trips_df(spark, [trip()]).write.mode("append").parquet(str(tmp_path / "trips"))
+    later = trip(tpep_dropoff_datetime=datetime(2025, 7, 7, 9, 0))
+    for rows in (3, 3):
+        trips_df(spark, [later]).write.mode("append").parquet(str(tmp_path / "trips"))
+        built = catalog.write_warehouse(spark, [str(tmp_path / "trips")], str(tmp_path / "warehouse"))
+    assert built.number == 2 and built.dim_time.count() == rows
