@@ -2,6 +2,7 @@ import json
 import os
 from datetime import datetime
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from meterline import catalog
@@ -86,10 +87,12 @@ def test_trip_measures_projection(spark, sf001):
     assert reports.trip_measures(fact, ["id", "total_amount"]).count() == fact.count()
 
 
-def test_a_report_builds_no_calendar(spark, tmp_path):
+def test_a_report_builds_no_calendar_and_keys_are_stored_compressed(spark, tmp_path):
     trips_df(spark, [trip(PULocationID=zone) for zone in range(1, 200)]).coalesce(1).write.parquet(str(tmp_path / "trips"))
     built = catalog.write_warehouse(spark, [str(tmp_path / "trips")], str(tmp_path / "warehouse"))
     assert built.fact.count() == 199 and not (tmp_path / "warehouse/0/dim_time").exists()
+    (part,) = (tmp_path / "warehouse/0/fact_trips").glob("*.parquet")
+    assert pq.read_metadata(part).row_group(0).column(0).compression == "ZSTD"
     assert built.dim_time.count() == 2
     # Later builds take turns between two places and never pass off the calendar of an earlier one as theirs.
     trips_df(spark, [trip()]).write.mode("append").parquet(str(tmp_path / "trips"))
