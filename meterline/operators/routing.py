@@ -112,6 +112,24 @@ def estimate_routes(requests: DataFrame, routes: DataFrame, zones: DataFrame, hi
     )
 
 
+def quicker_chains(newest: DataFrame, following: DataFrame, routes: DataFrame) -> DataFrame:
+    """The best one-leg extension of ``newest`` per pair of zones, where it beats the pair's route in ``routes``.
+
+    Every route meets every leg that starts where it ends, hundreds of chains a
+    pair. Legs and routes are no more than pairs of zones, so they are
+    broadcast, and a zone's chains are made and compared in the task that
+    holds its routes: only the routes themselves are shuffled.
+    """
+    tasks = newest.sparkSession.sparkContext.defaultParallelism
+    longer = newest.repartition(tasks, "PULocationID").withColumnRenamed("DOLocationID", "via").join(F.broadcast(following), "via")
+    longer = longer.where(F.col("PULocationID") != F.col("to")).select("PULocationID", F.col("to").alias("DOLocationID"), F.struct(
+        (F.col("route.minutes") + F.col("more")).alias("minutes"), (F.col("route.distance") + F.col("further")).alias("distance")).alias("found"))
+    so_far = routes.select("PULocationID", "DOLocationID", F.col("route.minutes").alias("to_beat"))
+    quicker = longer.join(F.broadcast(so_far), ["PULocationID", "DOLocationID"], "left").where(
+        F.col("to_beat").isNull() | (F.col("found.minutes") < F.col("to_beat")))
+    return quicker.groupBy("PULocationID", "DOLocationID").agg(F.min("found").alias("found"))
+
+
 def chained_routes(history: DataFrame) -> DataFrame:
     """Minutes and distance between any two zones that known zone pairs connect, however many it takes.
 
@@ -131,10 +149,7 @@ def chained_routes(history: DataFrame) -> DataFrame:
     routes = newest = legs.select(*pair, route)
     following = legs.select(F.col("PULocationID").alias("via"), F.col("DOLocationID").alias("to"), F.col("minutes").alias("more"), F.col("distance").alias("further"))
     while not newest.isEmpty():
-        longer = newest.join(following, newest["DOLocationID"] == following["via"]).where(F.col("PULocationID") != F.col("to"))
-        longer = longer.select("PULocationID", F.col("to").alias("DOLocationID"), F.struct(
-            (F.col("route.minutes") + F.col("more")).alias("minutes"), (F.col("route.distance") + F.col("further")).alias("distance")).alias("route"))
-        best = longer.groupBy(*pair).agg(F.min("route").alias("found"))
+        best = quicker_chains(newest, following, routes)
         both = reliable_checkpoint(routes.join(best, pair, "full").withColumn(
             "better", F.col("found").isNotNull() & (F.col("route").isNull() | (F.col("found.minutes") < F.col("route.minutes")))))
         routes = both.select(*pair, F.when(F.col("better"), F.col("found")).otherwise(F.col("route")).alias("route"))

@@ -2,6 +2,8 @@ import json
 import math
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from meterline.operators import geo, routing
 
 SHAPES_SCHEMA = "feature_index int, locationid string, zone string, borough string, geometry_type string, coordinates string"
@@ -101,3 +103,14 @@ def test_exact_medians_where_one_pair_and_distance_hold_most_rows(spark):
         got = {r.g: (r.median_v, r.median_w) for r in exact_group_medians(df, ["g"], ["v", "w"]).collect()}
         assert got == {1: (500.5, 1.0), 2: (6.0, 2.0), 3: (4.0, 3.5), 4: (2.5, 9.0)}
     spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_chains_of_routes_are_compared_without_shuffling_them(spark):
+    legs = [(1, 2, 5.0, 1.0), (2, 3, 4.0, 1.0), (1, 3, 20.0, 2.0), (3, 1, 1.0, 1.0), (2, 1, 3.0, 1.0)]
+    df = spark.createDataFrame(legs, "PULocationID int, DOLocationID int, minutes double, distance double")
+    routes = df.select("PULocationID", "DOLocationID", F.struct("minutes", "distance").alias("route"))
+    following = df.toDF("via", "to", "more", "further")
+    best = routing.quicker_chains(routes, following, routes)
+    assert {(r.PULocationID, r.DOLocationID, *r.found) for r in best.collect()} == {(1, 3, 9.0, 2.0), (3, 2, 6.0, 2.0)}
+    plan = best._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("Exchange hashpartitioning") == 1
