@@ -74,16 +74,19 @@ def _committed(spark: SparkSession, base: str, table: str) -> DataFrame | None:
 
 
 def process_micro_batch(batch: DataFrame, epoch: int, base: str) -> None:
-    """Append one micro-batch of conformed raw rows to the fact, quarantine and aggregates."""
+    """Append one micro-batch of conformed raw rows to the fact, quarantine and aggregates.
+
+    The files are read again for each use: unpacked, a batch is many times
+    their size, and a task would take its whole share of it from the cache.
+    """
     spark = batch.sparkSession
-    rows = batch.persist()
-    rejected = rows.withColumn("failed_rules", failed_rule_names(cleaning_rules())).where(
+    rejected = batch.withColumn("failed_rules", failed_rule_names(cleaning_rules())).where(
         F.size("failed_rules") > 0
     )
     rejected.select(*REJECTED_COLUMNS, "failed_rules").write.mode("overwrite").parquet(
         f"{base}/quarantine/epoch={epoch}"
     )
-    clean = clean_trips(rows)
+    clean = clean_trips(batch)
     new = build_fact(clean).withColumn("pickup_month", _pickup_month())
     earlier = _committed(spark, base, "fact_trips")
     if earlier is not None:
@@ -96,7 +99,6 @@ def process_micro_batch(batch: DataFrame, epoch: int, base: str) -> None:
     zone_day_partials(added).write.mode("overwrite").parquet(f"{base}/zone_day/epoch={epoch}")
     marker = spark.createDataFrame([(epoch,)], "epoch_written int")
     marker.write.mode("overwrite").parquet(f"{base}/committed/epoch={epoch}")
-    rows.unpersist()
 
 
 def hourly_partials(trips: DataFrame) -> DataFrame:

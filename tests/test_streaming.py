@@ -8,6 +8,8 @@ from meterline.operators.warehouse import build_fact
 from meterline.schemas import RAW_TRIP_SCHEMA
 from meterline.sources.trips import conform_to
 from meterline.streaming import jobs, trips
+from meterline.streaming.trips import zone_day_partials
+from rows import trip, trips_df
 
 
 def test_stream_fact_equals_batch_fact(spark, sf001):
@@ -93,3 +95,13 @@ def test_incremental_batch_left_uncommitted_is_invisible_and_redone(spark, sf000
     assert fact.count() == full.count()
     assert fact.exceptAll(full).count() == 0
     assert files == sorted(r.source_file for r in incremental.loaded_files(spark, state).collect())
+
+
+def test_a_micro_batch_is_not_held_in_the_cache(spark, tmp_path, monkeypatch):
+    held = []
+    cached = lambda: set(spark.sparkContext._jsc.getPersistentRDDs())
+    before = cached()
+    monkeypatch.setattr(trips, "zone_day_partials", lambda added: held.append(cached() - before) or zone_day_partials(added))
+    trips.process_micro_batch(trips_df(spark, [trip(), trip(fare_amount=-1.0)]), 0, str(tmp_path))
+    assert held == [set()]
+    assert trips.streamed_fact(spark, str(tmp_path)).count() == trips.streamed_quarantine(spark, str(tmp_path)).count() == 1
