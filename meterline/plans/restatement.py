@@ -52,14 +52,16 @@ def trips_by_file(clean: DataFrame, files: list[str]) -> DataFrame:
     return typed.select("file", content_key(FACT_FIELDS).alias("id"), *TRIP_COLUMNS, _month_of("tpep_pickup_datetime").alias(_MONTH))
 
 
-def changed_trips(before: DataFrame, after: DataFrame, others: DataFrame) -> DataFrame:
+def changed_trips(before: DataFrame, after: DataFrame, others: DataFrame, repeats: bool = True) -> DataFrame:
     """Trips that only one of ``before`` and ``after`` holds and none of ``others``: 'removed' or 'added' as ``change``.
 
     Each of the three may hold a trip several times; every trip is listed once.
+    Without ``repeats``, ``before`` and ``after`` hold each trip once, which
+    saves sorting whole trips by key.
     """
     def only(one: DataFrame, other: DataFrame, change: str) -> DataFrame:
         left = one.join(other.select("id"), "id", "left_anti").join(others.select("id"), "id", "left_anti")
-        return left.dropDuplicates(["id"]).select(F.lit(change).alias("change"), *FACT_COLUMNS, _MONTH)
+        return (left.dropDuplicates(["id"]) if repeats else left).select(F.lit(change).alias("change"), *FACT_COLUMNS, _MONTH)
 
     return only(before, after, "removed").unionByName(only(after, before, "added"))
 
@@ -75,7 +77,7 @@ def replace_files(spark: SparkSession, root: str, clean: DataFrame, files: list[
     """
     was = current_release(spark, root)
     run = f"{root}/data/{uuid.uuid4().hex}"
-    trips_by_file(clean, files).sortWithinPartitions("file", _MONTH).write.partitionBy("file").parquet(f"{run}/held")
+    trips_by_file(clean, files).sortWithinPartitions("file", _MONTH).write.option("compression", "zstd").partitionBy("file").parquet(f"{run}/held")
     paths = {name: f"{run}/held/file={i}" for i, name in enumerate(files)}
     held = {name: path for name, path in paths.items() if path_exists(spark, path)}
     now = Release(tables={"held": held})
@@ -85,14 +87,14 @@ def replace_files(spark: SparkSession, root: str, clean: DataFrame, files: list[
     if was.number:
         # Within a file trips lie by month, so a filter on months skips nearly all of the other files.
         others = others.where(F.col(_MONTH).isin(_distinct(before.select(_MONTH).union(after.select(_MONTH)), _MONTH)))
-    changed_trips(before, after, others).write.parquet(f"{run}/changes")
+    changed_trips(before, after, others, repeats=len(set(files)) > 1).write.option("compression", "zstd").parquet(f"{run}/changes")
     changes = spark.read.parquet(f"{run}/changes")
 
     months = _distinct(changes, _MONTH)
     gone, come = (changes.where(F.col("change") == c) for c in ("removed", "added"))
     stay = was.read(spark, "fact_trips", FACT_SCHEMA, {str(m) for m in months}).join(gone.select("id"), "id", "left_anti")
     fact = stay.select(*FACT_COLUMNS).unionByName(come.select(*FACT_COLUMNS)).withColumn(_MONTH, _month_of("tpep_pickup_datetime"))
-    fact.write.partitionBy(_MONTH).parquet(f"{run}/fact_trips")
+    fact.write.option("compression", "zstd").partitionBy(_MONTH).parquet(f"{run}/fact_trips")
     kept = {m: path for m, path in was.parts("fact_trips").items() if int(m) not in months}
     fact_parts = kept | _written(spark, f"{run}/fact_trips", _MONTH, months)
 

@@ -11,6 +11,7 @@ from meterline.operators.warehouse import FACT_COLUMNS, build_dim_time, build_fa
 from meterline.plans.builds import publish_build, table_in_service
 from meterline.plans.dashboard_history import load_figures, record_load
 from meterline.plans.refresh import refresh_months
+from meterline.plans import restatement
 from meterline.plans.restatement import replace_files, restated_dim_time, restated_fact
 
 JULY, AUGUST = "taxi_trips_2025-07.parquet", "taxi_trips_2025-08.parquet"
@@ -114,3 +115,12 @@ def test_refresh_reports_every_month_and_loads_those_that_landed(spark, tmp_dir)
         assert table_in_service(spark, root, "fact").count() == 2
         assert table_in_service(spark, root, "dim_location").count() == 2
         assert table_in_service(spark, root, "clean_trips").count() == 4
+
+
+def test_trips_of_a_single_file_are_not_sorted_by_key_to_find_repeats(spark):
+    rows = trips_df(spark, [trip(), trip(), trip(PULocationID=7)])
+    after = restatement.trips_by_file(rows, ["taxi_trips_2025-07.parquet"]).localCheckpoint()
+    none = after.limit(0).localCheckpoint()
+    once, several = (restatement.changed_trips(none, after, none, repeats=r) for r in (False, True))
+    assert once.count() == several.count() == 2 and once.exceptAll(several).isEmpty()
+    assert "Aggregate" not in once._jdf.queryExecution().optimizedPlan().toString()
