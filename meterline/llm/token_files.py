@@ -12,12 +12,14 @@ File layout: blocks, block offsets (unsigned 64-bit, little-endian), documents
 
 from __future__ import annotations
 
+import gc
 import os
+import re
 import struct
 import uuid
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import chain, islice
 from operator import itemgetter
 from typing import BinaryIO
 
@@ -45,16 +47,23 @@ _MAGIC = b"TOKF"
 _BATCH_BYTES = 1 << 23
 # Words up to so many bytes are remembered with their ids, so many at a time.
 _SHORT_WORD, _REMEMBERED = 64, 1 << 19
+# Letters of western European languages, then marks; of the marks, those up to so many characters are remembered.
+_PLAIN_WORD = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([!-&(-/:-@]*)")
+_SHORT_MARK = 3
 
 
 def pack_ids(ids: np.ndarray, bits: int) -> bytes:
     """Unsigned 32-bit ids as ``bits`` bits each, lowest bit first."""
+    if bits == 16:
+        return ids.astype("<u2").tobytes()
     each = np.unpackbits(ids.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, count=bits, bitorder="little")
     return np.packbits(each, bitorder="little").tobytes()
 
 
 def unpack_ids(data: np.ndarray, bits: int, count: int) -> np.ndarray:
     """The first ``count`` ids in ``data`` (bytes), as unsigned 32-bit numbers."""
+    if bits == 16:
+        return np.frombuffer(data[: 2 * count].tobytes(), "<u2").astype("<u4")
     each = np.zeros((count, 32), np.uint8)
     each[:, :bits] = np.unpackbits(data, count=count * bits, bitorder="little").reshape(count, bits)
     return np.packbits(each, axis=1, bitorder="little").view("<u4")[:, 0]
@@ -133,14 +142,20 @@ class TextEncoder:
     """Encodes whole texts with a tokenizer file; ids are little-endian unsigned 32-bit numbers.
 
     If the tokenizer drops white space, a text's ids are those of its words one
-    after the other, so each different word is encoded once.
+    after the other, so each different word is encoded once. If it also puts
+    letters in lower case and parts them from the marks behind them, words of
+    common letters go straight to its model, and the marks are encoded apart.
     """
 
     def __init__(self, path: str) -> None:
         # Spark fills the cores with tasks, so each one encodes in a single thread.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.by_word = self._drops_white_space()
+        self.marks = {"": b""}
+        self.letters: dict[int, str] = {}
+        self.plain = self.by_word and self._takes_plain_words()
         self.known: dict[bytes, bytes] = {}
 
     def _drops_white_space(self) -> bool:
@@ -148,6 +163,19 @@ class TextEncoder:
         return all(ids(blank.join(("One", "two's", "3"))) == ids("One") + ids("two's") + ids("3") == ids(f"{blank}One{blank}two's{blank * 2}3{blank}")
                    for blank in " \t\n\v\f\r")
 
+    def _takes_plain_words(self) -> bool:
+        if any(_PLAIN_WORD.fullmatch("a" + token.content) for token in self.tokenizer.get_added_tokens_decoder().values()):
+            return False  # such a token could lie within a plain word
+        normalizer, parts = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        for letter in filter(_PLAIN_WORD.fullmatch, map(chr, range(256))):
+            pieces = parts.pre_tokenize_str(normalizer.normalize_str(letter) if normalizer else letter) if parts else [(letter, None)]
+            self.letters[ord(letter)] = "".join(piece for piece, _ in pieces)
+        words = ["one", "Two", "THREE", "straightforwardness", "McQxzvkj", "i", "".join(map(chr, self.letters)), "\u00c9t\u00e9", "ll", "s"]
+        if any(self.letters[ord(letter)] != (letter.lower() if letter.isascii() else self.letters[ord(letter.lower())]) for letter in map(chr, self.letters)):
+            return False
+        ids, marks = list(self._ids_of_plain_words([word.lower().encode() for word in words])), ["", ",", ".", "!!", ".%%%", ")$&*#"]
+        return all([own + self._ids_of_mark(mark) for own in ids] == list(self._ids_of_words([(word + mark).encode() for word in words])) for mark in marks)
+
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         whole = [t or "" for t in texts.to_pylist()]
         if not self.by_word:
@@ -157,23 +185,52 @@ class TextEncoder:
         words = [text.encode().split() for text in whole]
         if len(self.known) > _REMEMBERED:  # common words come early, so the first half is worth most
             self.known = dict(islice(self.known.items(), _REMEMBERED // 2))
-        new = list(set().union(*words).difference(self.known))
-        for at in range(0, len(new), 1000):
-            self.known.update(zip(new[at : at + 1000], self._ids_of_words(new[at : at + 1000]), strict=True))
+        new = set().union(*words).difference(self.known)
+        long = self._learn(new)
         for own in words:
             yield b"".join(map(self.known.__getitem__, own))
-        for word in new:
-            if len(word) > _SHORT_WORD:
-                del self.known[word]
+        for word in long:
+            del self.known[word]
+
+    def _learn(self, new: set[bytes]) -> list[bytes]:
+        """Add the ids of these words to the known ones; returns those too long to be kept."""
+        known, marks = self.known, self.marks
+        plain = [(word, match[1].lower().encode(), match[2]) for word in new if (match := _PLAIN_WORD.fullmatch(word.decode()))] if self.plain else []
+        bare = list({own for _, own, _ in plain}.difference(known))
+        known.update(zip(bare, self._ids_of_plain_words(bare), strict=True))
+        for word, own, mark in plain:
+            known[word] = known[own] + (marks[mark] if mark in marks else self._ids_of_mark(mark)) if mark else known[own]
+        others = list(new.difference(word for word, _, _ in plain))
+        for at in range(0, len(others), 1000):
+            self.known.update(zip(others[at : at + 1000], self._ids_of_words(others[at : at + 1000]), strict=True))
+        return [word for word in new.union(bare) if len(word) > _SHORT_WORD]
+
+    def _ids_of_mark(self, mark: str) -> bytes:
+        if mark in self.marks:
+            return self.marks[mark]
+        (ids,) = self._ids_of_words([mark.encode()])
+        if len(mark) <= _SHORT_MARK:
+            self.marks[mark] = ids
+        return ids
+
+    def _ids_of_plain_words(self, words: list[bytes]) -> Iterator[bytes]:
+        """Encode words of common letters in lower case without looking for parts in them."""
+        tokenize, letters = self.model.tokenize, self.letters
+        found = [[token.id for token in tokenize(word.decode() if word.isascii() else word.decode().translate(letters))] for word in words]
+        return _parts(np.fromiter(chain.from_iterable(found), "<u4"), np.cumsum([len(ids) for ids in found], dtype=np.int64))
 
     def _ids_of_words(self, words: list[bytes]) -> Iterator[bytes]:
         """Encode many words as one text and part the ids by where their characters lie."""
         text = [word.decode() for word in words]
         found = self.tokenizer.encode(" ".join(text), add_special_tokens=False)
-        ids = np.array(found.ids, "<u4").tobytes()
-        place = np.fromiter(map(itemgetter(0), found.offsets), np.int64, len(ids) // 4)
-        ends = (4 * np.searchsorted(place, np.cumsum([len(word) + 1 for word in text]))).tolist()
-        return map(ids.__getitem__, map(slice, [0, *ends], ends))
+        place = np.fromiter(map(itemgetter(0), found.offsets), np.int64, len(found.ids))
+        return _parts(np.array(found.ids, "<u4"), np.searchsorted(place, np.cumsum([len(word) + 1 for word in text])))
+
+
+def _parts(ids: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
+    """The bytes of the ids up to each end."""
+    data, limits = ids.tobytes(), (4 * ends).tolist()
+    return map(data.__getitem__, map(slice, [0, *limits], limits))
 
 
 @lru_cache(maxsize=1)
@@ -187,10 +244,17 @@ def _encode_texts(tokenizer: str, end: int) -> Callable[[Iterator[pa.RecordBatch
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = np.array([end], "<u4").tobytes()
-        for batch in batches:
-            for row, part in slices(batch.column("text"), SLICE_BYTES // 2):
-                ids = pa.array((own + last for own in _encoder(tokenizer).encode(part)), pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, len(part)), ids], names=["doc_id", "ids"])
+        # Words and ids hold no reference cycles, and looking for some takes a tenth of the time.
+        collecting = gc.isenabled()
+        gc.disable()
+        try:
+            for batch in batches:
+                for row, part in slices(batch.column("text"), SLICE_BYTES // 2):
+                    ids = pa.array((own + last for own in _encoder(tokenizer).encode(part)), pa.binary())
+                    yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, len(part)), ids], names=["doc_id", "ids"])
+        finally:
+            if collecting:
+                gc.enable()
 
     return encode
 

@@ -87,3 +87,17 @@ def test_texts_get_the_ids_of_the_whole_text(name):
     assert TextEncoder(path).by_word == name.startswith("word")
     found = [np.frombuffer(ids, "<u4").tolist() for ids in TextEncoder(path).encode(pa.array(texts))]
     assert found == [encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
+def test_plain_words_are_encoded_once_whatever_their_case_and_marks():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, asked = TextEncoder(path), []
+    once = encoder._ids_of_plain_words
+    encoder._ids_of_plain_words = lambda words: asked.extend(words) or once(words)
+    # Made-up words with marks, accents, and tokens that look special but aren't.
+    texts = ["Taxi taxi, TAXI. (taxi taxi!! d'or \u00c9t\u00e9. \u00e9t\u00e9 taxi.%%%", "<|ENDOFTEXT|> taxi<|endoftext|>. H\u0331. " + "Long" * 30 + ", " + "long" * 30]
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts))]
+    encode = Tokenizer.from_file(path).encode
+    assert found == [encode(t, add_special_tokens=False).ids for t in texts]
+    assert sorted(asked) == [b"long" * 30, b"taxi", "\u00e9t\u00e9".encode()]
+    assert all(len(word) <= 64 for word in encoder.known)
